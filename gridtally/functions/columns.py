@@ -28,8 +28,13 @@ PROVIDER_DATE_SHAPE = (
 )
 PROVIDER_DATE_TAIL = "MMM dd HH:mm:ss '+0000' yyyy"
 
-ONE_HOUR = F.expr("INTERVAL 1 HOUR")
-ONE_SECOND = F.expr("INTERVAL 1 SECOND")
+def one_hour() -> Column:
+    return F.expr("INTERVAL 1 HOUR")
+
+
+def one_second() -> Column:
+    return F.expr("INTERVAL 1 SECOND")
+
 
 # Row of an all-green (winning) attempt.
 WIN_ROW = [2, 2, 2, 2, 2]
@@ -58,19 +63,19 @@ def hour_end(ts: str | Column) -> Column:
     """Smallest whole hour not before ``ts``: hourly windows are closed on the right."""
     t = col_of(ts)
     start = F.date_trunc("hour", t)
-    return F.when(start == t, start).otherwise(start + ONE_HOUR)
+    return F.when(start == t, start).otherwise(start + one_hour())
 
 
 def hour_window_label(end: str | Column) -> Column:
     """Display label of a window: its end, but midnight shows as 23:59:59 of the day before."""
     e = col_of(end)
-    return F.when(e == F.date_trunc("day", e), e - ONE_SECOND).otherwise(e)
+    return F.when(e == F.date_trunc("day", e), e - one_second()).otherwise(e)
 
 
 def label_to_hour_end(label: str | Column) -> Column:
     """Inverse of :func:`hour_window_label`."""
     w = col_of(label)
-    return F.when(F.date_trunc("hour", w) == w, w).otherwise(w + ONE_SECOND)
+    return F.when(F.date_trunc("hour", w) == w, w).otherwise(w + one_second())
 
 
 def day_total_bucket(ts: str | Column) -> Column:
@@ -81,12 +86,12 @@ def day_total_bucket(ts: str | Column) -> Column:
     last window but opens the new day's totals at 01:00.
     """
     t = col_of(ts)
-    return F.greatest(hour_end(t), F.date_trunc("day", t) + ONE_HOUR)
+    return F.greatest(hour_end(t), F.date_trunc("day", t) + one_hour())
 
 
 def totals_day(hour: str | Column) -> Column:
     """UTC day whose running totals the hour T reports: the date of T - 1 second."""
-    return F.to_date(col_of(hour) - ONE_SECOND)
+    return F.to_date(col_of(hour) - one_second())
 
 
 def puzzle_number(day: str | Column) -> Column:

@@ -46,7 +46,7 @@ def label_hour_windows(results: DataFrame) -> DataFrame:
 def filter_last_hour(results: DataFrame, hour: dt.datetime) -> DataFrame:
     """Rows of the one-hour window ending at ``hour``."""
     t = ts_lit(as_hour(hour))
-    return results.where((F.col("created_at") > t - C.ONE_HOUR) & (F.col("created_at") <= t))
+    return results.where((F.col("created_at") > t - C.one_hour()) & (F.col("created_at") <= t))
 
 
 def filter_day_to_date(results: DataFrame, hour: dt.datetime) -> DataFrame:

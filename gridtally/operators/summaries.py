@@ -49,7 +49,7 @@ def hour_spine(grid_counts: DataFrame, start: dt.datetime | None = None, end: dt
         if end is not None:
             bounds = bounds.withColumn("hi", H.ts_lit(H.as_hour(end)))
     return bounds.where(F.col("lo") <= F.col("hi")).select(
-        F.explode(F.sequence("lo", "hi", C.ONE_HOUR)).alias("hour_end")
+        F.explode(F.sequence("lo", "hi", C.one_hour())).alias("hour_end")
     )
 
 
@@ -74,7 +74,8 @@ def _first_sightings(grid_counts: DataFrame) -> DataFrame:
     return firsts.groupBy("hour_end").agg(F.count(F.lit(1)).alias("new_grids"))
 
 
-def _running_day_total(column: str) -> Column:
+def running_day_total(column: str) -> Column:
+    """Running sum of ``column`` over the hours of each totals day, in hour order."""
     day = Window.partitionBy(C.totals_day("hour_end")).orderBy("hour_end").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -82,19 +83,35 @@ def _running_day_total(column: str) -> Column:
 
 
 def hourly_stats_from_counts(grid_counts: DataFrame, start=None, end=None) -> DataFrame:
-    """The stats_hourly rows of every hour of the spine, empty hours included."""
-    spine = hour_spine(grid_counts, start, end)
+    """The stats_hourly rows of every hour of the spine, empty hours included.
+
+    Running day totals are summed from the first hour of ``start``'s totals
+    day, then trimmed to ``start``, so a range that begins mid-day still
+    reports whole day totals.
+    """
+    first = None
+    if start is not None:
+        start = H.as_hour(start)
+        first = dt.datetime.combine((start - dt.timedelta(seconds=1)).date(), dt.time()) + dt.timedelta(hours=1)
+        first = min(first, start)
+    spine = hour_spine(grid_counts, first, end)
     joined = (
         spine.join(_hourly(grid_counts), "hour_end", "left")
         .join(_bucket_totals(grid_counts), "hour_end", "left")
         .join(_first_sightings(grid_counts), "hour_end", "left")
     )
-    return joined.select(
-        C.hour_window_label("hour_end").alias("hour_window"),
+    stats = joined.select(
+        "hour_end",
         F.coalesce("results_last_hour", F.lit(0)).cast("bigint").alias("results_last_hour"),
         F.coalesce("unique_results_last_hour", F.lit(0)).cast("bigint").alias("unique_results_last_hour"),
-        _running_day_total("new_rows").alias("results_total_count"),
-        _running_day_total("new_grids").alias("unique_results_total_count"),
+        running_day_total("new_rows").alias("results_total_count"),
+        running_day_total("new_grids").alias("unique_results_total_count"),
+    )
+    if start is not None:
+        stats = stats.where(F.col("hour_end") >= H.ts_lit(start))
+    return stats.select(
+        C.hour_window_label("hour_end").alias("hour_window"),
+        *[c for c in schemas.STATS_COLUMNS if c != "hour_window"],
     )
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from gridtally import schemas
@@ -34,12 +33,24 @@ def read_post_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_utc_timestamps(df, "arrival_ts")
 
 
+def file_stream_path(spark: SparkSession, path: str) -> str:
+    """Path for a file stream source: a folder as it is, a single file as a
+    one-file glob (the file source lists folders or globs, not plain files)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path) or fs.getFileStatus(hadoop_path).isDirectory():
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def stream_post_records(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The message stream as a streaming DataFrame, from its earliest record."""
     reader = spark.readStream.schema(_ntz(schemas.POST_RECORDS, "arrival_ts"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _as_utc_timestamps(reader.parquet(table_path(data_dir, POST_RECORDS)), "arrival_ts")
+    path = file_stream_path(spark, table_path(data_dir, POST_RECORDS))
+    return _as_utc_timestamps(reader.parquet(path), "arrival_ts")
 
 
 def read_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +58,8 @@ def read_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.readStream.schema(schemas.ARCHIVE_LINES).parquet(table_path(data_dir, ARCHIVE_LINES))
+    path = file_stream_path(spark, table_path(data_dir, ARCHIVE_LINES))
+    return spark.readStream.schema(schemas.ARCHIVE_LINES).parquet(path)
 
 
 def read_result_rows(spark: SparkSession, data_dir: str) -> DataFrame:
