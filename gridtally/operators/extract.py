@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions import columns as C
 from gridtally.functions import patterns as P
+from gridtally.operators.rows import keep_rows
 
 # Reasons a record yields no result, in the order the steps run.
 REASONS = ("json", "fields", "date", "header", "grid", "layout")
@@ -70,24 +71,20 @@ def with_header(posts: DataFrame, message: str = "message") -> DataFrame:
 
 def extract_headers(posts: DataFrame, message: str = "message") -> DataFrame:
     """One row per post with a header: ``id``, ``wordle_id``, ``attempts_count``."""
-    return with_header(posts, message).where(F.col("attempts_count").isNotNull()).select(
-        "id", "wordle_id", "attempts_count"
-    )
+    found = with_header(posts, message).select("id", "wordle_id", "attempts_count")
+    return keep_rows(found, lambda r: r["attempts_count"].isNotNull())
 
 
 def extract_grids(posts: DataFrame, message: str = "message") -> DataFrame:
     """One row per post with a header and a grid: ``id`` and the matched ``grid`` text."""
     h = with_header(posts, message)
-    return (
-        h.withColumn("grid", grid_text(message, "attempts_count"))
-        .where(F.col("grid").isNotNull())
-        .select("id", "grid")
-    )
+    found = h.withColumn("grid", grid_text(message, "attempts_count")).select("id", "grid")
+    return keep_rows(found, lambda r: r["grid"].isNotNull())
 
 
 def check_layout(posts: DataFrame, message: str = "message") -> DataFrame:
     """One row per post with a header: ``id`` and ``layout_ok``."""
-    h = with_header(posts, message).where(F.col("attempts_count").isNotNull())
+    h = keep_rows(with_header(posts, message), lambda r: r["attempts_count"].isNotNull())
     return h.select("id", layout_ok(message, "attempts_count").alias("layout_ok"))
 
 
@@ -122,11 +119,8 @@ def with_results(posts: DataFrame, message: str = "message") -> DataFrame:
 
 def extract_results(posts: DataFrame, message: str = "message") -> DataFrame:
     """At most one result per post: ``id``, ``wordle_id``, ``attempts_count``, ``attempts``."""
-    return (
-        with_results(posts, message)
-        .where(F.col("results").isNotNull())
-        .select("id", "results.wordle_id", "results.attempts_count", "results.attempts")
-    )
+    parsed = keep_rows(with_results(posts, message).select("id", "results"), lambda r: r["results"].isNotNull())
+    return parsed.select("id", "results.wordle_id", "results.attempts_count", "results.attempts")
 
 
 def own_grid(message: str | Column, attempts: str | Column = "attempts_count") -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from gridtally import schemas
 from gridtally.functions import columns as C
 from gridtally.operators import extract as X
 from gridtally.operators import posts as P
+from gridtally.operators.rows import keep_rows
 
 
 def process_posts(raw: DataFrame, now: dt.datetime | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -23,13 +25,14 @@ def process_posts(raw: DataFrame, now: dt.datetime | None = None, keep: tuple[st
     posts = P.decode_posts(raw, keep=keep)
     posts = P.parse_created_at(posts)
     posts = P.with_processed_at(posts, now)
-    parsed = X.with_results(posts).where(F.col("results").isNotNull())
-    rows = parsed.select(
+    parsed = X.with_results(posts)
+    required = ["id", "created_at", "processed_at", "user_id", "message", "results"]
+    kept = keep_rows(parsed, lambda r: reduce(lambda a, b: a & b, [r[c].isNotNull() for c in required]))
+    return kept.select(
         *keep,
         "id", "created_at", "processed_at", "user_id",
         "results.wordle_id", "results.attempts_count", "message", "results.attempts",
     )
-    return rows.na.drop(subset=schemas.REQUIRED_RESULT_COLUMNS)
 
 
 def unparsed_with_reason(raw: DataFrame, keep: tuple[str, ...] = ("shard_id", "sequence_number")) -> DataFrame:
@@ -50,8 +53,8 @@ def unparsed_with_reason(raw: DataFrame, keep: tuple[str, ...] = ("shard_id", "s
         "grid": F.col("_grid").isNotNull(),
         "layout": F.col("_layout"),
     }
-    tagged = parts.withColumn("reason", X.failure_reason(flags))
-    return tagged.where(F.col("reason").isNotNull()).select(*keep, "reason", "message", "created_at")
+    tagged = parts.withColumn("reason", X.failure_reason(flags)).select(*keep, "reason", "message", "created_at")
+    return keep_rows(tagged, lambda r: r["reason"].isNotNull())
 
 
 def require_fields(results: DataFrame, on_invalid: str = "drop") -> tuple[DataFrame, DataFrame]:

@@ -22,18 +22,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally import schemas
+from gridtally.config import checkpoint_root
 from gridtally.functions import columns as C
 from gridtally.operators import hours as H
 
 
-def grid_hour_counts(results: DataFrame) -> DataFrame:
-    """Rows per window end ``hour_end``, day-total ``bucket`` and grid (null grid kept)."""
+def grid_hour_counts(results: DataFrame, legacy_sixth_row: bool = False) -> DataFrame:
+    """Rows per window end ``hour_end``, day-total ``bucket``, grid and score.
+
+    This is the one aggregation over the raw rows: map-side combined, so a
+    hot grid or hour costs one row per task, and small (hours times distinct
+    grids) whatever the input size.  Null grids are kept as a group.
+    """
     rows = results.where(F.col("created_at").isNotNull()).select(
         C.hour_end("created_at").alias("hour_end"),
         C.day_total_bucket("created_at").alias("bucket"),
         F.col("attempts"),
+        C.score("attempts_count", "attempts", legacy_sixth_row).alias("score"),
     )
-    return rows.groupBy("hour_end", "bucket", "attempts").agg(F.count(F.lit(1)).alias("n"))
+    return rows.groupBy("hour_end", "bucket", "attempts", "score").agg(F.count(F.lit(1)).alias("n"))
+
+
+def materialized_counts(results: DataFrame, legacy_sixth_row: bool = False) -> DataFrame:
+    """:func:`grid_hour_counts`, computed once and checkpointed to the shared
+    checkpoint folder, so that every summary derived from it reads the small
+    table instead of scanning and aggregating the input again."""
+    checkpoint_root(results.sparkSession)
+    return grid_hour_counts(results, legacy_sixth_row).checkpoint(eager=True)
 
 
 def hour_spine(grid_counts: DataFrame, start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
@@ -117,7 +132,20 @@ def hourly_stats_from_counts(grid_counts: DataFrame, start=None, end=None) -> Da
 
 def hourly_stats(results: DataFrame, start=None, end=None) -> DataFrame:
     """stats_hourly: per hour, results and distinct grids in the window and so far that day."""
-    return hourly_stats_from_counts(grid_hour_counts(results), start, end)
+    return hourly_stats_from_counts(materialized_counts(results), start, end)
+
+
+def top_grids_from_counts(counts: DataFrame, k: int = 5) -> DataFrame:
+    per = counts.groupBy("hour_end", "attempts").agg(F.sum("n").cast("bigint").alias("total_count"))
+    labelled = per.select(
+        C.hour_window_label("hour_end").alias("hour_window"), F.col("attempts").alias("result"), "total_count"
+    )
+    return rank_by_count(labelled, "hour_window", k)
+
+
+def score_distribution_from_counts(counts: DataFrame) -> DataFrame:
+    per = counts.groupBy("hour_end", "score").agg(F.sum("n").cast("bigint").alias("score_total_count"))
+    return per.select(C.hour_window_label("hour_end").alias("hour_window"), "score", "score_total_count")
 
 
 def hourly_counts(results: DataFrame) -> DataFrame:
@@ -290,20 +318,18 @@ def approx_unique_grids_daily(results: DataFrame, rsd: float = 0.01) -> DataFram
 def heavy_grids_daily(results: DataFrame, support: float = 0.01) -> DataFrame:
     """Grids holding at least ``support`` of their UTC day's rows.
 
-    Counts come from a map-side combined aggregation by day and grid, so they
-    are exact; the day totals are joined from a one-row-per-day aggregate.
+    One map-side combined aggregation by day and grid (null grids kept so
+    they count in the day's rows); the day's total is a window sum over that
+    small aggregate, so the input is scanned once.  Counts are exact.
     """
-    days = with_day(results)
-    per_day = days.groupBy("day").agg(F.count(F.lit(1)).alias("day_rows"))
-    per_grid = (
-        days.where(F.col("attempts").isNotNull())
-        .groupBy("day", F.col("attempts").alias("result"))
-        .agg(F.count(F.lit(1)).alias("est_count"))
-    )
-    joined = per_grid.join(per_day, "day")
-    return joined.where(F.col("est_count") >= F.lit(support) * F.col("day_rows")).select(
-        "day", "result", "est_count"
+    per_grid = with_day(results).groupBy("day", F.col("attempts").alias("result")).agg(
+        F.count(F.lit(1)).alias("est_count")
     )
+    day_rows = F.sum("est_count").over(Window.partitionBy("day"))
+    ranked = per_grid.withColumn("day_rows", day_rows)
+    return ranked.where(
+        F.col("result").isNotNull() & (F.col("est_count") >= F.lit(support) * F.col("day_rows"))
+    ).select("day", "result", "est_count")
 
 
 def grid_consistency(results: DataFrame) -> DataFrame:

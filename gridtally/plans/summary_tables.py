@@ -46,12 +46,16 @@ def visible_rows(results: DataFrame, start: dt.datetime, end: dt.datetime) -> Da
 
 
 def summaries_for_range(results: DataFrame, start: dt.datetime, end: dt.datetime, k: int = 5):
-    """The three summaries of hours ``start``..``end``, from rows with typed grids."""
-    rows = visible_rows(results, start, end)
-    stats = S.hourly_stats(rows, start, end)
-    in_range = H.with_hour_end(rows).where(F.col("hour_end") >= H.ts_lit(start))
-    top = S.top_grids(in_range.drop("hour_end"), k)
-    dist = S.score_distribution(in_range.drop("hour_end"))
+    """The three summaries of hours ``start``..``end``, from rows with typed grids.
+
+    The visible rows are scanned and reduced once; the three tables are
+    derived from that small checkpointed count table.
+    """
+    counts = S.materialized_counts(visible_rows(results, start, end))
+    stats = S.hourly_stats_from_counts(counts, start, end)
+    in_range = counts.where(F.col("hour_end") >= H.ts_lit(start))
+    top = S.top_grids_from_counts(in_range, k)
+    dist = S.score_distribution_from_counts(in_range)
     return stats, top, dist
 
 
