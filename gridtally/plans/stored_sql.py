@@ -191,6 +191,45 @@ hours AS (SELECT hi AS t FROM bounds) {_stats()}"""
 
 BACKFILL_HOUR_SUMMARIES_SQL = HOURLY_STATS_SQL
 
+# Dashboard views: the day defaults to the first day with statistics and the
+# hour to that day's first hour.
+STATS = f"{TYPED}, {HOURS}, stats AS ({_stats()})"
+FIRST_DAY = "first_day AS (SELECT min(CAST(hour_window AS DATE)) AS d FROM stats)"
+FIRST_HOUR = (
+    "first_hour AS (SELECT min(hour_window) AS h FROM stats, first_day "
+    "WHERE CAST(hour_window AS DATE) = first_day.d)"
+)
+TOP_COUNTS = f"""top AS (
+  SELECT hour_window, CAST(rank AS INTEGER) AS rank, result, total_count FROM (
+    SELECT *, row_number() OVER (PARTITION BY hour_window ORDER BY total_count DESC, result ASC NULLS FIRST) AS rank
+    FROM (SELECT {_label(_hour_end('created_at'))} AS hour_window, attempts AS result, count(*) AS total_count
+          FROM typed WHERE created_at IS NOT NULL GROUP BY 1, 2)) WHERE rank <= 5)"""
+DIST_COUNTS = f"""dist AS (
+  SELECT {_label(_hour_end('created_at'))} AS hour_window, {SCORE} AS score, count(*) AS score_total_count
+  FROM typed WHERE created_at IS NOT NULL GROUP BY 1, 2)"""
+
+STATS_DATE_RANGE_SQL = f"""WITH {STATS}
+SELECT min(CAST(hour_window AS DATE)) AS min_date, max(CAST(hour_window AS DATE)) AS max_date FROM stats"""
+
+STATS_FOR_DAY_SQL = f"""WITH {STATS}, {FIRST_DAY}
+SELECT stats.* FROM stats, first_day WHERE CAST(hour_window AS DATE) = first_day.d"""
+
+HOUR_METRICS_SQL = f"""WITH {STATS}, {FIRST_DAY}, {FIRST_HOUR}
+SELECT stats.* FROM stats, first_hour WHERE hour_window = first_hour.h"""
+
+DAILY_TOTALS_SQL = f"""WITH {STATS}, {FIRST_DAY}
+SELECT strftime(hour_window, '%H:%M:%S') AS hour, results_total_count, unique_results_total_count
+FROM stats, first_day WHERE CAST(hour_window AS DATE) = first_day.d"""
+
+TOP_GRIDS_FOR_HOUR_SQL = f"""WITH {STATS}, {FIRST_DAY}, {FIRST_HOUR}, {TOP_COUNTS}
+SELECT rank, result, total_count FROM top, first_hour WHERE hour_window = first_hour.h"""
+
+DISTRIBUTION_FOR_DAY_SQL = f"""WITH {STATS}, {FIRST_DAY}, {DIST_COUNTS}
+SELECT hour_window, score, score_total_count FROM dist, first_day WHERE CAST(hour_window AS DATE) = first_day.d"""
+
+DISTRIBUTION_FOR_HOUR_SQL = f"""WITH {STATS}, {FIRST_DAY}, {FIRST_HOUR}, {DIST_COUNTS}
+SELECT score, score_total_count FROM dist, first_hour WHERE hour_window = first_hour.h"""
+
 QUERIES = {
     "grids_from_json": GRIDS_FROM_JSON_SQL,
     "render_grids": RENDER_GRIDS_SQL,
@@ -220,4 +259,11 @@ QUERIES = {
     "attempt_row_completeness": ATTEMPT_ROW_COMPLETENESS_SQL,
     "refresh_hour_summaries": REFRESH_HOUR_SUMMARIES_SQL,
     "backfill_hour_summaries": BACKFILL_HOUR_SUMMARIES_SQL,
+    "stats_date_range": STATS_DATE_RANGE_SQL,
+    "stats_for_day": STATS_FOR_DAY_SQL,
+    "hour_metrics": HOUR_METRICS_SQL,
+    "daily_totals": DAILY_TOTALS_SQL,
+    "top_grids_for_hour": TOP_GRIDS_FOR_HOUR_SQL,
+    "distribution_for_day": DISTRIBUTION_FOR_DAY_SQL,
+    "distribution_for_hour": DISTRIBUTION_FOR_HOUR_SQL,
 }

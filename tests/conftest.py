@@ -3,14 +3,9 @@ over the same tables for reference SQL."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import tempfile
-from collections import Counter
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -42,54 +37,3 @@ def spark():
     session.stop()
 
 
-TABLES = ("post_records", "archive_lines", "result_rows")
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def norm(v):
-    """A value in a form comparable across Spark rows and DuckDB tuples."""
-    if v is None:
-        return None
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 9)
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, norm(x)) for k, x in v.items()))
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    if isinstance(v, bytearray):
-        return bytes(v)
-    return v
-
-
-def spark_rows(df, columns):
-    return Counter(tuple(norm(r[c]) for c in columns) for r in df.select(*columns).collect())
-
-
-def duck_rows(con, sql, columns):
-    rel = con.sql(sql)
-    names = rel.columns
-    idx = [names.index(c) for c in columns]
-    return Counter(tuple(norm(row[i]) for i in idx) for row in rel.fetchall())
-
-
-def assert_same_rows(df, con, sql):
-    columns = df.columns
-    got, want = spark_rows(df, columns), duck_rows(con, sql, columns)
-    missing, extra = want - got, got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
-        f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}"
-    )

@@ -12,7 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import brute as B
-from conftest import norm, scale_dir, spark_rows
+from conftest import scale_dir
+from rowcompare import norm, spark_rows
 from gridtally.plans import records
 
 SCALES = ("sf0.01", "odd")

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck, scale_dir
-from gridtally.plans import stored, stored_sql, summary_tables
+from conftest import scale_dir
+from rowcompare import assert_same_rows, duck
+from gridtally.plans import dashboard, stored, stored_sql, summary_tables
 
 SCALES = ("sf0.001", "sf0.01", "odd")
 
 
 def job(name):
-    for module in (stored, summary_tables):
+    for module in (stored, summary_tables, dashboard):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
