@@ -191,6 +191,8 @@ hours AS (SELECT hi AS t FROM bounds) {_stats()}"""
 
 BACKFILL_HOUR_SUMMARIES_SQL = HOURLY_STATS_SQL
 
+INCREMENTAL_HOURLY_REFRESH_SQL = HOURLY_STATS_SQL
+
 # Dashboard views: the day defaults to the first day with statistics and the
 # hour to that day's first hour.
 STATS = f"{TYPED}, {HOURS}, stats AS ({_stats()})"
@@ -259,6 +261,7 @@ QUERIES = {
     "attempt_row_completeness": ATTEMPT_ROW_COMPLETENESS_SQL,
     "refresh_hour_summaries": REFRESH_HOUR_SUMMARIES_SQL,
     "backfill_hour_summaries": BACKFILL_HOUR_SUMMARIES_SQL,
+    "incremental_hourly_refresh": INCREMENTAL_HOURLY_REFRESH_SQL,
     "stats_date_range": STATS_DATE_RANGE_SQL,
     "stats_for_day": STATS_FOR_DAY_SQL,
     "hour_metrics": HOUR_METRICS_SQL,

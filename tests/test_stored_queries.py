@@ -6,13 +6,13 @@ import pytest
 
 from conftest import scale_dir
 from rowcompare import assert_same_rows, duck
-from gridtally.plans import dashboard, stored, stored_sql, summary_tables
+from gridtally.plans import dashboard, incremental, stored, stored_sql, summary_tables
 
 SCALES = ("sf0.001", "sf0.01", "odd")
 
 
 def job(name):
-    for module in (stored, summary_tables, dashboard):
+    for module in (stored, summary_tables, dashboard, incremental):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
