@@ -332,6 +332,36 @@ def heavy_grids_daily(results: DataFrame, support: float = 0.01) -> DataFrame:
     ).select("day", "result", "est_count")
 
 
+def puzzle_difficulty(results: DataFrame) -> DataFrame:
+    """Per puzzle: results, wins, losses (score 'X'), loss rate and mean attempts of wins.
+
+    One map-side combined aggregation by puzzle number (the stated id read as
+    a number); a popular puzzle costs one row per task.
+    """
+    scored = with_score(results).withColumn("puzzle", C.decimal_value("wordle_id"))
+    lost = F.col("score") == "X"
+    per = scored.groupBy("puzzle").agg(
+        F.count(F.lit(1)).alias("results"),
+        F.count_if(~lost).alias("wins"),
+        F.count_if(lost).alias("losses"),
+        F.avg(F.when(~lost, F.col("attempts_count"))).alias("mean_attempts_of_wins"),
+    )
+    return per.withColumn("loss_rate", F.col("losses") / F.col("results"))
+
+
+def players_daily(results: DataFrame) -> DataFrame:
+    """Per UTC day: results, distinct players (user ids) and results per player.
+
+    Distinct players are counted exactly through a first grouping by day and
+    user, which also folds a very active account into one row per task.
+    """
+    per_user = with_day(results).groupBy("day", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    per_day = per_user.groupBy("day").agg(
+        F.sum("n").cast("bigint").alias("results"), F.count("user_id").alias("players")
+    )
+    return per_day.withColumn("results_per_player", F.col("results") / F.col("players"))
+
+
 def grid_consistency(results: DataFrame) -> DataFrame:
     """Rows whose grid disagrees with the header: null grid, wrong row count,
     or a claimed win (fewer than six attempts) whose last row is not all green."""
@@ -350,6 +380,3 @@ def grid_consistency(results: DataFrame) -> DataFrame:
     )
     return g.where(flagged).select("id", "processed_at", "attempts_count", "grid_rows", "last_green")
 
-
-def results_columns(df: DataFrame) -> DataFrame:
-    return df.select(*schemas.RESULT_COLUMNS)

@@ -180,6 +180,14 @@ def approx_unique_grids_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.approx_unique_grids_daily(stored_results(spark, data_dir))
 
 
+def puzzle_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.puzzle_difficulty(stored_results(spark, data_dir))
+
+
+def players_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.players_daily(stored_results(spark, data_dir))
+
+
 def approx_top_grids_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.heavy_grids_daily(stored_results(spark, data_dir))
 

@@ -185,6 +185,18 @@ SELECT attempt, CAST(len(list_filter(row, lambda c: c = 2)) AS INTEGER) AS green
        avg(len(list_filter(row, lambda c: c = 1))) AS avg_yellows
 FROM guesses GROUP BY 1, 2"""
 
+PUZZLE_DIFFICULTY_SQL = f"""WITH {TYPED}, scored AS (SELECT {PUZZLE} AS puzzle, {SCORE} AS score, attempts_count FROM typed)
+SELECT puzzle, count(*) AS results, count(*) FILTER (WHERE score <> 'X') AS wins,
+       count(*) FILTER (WHERE score = 'X') AS losses,
+       avg(attempts_count) FILTER (WHERE score <> 'X') AS mean_attempts_of_wins,
+       count(*) FILTER (WHERE score = 'X') / count(*) AS loss_rate
+FROM scored GROUP BY puzzle"""
+
+PLAYERS_DAILY_SQL = f"""WITH {TYPED}
+SELECT CAST(created_at AS DATE) AS day, count(*) AS results, count(DISTINCT user_id) AS players,
+       count(*) / count(DISTINCT user_id) AS results_per_player
+FROM typed WHERE created_at IS NOT NULL GROUP BY 1"""
+
 # The refresh job's default hour is the last window holding a row.
 REFRESH_HOUR_SUMMARIES_SQL = f"""WITH {TYPED}, bounds AS (SELECT max({_hour_end('created_at')}) AS hi FROM typed),
 hours AS (SELECT hi AS t FROM bounds) {_stats()}"""
@@ -262,6 +274,8 @@ QUERIES = {
     "refresh_hour_summaries": REFRESH_HOUR_SUMMARIES_SQL,
     "backfill_hour_summaries": BACKFILL_HOUR_SUMMARIES_SQL,
     "incremental_hourly_refresh": INCREMENTAL_HOURLY_REFRESH_SQL,
+    "puzzle_difficulty": PUZZLE_DIFFICULTY_SQL,
+    "players_daily": PLAYERS_DAILY_SQL,
     "stats_date_range": STATS_DATE_RANGE_SQL,
     "stats_for_day": STATS_FOR_DAY_SQL,
     "hour_metrics": HOUR_METRICS_SQL,
