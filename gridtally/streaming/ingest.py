@@ -127,9 +127,64 @@ def start_unique_ingest(raw: DataFrame, location: str, checkpoint: str, trigger:
     return _trigger(writer, trigger).start()
 
 
+def start_jdbc_export(raw: DataFrame, url: str, table: str, properties: dict[str, str], checkpoint: str,
+                      trigger: str | None = INGEST_TRIGGER) -> StreamingQuery:
+    """Appends each micro-batch of results to a database table over JDBC.
+
+    Rows are written by column name in the stored form (text times, JSON
+    grids).  The checkpoint advances after each batch; a batch retried after
+    a failure may be appended again (at-least-once).
+    """
+    rows = R.process_posts(raw)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, _batch_id: sinks.append_jdbc(batch, url, table, properties)
+    )
+    return _trigger(writer, trigger).start()
+
+
+def dedupe_candidates(batch: DataFrame) -> DataFrame:
+    """Within one batch, the first delivery of each post id (and every record
+    without an id once)."""
+    decoded = decode_payload(batch).select(
+        "shard_id", "sequence_number", F.col("post.id").alias("id"), "arrival_ts"
+    )
+    return P.first_delivery_per_post(decoded)
+
+
+def start_dedupe(raw: DataFrame, location: str, checkpoint: str, trigger: str | None = INGEST_TRIGGER) -> StreamingQuery:
+    """Keeps, per micro-batch, the candidate first delivery of each post id.
+
+    Candidates are written under ``batch_id=N`` (a retried batch overwrites
+    its own folder); :func:`deduped_records` takes the first delivery over all
+    candidates, so the result does not depend on the order records arrive in.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        dedupe_candidates(batch).write.mode("overwrite").parquet(f"{location}/candidates/batch_id={batch_id}")
+
+    writer = raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, trigger).start()
+
+
+def deduped_records(spark: SparkSession, location: str) -> DataFrame:
+    candidates = spark.read.schema(
+        "shard_id string, sequence_number string, id bigint, arrival_ts timestamp, batch_id long"
+    ).parquet(f"{location}/candidates")
+    return P.first_delivery_per_post(candidates.drop("batch_id"))
+
+
 # ------------------------------------------------------------------ jobs over post_records
 
 
+def dedupe_post_records_stream(spark: SparkSession, data_dir: str, location: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """dedupe_post_records over the records read as a stream."""
+    use_utc(spark)
+    location = location or new_work_dir(spark, "dedupe")
+    raw = tables.stream_post_records(spark, data_dir, max_files_per_trigger)
+    start_dedupe(raw, location, f"{location}/_checkpoint", None).awaitTermination()
+    return deduped_records(spark, location)
+
+
 def ingest_post_stream(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Streams every record into the results table; returns the table read back."""
     use_utc(spark)

@@ -189,3 +189,11 @@ def test_stream_hourly_stats(streamed):
         hour += dt.timedelta(hours=1)
     got = {tuple(norm(v) for v in r) for r in state.read_output("hourly_stats").collect()}
     assert got == want
+
+
+def test_dedupe_stream_equals_batch(spark):
+    root = split_records(4)
+    streamed = ingest.dedupe_post_records_stream(spark, root, max_files_per_trigger=1)
+    batch = P.dedupe_post_records(tables.read_post_records(spark, root))
+    columns = ["shard_id", "sequence_number", "id", "arrival_ts"]
+    assert rows_of(streamed, columns) == rows_of(batch, columns)
