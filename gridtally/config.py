@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_SUBDIR = "gridtally"
 
@@ -34,3 +34,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's tables, stream sinks and stream checkpoints."""
     return f"{checkpoint_root(spark)}/{WORK_SUBDIR}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` once as Parquet under the checkpoint folder and reads it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the plan
+    only once (a reliable ``checkpoint`` of an unpersisted plan computes it a
+    second time to write it) and gives later plans the table's real size.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally import schemas
-from gridtally.config import checkpoint_root
+from gridtally.config import materialize
 from gridtally.functions import columns as C
 from gridtally.operators import hours as H
 
@@ -47,8 +47,7 @@ def materialized_counts(results: DataFrame, legacy_sixth_row: bool = False) -> D
     """:func:`grid_hour_counts`, computed once and checkpointed to the shared
     checkpoint folder, so that every summary derived from it reads the small
     table instead of scanning and aggregating the input again."""
-    checkpoint_root(results.sparkSession)
-    return grid_hour_counts(results, legacy_sixth_row).checkpoint(eager=True)
+    return materialize(grid_hour_counts(results, legacy_sixth_row), "hour_grid_counts")
 
 
 def hour_spine(grid_counts: DataFrame, start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally import schemas
-from gridtally.config import new_work_dir, use_utc
+from gridtally.config import materialize, new_work_dir, use_utc
 from gridtally.functions import columns as C
 from gridtally.operators import extract as X
 from gridtally.operators import posts as P
@@ -202,7 +202,7 @@ def upsert_results_store(spark: SparkSession, data_dir: str, location: str | Non
     sinks.with_created_date(stored).write.mode("overwrite").partitionBy(sinks.RESULTS_PARTITION).parquet(store)
     new = results_from_records(spark, data_dir)
     current = spark.read.parquet(store).select(*schemas.RESULT_COLUMNS)
-    merged = R.upsert_results(current, new).checkpoint(eager=True)
+    merged = materialize(R.upsert_results(current, new), "upsert_merge")
     sinks.with_created_date(merged).write.mode("overwrite").partitionBy(sinks.RESULTS_PARTITION).parquet(store)
     return spark.read.parquet(store).select(*schemas.RESULT_COLUMNS)
 

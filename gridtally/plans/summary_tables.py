@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally import schemas
-from gridtally.config import checkpoint_root, new_work_dir, use_utc
+from gridtally.config import materialize, new_work_dir, use_utc
 from gridtally.functions import columns as C
 from gridtally.operators import hours as H
 from gridtally.operators import results as R
@@ -62,7 +62,6 @@ def summaries_for_range(results: DataFrame, start: dt.datetime, end: dt.datetime
 def write_summaries(spark: SparkSession, location: str, stats: DataFrame, top: DataFrame, dist: DataFrame,
                     covered: DataFrame) -> None:
     sinks.create_tables(spark, location)
-    checkpoint_root(spark)
     sinks.write_summary(spark, stats, location, STATS, covered)
     sinks.write_summary(spark, top, location, TOP, covered)
     sinks.write_summary(spark, dist, location, DISTRIBUTION, covered)
@@ -81,8 +80,7 @@ def backfill(spark: SparkSession, results: DataFrame, location: str,
         return sinks.read_table(spark, location, STATS).select(*schemas.STATS_COLUMNS).where(F.lit(False))
     start, end = H.as_hour(start), H.as_hour(end)
     stats, top, dist = summaries_for_range(results, start, end)
-    checkpoint_root(spark)
-    stats = stats.checkpoint(eager=True)
+    stats = materialize(stats, "stats")
     covered = stats.select("hour_window")
     write_summaries(spark, location, stats, top, dist, covered)
     return read_summary(spark, location, STATS, start, end)
@@ -121,8 +119,7 @@ def late_rows_refresh(spark: SparkSession, results: DataFrame, location: str) ->
         .join(late.groupBy("hour_end").agg(F.count(F.lit(1)).alias("late_rows")), "hour_end", "left")
         .select("hour_end", F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows"))
     )
-    checkpoint_root(spark)
-    affected = affected.checkpoint(eager=True)
+    affected = materialize(affected, "late_hours")
     bounds = affected.agg(F.min("hour_end"), F.max("hour_end")).first()
     sinks.create_tables(spark, location)
     if bounds[0] is None:
@@ -134,7 +131,7 @@ def late_rows_refresh(spark: SparkSession, results: DataFrame, location: str) ->
     stats = stats.join(labels.select("hour_window"), "hour_window", "left_semi")
     top = top.join(labels.select("hour_window"), "hour_window", "left_semi")
     dist = dist.join(labels.select("hour_window"), "hour_window", "left_semi")
-    stats = stats.checkpoint(eager=True)
+    stats = materialize(stats, "stats")
     write_summaries(spark, location, stats, top, dist, labels.select("hour_window"))
     return stats.join(labels, "hour_window").select(
         "hour_window", "late_rows", *[c for c in schemas.STATS_COLUMNS if c != "hour_window"]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from gridtally import schemas
+from gridtally.config import materialize
 from gridtally.functions import columns as C
 
 RESULTS_TABLE = "results"
@@ -71,7 +72,7 @@ def write_summary(spark: SparkSession, rows: DataFrame, location: str, name: str
     """Replaces the hours in ``covered`` (a frame of ``hour_window``) with ``rows``.
 
     Rows of other hours on the same days are kept.  The merged days are
-    checkpointed to the shared checkpoint folder before being written back,
+    written once to the shared checkpoint folder before being written back,
     since they are read from the table being replaced.  Days left with no
     rows at all are overwritten with an empty file, so hours that became
     empty are cleared too.
@@ -88,7 +89,7 @@ def write_summary(spark: SparkSession, rows: DataFrame, location: str, name: str
     existing = read_table(spark, location, name).where(F.col(partition).isin(days))
     kept = existing.join(covered, "hour_window", "left_anti").select(*columns)
     merged = kept.unionByName(rows.select(*columns)).withColumn(partition, F.to_date("hour_window"))
-    merged = merged.checkpoint(eager=True)
+    merged = materialize(merged, f"{name}_merge")
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
     filled = {r[0] for r in merged.select(partition).distinct().collect()}
     empty = spark.createDataFrame([], StructType([f for f in schema.fields if f.name != partition]))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridtally import schemas
-from gridtally.config import new_work_dir, use_utc
+from gridtally.config import materialize, new_work_dir, use_utc
 from gridtally.operators import posts as P
 from gridtally.operators import results as R
 from gridtally.sources import sinks, tables
@@ -104,7 +104,7 @@ def ingest_unique_batch(batch: DataFrame, location: str, now: dt.datetime | None
     batch after a failure adds nothing twice.
     """
     spark = batch.sparkSession
-    rows = sinks.with_created_date(first_deliveries(batch, now)).checkpoint(eager=True)
+    rows = materialize(sinks.with_created_date(first_deliveries(batch, now)), "unique_batch")
     days = [r[0] for r in rows.select(sinks.RESULTS_PARTITION).distinct().collect()]
     if not days:
         return
