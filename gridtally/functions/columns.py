@@ -159,8 +159,28 @@ def grid_from_map(grid_map: str | Column) -> Column:
     return F.when(m.isNotNull(), as_ints)
 
 
+def _grid_from_int_map(json_text: Column) -> Column:
+    """Fast path: cells already JSON numbers.  Rows are assembled with
+    ``flatten`` over six optional single-row arrays, all code-generated; null
+    when the text is not an object of integer arrays."""
+    m = F.from_json(json_text, "map<string,array<int>>")
+    no_rows = F.array().cast("array<array<int>>")
+    rows = []
+    for k in range(1, patterns.MAX_ATTEMPTS + 1):
+        row = F.try_element_at(m, F.lit(str(k)))
+        rows.append(F.when(row.isNotNull(), F.array(row)).otherwise(no_rows))
+    return F.when(m.isNotNull(), F.flatten(F.array(*rows)))
+
+
 def grid_from_json(json_text: str | Column) -> Column:
-    return grid_from_map(json_grid_map(json_text))
+    """Stored grid JSON text to int rows (keys '1' to '6' in order, absent keys skipped).
+
+    Cells stored as numbers take the fast path; objects whose cells are
+    numeric strings fall back to reading cells as text and casting them.
+    """
+    text = col_of(json_text)
+    fast = _grid_from_int_map(text)
+    return F.when(fast.isNotNull(), fast).when(text.isNotNull(), grid_from_map(json_grid_map(text)))
 
 
 def grid_to_json(grid: str | Column) -> Column:

@@ -28,9 +28,24 @@ def _as_utc_timestamps(df: DataFrame, *names: str) -> DataFrame:
     return df.withColumns({n: F.col(n).cast("timestamp") for n in names})
 
 
+def spread_over_cores(df: DataFrame, *keys: str) -> DataFrame:
+    """Spreads a scan that has fewer splits than the cluster has cores.
+
+    Decoding and parsing posts is CPU-bound per row, so a table stored as a
+    few large splits would leave most cores idle.  The rows are then hash
+    partitioned on their record keys (deterministic, so a lost task recomputes
+    the same rows).  A scan with at least as many splits as cores, as any
+    large input has, is returned unchanged and costs no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def read_post_records(spark: SparkSession, data_dir: str) -> DataFrame:
     df = spark.read.parquet(table_path(data_dir, POST_RECORDS))
-    return _as_utc_timestamps(df, "arrival_ts")
+    return spread_over_cores(_as_utc_timestamps(df, "arrival_ts"), "shard_id", "sequence_number")
 
 
 def file_stream_path(spark: SparkSession, path: str) -> str:
@@ -54,7 +69,8 @@ def stream_post_records(spark: SparkSession, data_dir: str, max_files_per_trigge
 
 
 def read_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, ARCHIVE_LINES))
+    df = spark.read.parquet(table_path(data_dir, ARCHIVE_LINES))
+    return spread_over_cores(df, "object_key", "line_number")
 
 
 def stream_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
