@@ -26,11 +26,23 @@ WHITESPACE = r"[\t-\r\u001c-\u001f\u0085\p{Z}]"
 # One decimal digit of any script (full-width digits included).
 DIGIT = r"\p{Nd}"
 
-# Header: 'Wordle', one whitespace, 1 to 3 digits, one whitespace, '1/6'..'6/6' or 'X/6'.
-HEADER = rf"Wordle{WHITESPACE}{DIGIT}{{1,3}}{WHITESPACE}[1-6X]/6"
+# Puzzle ids have at most three digits by default, which rejects puzzle 1000
+# (2024-03-15) and later; pass ``max_id_digits=4`` to read those.
+MAX_ID_DIGITS = 3
 
-# Puzzle id inside an already found header.
-HEADER_ID = rf"{DIGIT}{{1,3}}"
+
+def header_pattern(max_id_digits: int = MAX_ID_DIGITS) -> str:
+    """'Wordle', one whitespace, 1 to ``max_id_digits`` digits, one whitespace,
+    then '1/6' to '6/6' or 'X/6'."""
+    return rf"Wordle{WHITESPACE}{DIGIT}{{1,{max_id_digits}}}{WHITESPACE}[1-6X]/6"
+
+
+def header_id_pattern(max_id_digits: int = MAX_ID_DIGITS) -> str:
+    """The puzzle id inside an already found header."""
+    return rf"{DIGIT}{{1,{max_id_digits}}}"
+
+
+HEADER = header_pattern()
 
 # The four squares of a grid: white and black (both empty), yellow, green.
 EMPTY_LIGHT = "⬜"
@@ -53,6 +65,6 @@ def grid_pattern(rows: int) -> str:
     return ROW + rf"(?:\n{ROW}){{{rows - 1}}}" if rows > 1 else ROW
 
 
-def layout_pattern(rows: int) -> str:
+def layout_pattern(rows: int, max_id_digits: int = MAX_ID_DIGITS) -> str:
     """Some header, exactly one blank line, then ``rows`` grid rows."""
-    return HEADER + r"\n\n" + grid_pattern(rows)
+    return header_pattern(max_id_digits) + r"\n\n" + grid_pattern(rows)

@@ -22,16 +22,16 @@ from gridtally.operators.rows import keep_rows
 REASONS = ("json", "fields", "date", "header", "grid", "layout")
 
 
-def header_text(message: str | Column) -> Column:
+def header_text(message: str | Column, max_id_digits: int = P.MAX_ID_DIGITS) -> Column:
     """First header in the message, or null.  Messages without 'Wordle' skip the regex."""
     m = C.col_of(message)
-    found = F.regexp_extract(m, P.HEADER, 0)
+    found = F.regexp_extract(m, P.header_pattern(max_id_digits), 0)
     return F.when(m.contains("Wordle") & (found != ""), found)
 
 
-def header_wordle_id(header: str | Column) -> Column:
+def header_wordle_id(header: str | Column, max_id_digits: int = P.MAX_ID_DIGITS) -> Column:
     """Puzzle id as written in the header, leading zeros and script kept."""
-    return F.regexp_extract(C.col_of(header), P.HEADER_ID, 0)
+    return F.regexp_extract(C.col_of(header), P.header_id_pattern(max_id_digits), 0)
 
 
 def header_attempts(header: str | Column) -> Column:
@@ -54,24 +54,24 @@ def grid_text(message: str | Column, attempts: str | Column) -> Column:
     return F.when(found != "", found)
 
 
-def layout_ok(message: str | Column, attempts: str | Column) -> Column:
+def layout_ok(message: str | Column, attempts: str | Column, max_id_digits: int = P.MAX_ID_DIGITS) -> Column:
     """Some header, exactly '\\n\\n', then ``attempts`` rows, somewhere in the message."""
     m, n = C.col_of(message), C.col_of(attempts)
-    matched = _by_attempts(n, lambda k: m.rlike(P.layout_pattern(k)))
+    matched = _by_attempts(n, lambda k: m.rlike(P.layout_pattern(k, max_id_digits)))
     return F.coalesce(m.contains("\n\n") & matched, F.lit(False))
 
 
-def with_header(posts: DataFrame, message: str = "message") -> DataFrame:
+def with_header(posts: DataFrame, message: str = "message", max_id_digits: int = P.MAX_ID_DIGITS) -> DataFrame:
     """Adds ``wordle_id`` and ``attempts_count`` from the first header (null if none)."""
-    h = posts.withColumn("_header", header_text(message))
+    h = posts.withColumn("_header", header_text(message, max_id_digits))
     return h.withColumns(
-        {"wordle_id": header_wordle_id("_header"), "attempts_count": header_attempts("_header")}
+        {"wordle_id": header_wordle_id("_header", max_id_digits), "attempts_count": header_attempts("_header")}
     ).drop("_header")
 
 
-def extract_headers(posts: DataFrame, message: str = "message") -> DataFrame:
+def extract_headers(posts: DataFrame, message: str = "message", max_id_digits: int = P.MAX_ID_DIGITS) -> DataFrame:
     """One row per post with a header: ``id``, ``wordle_id``, ``attempts_count``."""
-    found = with_header(posts, message).select("id", "wordle_id", "attempts_count")
+    found = with_header(posts, message, max_id_digits).select("id", "wordle_id", "attempts_count")
     return keep_rows(found, lambda r: r["attempts_count"].isNotNull())
 
 
@@ -94,18 +94,18 @@ def encode_grids(posts: DataFrame, message: str = "message") -> DataFrame:
     return found.select("id", C.grid_from_squares("grid").alias("attempts"))
 
 
-def with_result_parts(posts: DataFrame, message: str = "message") -> DataFrame:
+def with_result_parts(posts: DataFrame, message: str = "message", max_id_digits: int = P.MAX_ID_DIGITS) -> DataFrame:
     """Adds every intermediate of extraction: header fields, grid text and layout flag."""
-    h = with_header(posts, message)
+    h = with_header(posts, message, max_id_digits)
     g = h.withColumn("_grid", grid_text(message, "attempts_count"))
     return g.withColumn(
-        "_layout", F.when(F.col("_grid").isNotNull(), layout_ok(message, "attempts_count"))
+        "_layout", F.when(F.col("_grid").isNotNull(), layout_ok(message, "attempts_count", max_id_digits))
     )
 
 
-def with_results(posts: DataFrame, message: str = "message") -> DataFrame:
+def with_results(posts: DataFrame, message: str = "message", max_id_digits: int = P.MAX_ID_DIGITS) -> DataFrame:
     """Adds ``results``: struct(wordle_id, attempts_count, attempts), or null if any check fails."""
-    parts = with_result_parts(posts, message)
+    parts = with_result_parts(posts, message, max_id_digits)
     ok = F.coalesce(F.col("_layout"), F.lit(False))
     result = F.struct(
         F.col("wordle_id"),
@@ -117,9 +117,14 @@ def with_results(posts: DataFrame, message: str = "message") -> DataFrame:
     )
 
 
-def extract_results(posts: DataFrame, message: str = "message") -> DataFrame:
+def keep_parsed(posts: DataFrame) -> DataFrame:
+    """Rows whose ``results`` is not null (the parse is not repeated in a filter)."""
+    return keep_rows(posts, lambda r: r["results"].isNotNull())
+
+
+def extract_results(posts: DataFrame, message: str = "message", max_id_digits: int = P.MAX_ID_DIGITS) -> DataFrame:
     """At most one result per post: ``id``, ``wordle_id``, ``attempts_count``, ``attempts``."""
-    parsed = keep_rows(with_results(posts, message).select("id", "results"), lambda r: r["results"].isNotNull())
+    parsed = keep_parsed(with_results(posts, message, max_id_digits).select("id", "results"))
     return parsed.select("id", "results.wordle_id", "results.attempts_count", "results.attempts")
 
 

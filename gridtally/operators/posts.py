@@ -14,14 +14,10 @@ from gridtally.functions import columns as C
 from gridtally.sources.records import decode_payload
 
 
-def decode_posts(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Stream records to the four post fields the results job uses.
-
-    One row per record.  Undecodable payloads give nulls in all four columns.
-    ``keep`` names record columns (such as ``arrival_ts``) carried along.
-    """
-    decoded = decode_payload(raw)
-    p = F.col("post")
+def flatten_posts(decoded: DataFrame, post: str = "post", keep: Sequence[str] = ()) -> DataFrame:
+    """Projects a decoded post struct to ``id``, ``created_at`` (text),
+    ``user_id`` (``user.id_str``) and ``message`` (``text``)."""
+    p = F.col(post)
     return decoded.select(
         *keep,
         p["id"].alias("id"),
@@ -31,6 +27,15 @@ def decode_posts(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def decode_posts(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Stream records to the four post fields the results job uses.
+
+    One row per record.  Undecodable payloads give nulls in all four columns.
+    ``keep`` names record columns (such as ``arrival_ts``) carried along.
+    """
+    return flatten_posts(decode_payload(raw), keep=keep)
+
+
 def decode_capture_fields(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Like :func:`decode_posts`, plus ``lang`` and ``screen_name`` used to capture posts."""
     decoded = decode_payload(raw)

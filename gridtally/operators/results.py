@@ -15,7 +15,17 @@ from gridtally.operators import posts as P
 from gridtally.operators.rows import keep_rows
 
 
-def process_posts(raw: DataFrame, now: dt.datetime | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+def project_results(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Unpacks ``results`` into the results table's eight columns."""
+    return parsed.select(
+        *keep,
+        "id", "created_at", "processed_at", "user_id",
+        "results.wordle_id", "results.attempts_count", "message", "results.attempts",
+    )
+
+
+def process_posts(raw: DataFrame, now: dt.datetime | None = None, keep: tuple[str, ...] = (),
+                  max_id_digits: int = 3) -> DataFrame:
     """Stateless path from raw records to results rows, for batch and stream alike.
 
     Decode the payload, parse the creation date, stamp ``processed_at``,
@@ -25,14 +35,10 @@ def process_posts(raw: DataFrame, now: dt.datetime | None = None, keep: tuple[st
     posts = P.decode_posts(raw, keep=keep)
     posts = P.parse_created_at(posts)
     posts = P.with_processed_at(posts, now)
-    parsed = X.with_results(posts)
+    parsed = X.with_results(posts, max_id_digits=max_id_digits)
     required = ["id", "created_at", "processed_at", "user_id", "message", "results"]
     kept = keep_rows(parsed, lambda r: reduce(lambda a, b: a & b, [r[c].isNotNull() for c in required]))
-    return kept.select(
-        *keep,
-        "id", "created_at", "processed_at", "user_id",
-        "results.wordle_id", "results.attempts_count", "message", "results.attempts",
-    )
+    return project_results(kept, keep)
 
 
 def unparsed_with_reason(raw: DataFrame, keep: tuple[str, ...] = ("shard_id", "sequence_number")) -> DataFrame:

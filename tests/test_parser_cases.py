@@ -190,3 +190,10 @@ def test_parse_created_at(spark, text, ok):
     df = spark.createDataFrame([(text,)], "c string")
     value = df.select(C.parse_provider_date("c").alias("t")).first().t
     assert (value is not None) == ok
+
+
+def test_four_digit_puzzle_ids_when_allowed(spark):
+    df = spark.createDataFrame([(1, f"Wordle 1000 4/6\n\n{G4}"), (2, f"Wordle 1,000 4/6\n\n{G4}")], "id long, message string")
+    assert X.extract_results(df).count() == 0
+    got = X.extract_results(df, max_id_digits=4).collect()
+    assert [(r.id, r.wordle_id, r.attempts_count) for r in got] == [(1, "1000", 4)]
