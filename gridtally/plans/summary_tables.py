@@ -113,10 +113,14 @@ def late_rows_refresh(spark: SparkSession, results: DataFrame, location: str) ->
     rows = results.where(F.col("created_at").isNotNull()).withColumn("hour_end", C.hour_end("created_at"))
     late = rows.where(F.col("processed_at") > F.col("hour_end") + C.one_hour())
     next_midnight = F.date_trunc("day", "created_at") + F.expr("INTERVAL 1 DAY")
+    # Reduce first: at most two (window, next midnight) groups per hour, however
+    # many rows are late, and only then spell out the hours each group affects.
+    groups = late.groupBy("hour_end", next_midnight.alias("until")).agg(F.count(F.lit(1)).alias("late_rows"))
+    own = groups.groupBy("hour_end").agg(F.sum("late_rows").cast("bigint").alias("late_rows"))
     affected = (
-        late.select(F.explode(F.sequence("hour_end", next_midnight, C.one_hour())).alias("hour_end"))
+        groups.select(F.explode(F.sequence("hour_end", "until", C.one_hour())).alias("hour_end"))
         .distinct()
-        .join(late.groupBy("hour_end").agg(F.count(F.lit(1)).alias("late_rows")), "hour_end", "left")
+        .join(own, "hour_end", "left")
         .select("hour_end", F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows"))
     )
     affected = materialize(affected, "late_hours")

@@ -8,7 +8,6 @@ from __future__ import annotations
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from gridtally.functions import columns as C
 from gridtally.operators import extract as X
