@@ -66,12 +66,27 @@ def batch_counts(results: DataFrame) -> DataFrame:
     )
 
 
+PROGRESS_SCHEMA = (
+    "latest_arrival timestamp, first_hour timestamp, last_hour timestamp, emitted_through timestamp, batch_id long"
+)
+
+
 class StreamSummaries:
-    """Folders of one streaming summaries job under ``location``."""
+    """State and outputs of one streaming summaries job under ``location``.
+
+    * ``counts/day=D/batch_id=N``: the pre-aggregated counts of batch N for
+      totals day D; closing hours reads only the folders of their days.
+    * ``progress/batch_id=N``: one row of running values after batch N
+      (latest arrival, first and last window seen, last hour emitted).
+      The row of the previous batch is kept in memory and read back from
+      storage only after a restart or when a batch is replayed.
+    * ``<output>/batch_id=N``: the hours batch N closed.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
+        self._progress: tuple[int, dict] | None = None
 
     @property
     def counts_path(self) -> str:
@@ -84,65 +99,105 @@ class StreamSummaries:
     def output_path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
-    def _read(self, path: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except Exception:
-            return self.spark.createDataFrame([], schema)
-
-    def counts(self) -> DataFrame:
-        return self._read(self.counts_path, COUNTS_SCHEMA + ", batch_id long")
-
-    def emitted(self) -> DataFrame:
-        return self._read(self.output_path("closed_hours"), "hour_end timestamp, batch_id long")
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+    def counts(self, days: list[dt.date], through_batch: int) -> DataFrame:
+        """Counts of the given totals days written by batches up to ``through_batch``."""
+        paths = [f"{self.counts_path}/day={d.isoformat()}" for d in days]
+        paths = [p for p in paths if self._exists(p)]
+        if not paths:
+            return self.spark.createDataFrame([], COUNTS_SCHEMA + ", batch_id long")
+        df = self.spark.read.schema(COUNTS_SCHEMA + ", batch_id long").option("basePath", self.counts_path).parquet(*paths)
+        return df.where(F.col("batch_id") <= through_batch)
+
+    def progress_before(self, batch_id: int) -> dict | None:
+        """Running values after the last batch before ``batch_id``."""
+        if self._progress is not None and self._progress[0] == batch_id - 1:
+            return self._progress[1]
+        if not self._exists(self.progress_path):
+            return None
+        rows = (
+            self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress_path)
+            .where(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id")).limit(1).collect()
+        )
+        return rows[0].asDict() if rows else None
 
     # ---------------------------------------------------------------- per batch
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         results = R.process_posts(batch, keep=("arrival_ts",))
-        counts = batch_counts(results)
-        (counts.write.mode("overwrite").parquet(f"{self.counts_path}/batch_id={batch_id}"))
-        latest = batch.agg(F.max("arrival_ts").alias("latest"))
-        latest.write.mode("overwrite").parquet(f"{self.progress_path}/batch_id={batch_id}")
-        progress = self._read(self.progress_path, "latest timestamp, batch_id long").where(
-            F.col("batch_id") <= batch_id
-        ).agg(F.max("latest")).first()[0]
-        if progress is not None:
+        # The batch's counts are small and used twice: kept for the batch only.
+        counts = batch_counts(results).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+        (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "batch_id").parquet(self.counts_path))
+        batch_bounds = counts.agg(F.min("hour_end"), F.max("hour_end")).first()
+        counts.unpersist()
+        latest = batch.agg(F.max("arrival_ts")).first()[0]
+        previous = self.progress_before(batch_id) or {}
+        progress = {
+            "latest_arrival": _max(previous.get("latest_arrival"), latest),
+            "first_hour": _min(previous.get("first_hour"), batch_bounds[0]),
+            "last_hour": _max(previous.get("last_hour"), batch_bounds[1]),
+            "emitted_through": previous.get("emitted_through"),
+        }
+        if progress["latest_arrival"] is not None:
             # Hour T has closed once a record arrived after T + 1 hour.
-            self.emit(batch_id, closed_before=progress - dt.timedelta(hours=1))
-
-    def emit(self, batch_id: int, closed_before: dt.datetime | None) -> None:
-        """Computes and appends every hour closed by now and not yet emitted."""
-        counts = self.counts().where(F.col("batch_id") <= batch_id)
-        bounds = counts.agg(F.min("hour_end"), F.max("hour_end")).first()
-        if bounds[0] is None:
-            return
-        earlier = self.emitted().where(F.col("batch_id") < batch_id)
-        done = earlier.agg(F.max("hour_end")).first()[0]
-        start = bounds[0] if done is None else done + dt.timedelta(hours=1)
-        end = bounds[1]
+            closed = progress["latest_arrival"] - dt.timedelta(hours=1)
+            progress["emitted_through"] = self.emit(batch_id, progress, closed_before=closed)
+        self._save(batch_id, progress)
+
+    def _save(self, batch_id: int, progress: dict) -> None:
+        row = self.spark.createDataFrame([(*[progress[k] for k in (
+            "latest_arrival", "first_hour", "last_hour", "emitted_through")],)],
+            "latest_arrival timestamp, first_hour timestamp, last_hour timestamp, emitted_through timestamp")
+        row.write.mode("overwrite").parquet(f"{self.progress_path}/batch_id={batch_id}")
+        self._progress = (batch_id, progress)
+
+    def emit(self, batch_id: int, progress: dict, closed_before: dt.datetime | None) -> dt.datetime | None:
+        """Computes and writes every hour closed by now and not yet emitted;
+        returns the last hour emitted so far."""
+        done = progress.get("emitted_through")
+        if progress.get("first_hour") is None:
+            return done
+        start = progress["first_hour"] if done is None else done + dt.timedelta(hours=1)
+        end = progress["last_hour"]
         if closed_before is not None:
             end = min(end, H.as_hour(_floor_hour(closed_before)))
         if start > end:
-            return
-        outputs = summaries_from_counts(counts, start, end)
+            return done
+        first_day = (start - dt.timedelta(seconds=1)).date()
+        days = [first_day + dt.timedelta(days=i) for i in range((end.date() - first_day).days + 1)]
+        outputs = summaries_from_counts(self.counts(days, batch_id), start, end)
         for name, df in outputs.items():
             df.write.mode("overwrite").parquet(f"{self.output_path(name)}/batch_id={batch_id}")
-        spine = self.spark.range(1).select(
-            F.explode(F.sequence(H.ts_lit(start), H.ts_lit(end), C.one_hour())).alias("hour_end")
-        )
-        spine.write.mode("overwrite").parquet(f"{self.output_path('closed_hours')}/batch_id={batch_id}")
+        return end
 
     def flush(self) -> None:
         """End of input: closes every remaining hour."""
-        last = self.counts().agg(F.max("batch_id")).first()[0]
-        if last is not None:
-            self.emit(last + 1, closed_before=None)
+        if not self._exists(self.progress_path):
+            return
+        last = self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress_path).agg(F.max("batch_id")).first()[0]
+        if last is None:
+            return
+        progress = dict(self.progress_before(last + 1))
+        progress["emitted_through"] = self.emit(last + 1, progress, closed_before=None)
+        self._save(last + 1, progress)
 
     def read_output(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.output_path(name)).drop("batch_id")
 
 
+def _max(a, b):
+    return b if a is None else a if b is None else max(a, b)
+
+
+def _min(a, b):
+    return b if a is None else a if b is None else min(a, b)
+
+
 def _floor_hour(t: dt.datetime) -> dt.datetime:
     return t.replace(minute=0, second=0, microsecond=0)
 

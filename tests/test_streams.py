@@ -197,3 +197,28 @@ def test_dedupe_stream_equals_batch(spark):
     batch = P.dedupe_post_records(tables.read_post_records(spark, root))
     columns = ["shard_id", "sequence_number", "id", "arrival_ts"]
     assert rows_of(streamed, columns) == rows_of(batch, columns)
+
+
+def test_stream_summaries_resume_after_stop(spark, streamed):
+    _, results = streamed
+    parts = record_parts(6)
+    root = new_stream_folder()
+    location = tempfile.mkdtemp(prefix="gridtally-resume-")
+    checkpoint = os.path.join(location, "_checkpoint")
+    for i in range(3):
+        deliver(root, parts[i], i)
+    query, _ = SS.start_stream_summaries(tables.stream_post_records(spark, root, 1), location, checkpoint, None)
+    query.awaitTermination()
+    for i in range(3, 6):
+        deliver(root, parts[i], i)
+    query, state = SS.start_stream_summaries(tables.stream_post_records(spark, root, 1), location, checkpoint, None)
+    query.awaitTermination()
+    state.flush()
+    per = defaultdict(list)
+    for r in results:
+        h = hour_end(r["created_at"])
+        if r["arrival_ts"] <= h + dt.timedelta(hours=1):
+            per[h].append(norm(r["attempts"]))
+    want = Counter((h, len(g), len(set(g))) for h, g in per.items())
+    got = Counter(tuple(norm(v) for v in r) for r in state.read_output("hourly_summaries").collect())
+    assert got == want
