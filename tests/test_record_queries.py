@@ -228,3 +228,100 @@ def test_encode_records_round_trip(spark, scale):
 def test_replay_archive_results(spark, scale):
     df = records.replay_archive_results(spark, scale_dir(scale)).drop("processed_at")
     check(df, expected_results(archive(scale)))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_capture_daily_posts(spark, scale):
+    want = Counter()
+    for p in posts(scale):
+        t = B.parse_date(p["created_at"])
+        if p["lang"] != "en" or t is None or p["message"] is None:
+            continue
+        w = B.words(p["message"])
+        if "wordle" in w and str(B.puzzle(t)) in w:
+            user = p["obj"].get("user") if isinstance(p["obj"].get("user"), dict) else {}
+            want[(p["id"], json.dumps(p["obj"], sort_keys=True), str(user.get("screen_name")))] += 1
+    got = Counter()
+    for r in records.capture_daily_posts(spark, scale_dir(scale)).collect():
+        data = bytes(r.data)
+        assert data.endswith(b"\n")
+        got[(r.id, json.dumps(json.loads(data.decode("utf-8")), sort_keys=True), r.partition_key)] += 1
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_require_fields_quarantine(spark, scale):
+    want = []
+    for p in posts(scale):
+        if B.result(p["message"]) is None:
+            continue
+        values = {"id": p["id"], "created_at": B.parse_date(p["created_at"]), "processed_at": 1,
+                  "user_id": p["user_id"], "wordle_id": 1, "attempts_count": 1, "message": p["message"]}
+        missing = next((k for k, v in values.items() if v is None), None)
+        if missing:
+            want.append({"id": p["id"], "missing": missing})
+    check(records.require_fields(spark, scale_dir(scale)), want)
+
+
+def stats_over(rows):
+    """stats_hourly by the reference SQL, over results rows built in Python."""
+    import duckdb
+    import pyarrow as pa
+
+    from gridtally.plans import stored_sql
+
+    table = pa.table({
+        "id": [r["id"] for r in rows],
+        "created_at": [r["created_at"] for r in rows],
+        "processed_at": [r["created_at"] for r in rows],
+        "user_id": [r["user_id"] for r in rows],
+        "wordle_id": [r["wordle_id"] for r in rows],
+        "attempts_count": pa.array([r["attempts_count"] for r in rows], pa.int32()),
+        "message": [r["message"] for r in rows],
+        "attempts": [json.dumps({str(i + 1): row for i, row in enumerate(r["attempts"])}) for r in rows],
+    })
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.register("result_rows", table)
+    rel = con.sql(stored_sql.HOURLY_STATS_SQL)
+    return Counter(tuple(norm(v) for v in row) for row in rel.fetchall())
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_posts_to_hourly_stats(spark, scale):
+    got = spark_rows(records.posts_to_hourly_stats(spark, scale_dir(scale)),
+                     ["hour_window", "results_last_hour", "unique_results_last_hour",
+                      "results_total_count", "unique_results_total_count"])
+    assert got == stats_over(expected_results(posts(scale)))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_archive_backfill_summaries(spark, scale):
+    got = spark_rows(records.archive_backfill_summaries(spark, scale_dir(scale)),
+                     ["hour_window", "results_last_hour", "unique_results_last_hour",
+                      "results_total_count", "unique_results_total_count"])
+    assert got == stats_over(expected_results(archive(scale)))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_upsert_results_store(spark, scale):
+    stored_rows = table(scale, "result_rows")
+    new = {r["id"]: r for r in expected_results(posts(scale))}
+    best = {}
+    for r in stored_rows:
+        key = (r["processed_at"] is None, r["processed_at"], r["message"] is None, r["message"],
+               r["attempts"] is None, r["attempts"] or "")
+        if r["id"] is not None and (r["id"] not in best or key < best[r["id"]][0]):
+            best[r["id"]] = (key, r)
+    want = Counter()
+    for i in set(best) | set(new):
+        if i in new:
+            r = new[i]
+            want[(i, r["created_at"], r["wordle_id"], norm(r["attempts"]), True)] += 1
+        else:
+            r = best[i][1]
+            grid = None if r["attempts"] is None else [v for k, v in sorted(json.loads(r["attempts"]).items())]
+            want[(i, r["created_at"], r["wordle_id"], norm(grid), False)] += 1
+    df = records.upsert_results_store(spark, scale_dir(scale))
+    got = Counter((r.id, r.created_at, r.wordle_id, norm(r.attempts), r.id in new) for r in df.collect())
+    assert got == want
