@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally import schemas
-from gridtally.config import materialize, new_work_dir, use_utc
+from gridtally.config import new_work_dir, path_exists, use_utc
 from gridtally.functions import columns as C
 from gridtally.operators import extract as X
 from gridtally.operators import posts as P
@@ -191,19 +191,19 @@ def posts_to_hourly_stats(spark: SparkSession, data_dir: str, location: str | No
 
 
 def upsert_results_store(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Merges the records' results into the stored results, one row per post id,
-    and writes the merged table in place of the old one."""
+    """Merges the records' results into a results store, one row per post id.
+
+    The store starts as the stored results (typed grids, first store of each
+    id) when it does not exist yet; the merge then replaces only the creation
+    days the new rows touch.
+    """
     use_utc(spark)
     location = location or new_work_dir(spark, "upsert")
     store = f"{location}/results_store"
-    stored = R.typed_results(tables.read_result_rows(spark, data_dir)).select(*schemas.RESULT_COLUMNS)
-    # The store starts as the stored results; every merge reads it, merges and
-    # replaces it through a checkpoint, so the new version never reads itself.
-    sinks.with_created_date(stored).write.mode("overwrite").partitionBy(sinks.RESULTS_PARTITION).parquet(store)
-    new = results_from_records(spark, data_dir)
-    current = spark.read.parquet(store).select(*schemas.RESULT_COLUMNS)
-    merged = materialize(R.upsert_results(current, new), "upsert_merge")
-    sinks.with_created_date(merged).write.mode("overwrite").partitionBy(sinks.RESULTS_PARTITION).parquet(store)
+    if not path_exists(spark, store):
+        stored = R.dedupe_stored_results(tables.read_result_rows(spark, data_dir))
+        sinks.with_created_date(R.typed_results(stored)).write.partitionBy(sinks.RESULTS_PARTITION).parquet(store)
+    sinks.merge_results(spark, store, results_from_records(spark, data_dir))
     return spark.read.parquet(store).select(*schemas.RESULT_COLUMNS)
 
 

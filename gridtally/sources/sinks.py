@@ -9,12 +9,15 @@ backfills safe to rerun.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from gridtally import schemas
 from gridtally.config import materialize
+from gridtally.operators.results import upsert_results
 from gridtally.functions import columns as C
 
 RESULTS_TABLE = "results"
@@ -68,6 +71,30 @@ def overwrite_results(results: DataFrame, location: str) -> None:
     rows.write.mode("overwrite").partitionBy(RESULTS_PARTITION).parquet(table_location(location, RESULTS_TABLE))
 
 
+def merge_results(spark: SparkSession, store: str, new: DataFrame) -> None:
+    """Merges results rows into a results table at ``store`` so each post id is stored once.
+
+    Every delivery of a post carries its creation time, so a post id lives in
+    one ``created_date`` partition: only the partitions the new rows touch are
+    read, merged and replaced (dynamic partition overwrite); all others are
+    left as they are.  New rows identical to a stored row apart from
+    ``processed_at`` are skipped, so merging the same input again changes
+    nothing.
+    """
+    content = [c for c in schemas.RESULT_COLUMNS if c != "processed_at"]
+    new = materialize(with_created_date(new.select(*schemas.RESULT_COLUMNS)), "merge_new")
+    days = [r[0] for r in new.select(RESULTS_PARTITION).distinct().collect()]
+    if not days:
+        return
+    schema = TABLES[RESULTS_TABLE][0]
+    current = spark.read.schema(schema).parquet(store).where(F.col(RESULTS_PARTITION).isin(days))
+    same = [new[c].eqNullSafe(current[c]) for c in content]
+    changed = new.join(current, reduce(lambda a, b: a & b, same), "left_anti")
+    merged = materialize(with_created_date(upsert_results(current, changed)), "merge_result")
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(RESULTS_PARTITION).parquet(store))
+
+
 def write_summary(spark: SparkSession, rows: DataFrame, location: str, name: str, covered: DataFrame) -> None:
     """Replaces the hours in ``covered`` (a frame of ``hour_window``) with ``rows``.
 

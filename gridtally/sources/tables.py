@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from gridtally import schemas
+from gridtally.config import path_exists
 
 POST_RECORDS = "post_records"
 ARCHIVE_LINES = "archive_lines"
@@ -54,7 +55,7 @@ def file_stream_path(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path) or fs.getFileStatus(hadoop_path).isDirectory():
+    if not path_exists(spark, path) or fs.getFileStatus(hadoop_path).isDirectory():
         return path
     return f"{path[:-1]}[{path[-1]}]"
 

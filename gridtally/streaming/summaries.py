@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally import schemas
-from gridtally.config import new_work_dir, use_utc
+from gridtally.config import new_work_dir, path_exists, use_utc
 from gridtally.functions import columns as C
 from gridtally.operators import hours as H
 from gridtally.operators import results as R
@@ -100,9 +100,7 @@ class StreamSummaries:
         return f"{self.location}/{name}"
 
     def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+        return path_exists(self.spark, path)
 
     def counts(self, days: list[dt.date], through_batch: int) -> DataFrame:
         """Counts of the given totals days written by batches up to ``through_batch``."""

@@ -325,3 +325,11 @@ def test_upsert_results_store(spark, scale):
     df = records.upsert_results_store(spark, scale_dir(scale))
     got = Counter((r.id, r.created_at, r.wordle_id, norm(r.attempts), r.id in new) for r in df.collect())
     assert got == want
+
+
+def test_upsert_rerun_changes_nothing(spark, tmp_path):
+    location = str(tmp_path)
+    first = records.upsert_results_store(spark, scale_dir("sf0.001"), location)
+    before = sorted(tuple(norm(v) for v in r) for r in first.collect())
+    again = records.upsert_results_store(spark, scale_dir("sf0.001"), location)
+    assert sorted(tuple(norm(v) for v in r) for r in again.collect()) == before
