@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gridtally import schemas
@@ -25,14 +25,20 @@ def project_results(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def process_posts(raw: DataFrame, now: dt.datetime | None = None, keep: tuple[str, ...] = (),
-                  max_id_digits: int = 3) -> DataFrame:
+                  max_id_digits: int = 3, observation: Observation | None = None) -> DataFrame:
     """Stateless path from raw records to results rows, for batch and stream alike.
 
     Decode the payload, parse the creation date, stamp ``processed_at``,
     extract the result and keep records with a result and every required
     field.  Undecodable or invalid records are dropped and never fail the job.
+    With an ``observation``, the same pass also counts ``records`` and
+    ``not_posts`` (records that are not a JSON object with an id).
     """
     posts = P.decode_posts(raw, keep=keep)
+    if observation is not None:
+        posts = posts.observe(
+            observation, F.count(F.lit(1)).alias("records"), F.count_if(F.col("id").isNull()).alias("not_posts")
+        )
     posts = P.parse_created_at(posts)
     posts = P.with_processed_at(posts, now)
     parsed = X.with_results(posts, max_id_digits=max_id_digits)

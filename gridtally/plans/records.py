@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally import schemas
@@ -237,10 +237,12 @@ def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return REC.encode_records(posts, "value").select("object_key", "line_number", "data", "partition_key")
 
 
-def archive_results(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
+def archive_results(spark: SparkSession, data_dir: str, now: dt.datetime | None = None,
+                    observation: Observation | None = None) -> DataFrame:
     """Results rows rebuilt from the archive's lines, as the stream ingest stores them."""
     use_utc(spark)
-    return R.process_posts(tables.read_archive_lines(spark, data_dir).select("value"), now)
+    lines = tables.read_archive_lines(spark, data_dir).select("value")
+    return R.process_posts(lines, now, observation=observation)
 
 
 def replay_archive_results(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -250,13 +252,13 @@ def replay_archive_results(spark: SparkSession, data_dir: str, location: str | N
     not posts in ``replay_counts``, and returns the rows read back.
     """
     location = location or new_work_dir(spark, "replay_archive")
-    lines = tables.read_archive_lines(spark, data_dir)
-    counts = REC.decode_payload(lines.select("value")).agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("post").isNull()).alias("not_posts")
-    )
-    counts.write.mode("overwrite").parquet(f"{location}/replay_counts")
     sinks.create_tables(spark, location)
-    sinks.append_results(archive_results(spark, data_dir), location)
+    seen = Observation("archive_lines")
+    sinks.append_results(archive_results(spark, data_dir, observation=seen), location)
+    counts = seen.get
+    spark.createDataFrame([(counts["records"], counts["not_posts"])], "lines bigint, not_posts bigint").write.mode(
+        "overwrite"
+    ).parquet(f"{location}/replay_counts")
     return sinks.read_table(spark, location, sinks.RESULTS_TABLE).select(*schemas.RESULT_COLUMNS)
 
 

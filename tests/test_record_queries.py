@@ -333,3 +333,11 @@ def test_upsert_rerun_changes_nothing(spark, tmp_path):
     before = sorted(tuple(norm(v) for v in r) for r in first.collect())
     again = records.upsert_results_store(spark, scale_dir("sf0.001"), location)
     assert sorted(tuple(norm(v) for v in r) for r in again.collect()) == before
+
+
+def test_replay_counts_lines_that_are_not_posts(spark, tmp_path):
+    records.replay_archive_results(spark, scale_dir("odd"), str(tmp_path))
+    counts = spark.read.parquet(str(tmp_path / "replay_counts")).first()
+    lines = archive("odd")
+    assert counts.lines == len(lines)
+    assert counts.not_posts == sum(1 for a in lines if a["id"] is None)
