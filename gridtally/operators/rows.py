@@ -15,7 +15,7 @@ def keep_rows(df: DataFrame, condition: Callable[[Column], Column]) -> DataFrame
     the optimizer below the projections that compute it, with every derived
     column replaced by its full expression: the parse then runs once in the
     filter and again in the projection, and its shared parts once per
-    reference.  Selecting through a generator over a one-element array keeps
+    use.  Selecting through a generator over a one-element array keeps
     the predicate above the projections, so each expression is evaluated once
     per row and the stage stays small enough for code generation.
     """

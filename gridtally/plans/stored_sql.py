@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs over stored results.
+"""SQL statements (DuckDB dialect) of what the jobs over stored results return.
 
 Each constant states what one job in :mod:`gridtally.plans.stored` or
 :mod:`gridtally.plans.summary_tables` returns, over a view ``result_rows``
@@ -48,7 +48,7 @@ SCORE = """CASE WHEN attempts_count = 6 AND len(attempts) >= 6 AND attempts[6] <
 LEGACY_SCORE = """CASE WHEN attempts_count = 6 AND len(attempts) >= 6
      THEN 'X' ELSE CAST(attempts_count AS VARCHAR) END"""
 
-# Puzzle id text as a number; the reference SQL folds full-width digits only.
+# Puzzle id text as a number; these statements fold full-width digits only.
 PUZZLE = "TRY_CAST(translate(wordle_id, '０１２３４５６７８９', '0123456789') AS INTEGER)"
 DAY_PUZZLE = "CAST(date_diff('day', DATE '2021-06-19', CAST(created_at AS DATE)) AS INTEGER)"
 

@@ -53,7 +53,7 @@ def encode_records(df: DataFrame, json_text: str = "value") -> DataFrame:
 
 def read_message_stream(spark: SparkSession, fmt: str, options: dict[str, str] | None = None,
                         path: str | None = None, schema: StructType | None = None) -> DataFrame:
-    """Opens a message stream (Kafka, Kinesis or files) from its oldest retained record.
+    """Opens a message stream (a broker connector or files) from its oldest retained record.
 
     Brokers and their connectors are configured entirely by ``fmt`` and
     ``options``; a file stream needs ``path`` and ``schema``.

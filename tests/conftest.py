@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session, the test tables, and DuckDB views
-over the same tables for reference SQL."""
+over the same tables for SQL statements."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Comparing DataFrames with reference rows: DuckDB views over the test
+"""Comparing DataFrames with expected rows: DuckDB views over the test
 tables and a multiset comparison that normalises values across engines."""
 
 from __future__ import annotations

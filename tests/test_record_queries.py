@@ -264,7 +264,7 @@ def test_require_fields_quarantine(spark, scale):
 
 
 def stats_over(rows):
-    """stats_hourly by the reference SQL, over results rows built in Python."""
+    """stats_hourly by its SQL statement, over results rows built in Python."""
     import duckdb
     import pyarrow as pa
 

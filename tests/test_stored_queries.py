@@ -1,4 +1,4 @@
-"""Jobs over stored results against their reference SQL run in DuckDB."""
+"""Jobs over stored results against their SQL statements run in DuckDB."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ def job(name):
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(stored_sql.QUERIES))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_sql_statement(spark, name, scale):
     data_dir = scale_dir(scale)
     df = job(name)(spark, data_dir)
     assert_same_rows(df, duck(data_dir), stored_sql.QUERIES[name])
