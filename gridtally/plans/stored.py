@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.config import use_utc
+from gridtally.config import new_work_dir, use_utc
 from gridtally.functions import columns as C
 from gridtally.operators import hours as H
 from gridtally.operators.extract import own_grid
@@ -77,9 +77,14 @@ def filter_day_to_date(spark: SparkSession, data_dir: str, hour: dt.datetime | N
     return H.filter_day_to_date(results, hour).select("id", "created_at")
 
 
-def normalize_stored_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_stored_results(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Stored rows with typed grids and every required field, written as a
+    results table partitioned by ``created_date``; returns the table."""
     use_utc(spark)
-    return R.normalize_stored_results(tables.read_result_rows(spark, data_dir))
+    rows = R.normalize_stored_results(tables.read_result_rows(spark, data_dir))
+    path = f"{location or new_work_dir(spark, 'normalized')}/results"
+    rows.write.mode("overwrite").partitionBy("created_date").parquet(path)
+    return spark.read.parquet(path).select(*rows.columns)
 
 
 def dedupe_stored_results(spark: SparkSession, data_dir: str) -> DataFrame:
