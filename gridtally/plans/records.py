@@ -19,6 +19,7 @@ from gridtally.config import new_work_dir, path_exists, use_utc
 from gridtally.functions import columns as C
 from gridtally.operators import extract as X
 from gridtally.operators import posts as P
+from gridtally.operators import quality as Q
 from gridtally.operators import results as R
 from gridtally.operators import summaries as S
 from gridtally.plans import summary_tables as T
@@ -116,6 +117,11 @@ def parse_failures_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def parse_losses_by_variant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour and failed step, records without a result by the text variant that lost them."""
+    return Q.parse_losses_by_variant(_records(spark, data_dir))
+
+
 def parse_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, records with a parsable date, and how many of them gave a result."""
     posts = P.parse_created_at(_posts(spark, data_dir)).where(F.col("created_at").isNotNull())

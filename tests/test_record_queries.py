@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 import os
 from collections import Counter
 
@@ -341,3 +342,32 @@ def test_replay_counts_lines_that_are_not_posts(spark, tmp_path):
     lines = archive("odd")
     assert counts.lines == len(lines)
     assert counts.not_posts == sum(1 for a in lines if a["id"] is None)
+
+
+VARIANT_TESTS = [
+    ("hard_mode", lambda m: re.search(B.HEADER.pattern + r"\*", m)),
+    ("crlf", lambda m: "\r\n" in m),
+    ("variation_selector", lambda m: "️" in m),
+    ("high_contrast", lambda m: re.search("[🟧🟦]", m)),
+    ("single_line_break", lambda m: re.search(B.HEADER.pattern + "\n" + B.SQUARE, m)),
+    ("hash_number", lambda m: re.search(r"Wordle\s#\d", m)),
+    ("lower_case_title", lambda m: re.search(r"(?i)wordle\s\d{1,3}\s[1-6X]/6", m) and not B.HEADER.search(m)),
+    ("long_puzzle_id", lambda m: re.search(r"Wordle\s\d{4,}\s[1-6X]/6", m)),
+]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_parse_losses_by_variant(spark, scale):
+    want = Counter()
+    for p in posts(scale):
+        reason = B.failure(p)
+        if reason not in ("header", "grid", "layout"):
+            continue
+        variant = next((name for name, test in VARIANT_TESTS if test(p["message"])), "other")
+        t = B.parse_date(p["created_at"])
+        want[(B.hour_end(t), reason, variant)] += 1
+    got = Counter()
+    for r in records.parse_losses_by_variant(spark, scale_dir(scale)).collect():
+        got[(r.hour_end, r.reason, r.variant)] += r.records
+    assert got == want
+    assert len({v for _, _, v in want}) > 3
