@@ -154,6 +154,13 @@ def duplicate_results_report(stored: DataFrame) -> DataFrame:
     )
 
 
+def one_row_per_id(results: DataFrame) -> DataFrame:
+    """One row per post id (the first store), combined map-side so a post
+    delivered very often never gathers its copies in one task."""
+    best = results.where(F.col("id").isNotNull()).groupBy("id").agg(F.min(_first_store_order()).alias("b"))
+    return best.select(*[F.col(f"b.{c}").alias(c) for c in schemas.RESULT_COLUMNS])
+
+
 def upsert_results(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Merges new results into stored ones so that each post id is stored once.
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from gridtally import schemas
 from gridtally.config import materialize
-from gridtally.operators.results import upsert_results
+from gridtally.operators.results import one_row_per_id, upsert_results
 from gridtally.functions import columns as C
 
 RESULTS_TABLE = "results"
@@ -82,7 +82,7 @@ def merge_results(spark: SparkSession, store: str, new: DataFrame) -> None:
     nothing.
     """
     content = [c for c in schemas.RESULT_COLUMNS if c != "processed_at"]
-    new = materialize(with_created_date(new.select(*schemas.RESULT_COLUMNS)), "merge_new")
+    new = materialize(with_created_date(one_row_per_id(new.select(*schemas.RESULT_COLUMNS))), "merge_new")
     days = [r[0] for r in new.select(RESULTS_PARTITION).distinct().collect()]
     if not days:
         return
