@@ -128,8 +128,7 @@ def dedupe_stored_results(stored: DataFrame) -> DataFrame:
     ``min`` over an ordering struct is a map-side combinable aggregate, so an
     id stored very often does not gather its copies in one task.
     """
-    best = stored.where(F.col("id").isNotNull()).groupBy("id").agg(F.min(_first_store_order()).alias("b"))
-    return best.select(*[F.col(f"b.{c}").alias(c) for c in schemas.RESULT_COLUMNS])
+    return one_row_per_id(stored)
 
 
 def duplicate_results_report(stored: DataFrame) -> DataFrame:
