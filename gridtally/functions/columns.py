@@ -28,6 +28,7 @@ PROVIDER_DATE_SHAPE = (
 )
 PROVIDER_DATE_TAIL = "MMM dd HH:mm:ss '+0000' yyyy"
 
+
 def one_hour() -> Column:
     return F.expr("INTERVAL 1 HOUR")
 
@@ -54,11 +55,6 @@ def parse_provider_date(text: str | Column) -> Column:
     return F.when(t.rlike(PROVIDER_DATE_SHAPE), parsed)
 
 
-def provider_date_text(ts: str | Column) -> Column:
-    """Inverse of :func:`parse_provider_date` (English names, '+0000')."""
-    return F.date_format(col_of(ts), "EEE MMM dd HH:mm:ss '+0000' yyyy")
-
-
 def hour_end(ts: str | Column) -> Column:
     """Smallest whole hour not before ``ts``: hourly windows are closed on the right."""
     t = col_of(ts)
@@ -72,12 +68,6 @@ def hour_window_label(end: str | Column) -> Column:
     return F.when(e == F.date_trunc("day", e), e - one_second()).otherwise(e)
 
 
-def label_to_hour_end(label: str | Column) -> Column:
-    """Inverse of :func:`hour_window_label`."""
-    w = col_of(label)
-    return F.when(F.date_trunc("hour", w) == w, w).otherwise(w + one_second())
-
-
 def day_total_bucket(ts: str | Column) -> Column:
     """First hour T whose day-to-date total includes a row created at ``ts``.
 

@@ -36,6 +36,21 @@ def decode_posts(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return flatten_posts(decode_payload(raw), keep=keep)
 
 
+def flatten_archive_posts(decoded: DataFrame) -> DataFrame:
+    """Archive lines with their decoded post struct, as the post columns."""
+    p = F.col("post")
+    return decoded.select(
+        "object_key",
+        "line_number",
+        p["id"].alias("id"),
+        p["created_at"].alias("created_at"),
+        p["user"]["id_str"].alias("user_id"),
+        p["user"]["screen_name"].alias("screen_name"),
+        p["lang"].alias("lang"),
+        p["text"].alias("message"),
+    )
+
+
 def decode_capture_fields(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Like :func:`decode_posts`, plus ``lang`` and ``screen_name`` used to capture posts."""
     decoded = decode_payload(raw)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally import schemas
-from gridtally.functions import columns as C
 from gridtally.operators import hours as H
 
 
@@ -73,8 +72,3 @@ def distribution_for_day(dist: DataFrame, day: dt.date) -> DataFrame:
 def distribution_for_hour(dist: DataFrame, hour: dt.datetime) -> DataFrame:
     """The score histogram of one hour, ordered by score ('1'..'6', then 'X')."""
     return _at(dist, hour).select("score", "score_total_count").orderBy("score")
-
-
-def rendered_top_grids(top: DataFrame) -> DataFrame:
-    """Top grids with their emoji rendering, for display."""
-    return top.withColumn("rendered", C.render_grid("result"))

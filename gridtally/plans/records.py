@@ -223,18 +223,7 @@ def _archive_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = _archive_posts(spark, data_dir)
-    p = F.col("post")
-    return posts.select(
-        "object_key",
-        "line_number",
-        p["id"].alias("id"),
-        p["created_at"].alias("created_at"),
-        p["user"]["id_str"].alias("user_id"),
-        p["user"]["screen_name"].alias("screen_name"),
-        p["lang"].alias("lang"),
-        p["text"].alias("message"),
-    )
+    return P.flatten_archive_posts(_archive_posts(spark, data_dir))
 
 
 def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:

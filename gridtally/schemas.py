@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
-    DateType,
     IntegerType,
     LongType,
     StringType,
@@ -77,11 +76,6 @@ RESULTS = StructType(
 )
 REQUIRED_RESULT_COLUMNS = RESULT_COLUMNS[:-1]
 
-# Results as a database stores them: grid as JSON object text.
-STORED_RESULTS = StructType(
-    [f if f.name != "attempts" else StructField("attempts", StringType()) for f in RESULTS.fields]
-)
-
 STATS_COLUMNS = [
     "hour_window",
     "results_last_hour",
@@ -122,5 +116,3 @@ SUMMARY_TABLES = {
     "stats_hourly_most_common_results": MOST_COMMON_RESULTS,
     "stats_hourly_results_distribution": RESULTS_DISTRIBUTION,
 }
-
-PARTITION_DATE = DateType()

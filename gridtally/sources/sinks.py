@@ -65,12 +65,6 @@ def append_results(results: DataFrame, location: str) -> None:
     rows.write.mode("append").partitionBy(RESULTS_PARTITION).parquet(table_location(location, RESULTS_TABLE))
 
 
-def overwrite_results(results: DataFrame, location: str) -> None:
-    """Writes the results table anew (the input must not read the table itself)."""
-    rows = with_created_date(results.select(*schemas.RESULT_COLUMNS))
-    rows.write.mode("overwrite").partitionBy(RESULTS_PARTITION).parquet(table_location(location, RESULTS_TABLE))
-
-
 def merge_results(spark: SparkSession, store: str, new: DataFrame) -> None:
     """Merges results rows into a results table at ``store`` so each post id is stored once.
 

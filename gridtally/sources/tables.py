@@ -62,7 +62,7 @@ def file_stream_path(spark: SparkSession, path: str) -> str:
 
 def stream_post_records(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The message stream as a streaming DataFrame, from its earliest record."""
-    reader = spark.readStream.schema(_ntz(schemas.POST_RECORDS, "arrival_ts"))
+    reader = spark.readStream.schema(on_disk_schema(schemas.POST_RECORDS, "arrival_ts"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = file_stream_path(spark, table_path(data_dir, POST_RECORDS))
@@ -85,7 +85,7 @@ def read_result_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_utc_timestamps(df, "created_at", "processed_at")
 
 
-def _ntz(schema: StructType, *names: str) -> StructType:
+def on_disk_schema(schema: StructType, *names: str) -> StructType:
     """The schema as stored on disk, where times carry no zone."""
     return StructType(
         [StructField(f.name, TimestampNTZType(), f.nullable) if f.name in names else f for f in schema.fields]

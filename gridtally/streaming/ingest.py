@@ -204,6 +204,20 @@ def ingest_unique_posts(spark: SparkSession, data_dir: str, location: str | None
     return sinks.read_table(spark, location, sinks.RESULTS_TABLE).select(*schemas.RESULT_COLUMNS)
 
 
+def read_archive_lines_stream(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """The archive's lines read as a stream and decoded as posts, written to a
+    Parquet sink; returns the sink, which equals the batch read."""
+    use_utc(spark)
+    location = location or new_work_dir(spark, "archive_stream")
+    posts = P.flatten_archive_posts(decode_payload(tables.stream_archive_lines(spark, data_dir)))
+    query = (
+        posts.writeStream.format("parquet").option("path", f"{location}/posts")
+        .option("checkpointLocation", f"{location}/_checkpoint").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{location}/posts")
+
+
 def archive_raw_records(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Archives every record as compressed text lines; returns the archive read back."""
     use_utc(spark)

@@ -33,8 +33,6 @@ from gridtally.sources import tables
 
 TRIGGER = "15 seconds"
 
-OUTPUTS = ("hourly_summaries", "score_distribution", "top_grids", "hourly_stats")
-
 COUNTS_SCHEMA = (
     "hour_end timestamp, vbucket timestamp, attempts array<array<int>>, score string, "
     "in_window boolean, n bigint, day date"

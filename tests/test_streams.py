@@ -222,3 +222,44 @@ def test_stream_summaries_resume_after_stop(spark, streamed):
     want = Counter((h, len(g), len(set(g))) for h, g in per.items())
     got = Counter(tuple(norm(v) for v in r) for r in state.read_output("hourly_summaries").collect())
     assert got == want
+
+
+def test_archive_lines_read_as_stream_equal_batch(spark):
+    from gridtally.plans import records
+
+    streamed = ingest.read_archive_lines_stream(spark, scale_dir(SCALE))
+    batch = records.read_archive_lines(spark, scale_dir(SCALE))
+    assert rows_of(streamed, batch.columns) == rows_of(batch, batch.columns)
+
+
+def test_generic_stream_readers(spark):
+    from gridtally import schemas
+    from gridtally.plans import records
+    from gridtally.sources.records import read_json_lines, read_message_stream
+
+    # A folder of JSON-lines text files, one archived post per line.
+    lines = pq.read_table(os.path.join(scale_dir(SCALE), "archive_lines.parquet")).column("value").to_pylist()
+    folder = tempfile.mkdtemp(prefix="gridtally-lines-")
+    for i in range(2):
+        with open(os.path.join(folder, f"part-{i}.json"), "w", encoding="utf-8") as out:
+            out.write("\n".join(lines[i::2]) + "\n")
+    expected = rows_of(records.archive_results(spark, scale_dir(SCALE)), RESULT_COLUMNS)
+    assert rows_of(R.process_posts(read_json_lines(spark, folder)), RESULT_COLUMNS) == expected
+
+    sink = tempfile.mkdtemp(prefix="gridtally-lines-sink-")
+    query = (R.process_posts(read_json_lines(spark, folder, streaming=True)).writeStream.format("parquet")
+             .option("path", sink + "/out").option("checkpointLocation", sink + "/_checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert rows_of(spark.read.parquet(sink + "/out"), RESULT_COLUMNS) == expected
+
+    # The message stream through the generic reader, here a folder of Parquet record files.
+    root = split_records(2)
+    schema = tables.on_disk_schema(schemas.POST_RECORDS, "arrival_ts")
+    raw = read_message_stream(spark, "parquet", path=os.path.join(root, "post_records.parquet"), schema=schema)
+    out = tempfile.mkdtemp(prefix="gridtally-msg-")
+    query = (R.process_posts(raw).writeStream.format("parquet").option("path", out + "/out")
+             .option("checkpointLocation", out + "/_checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert rows_of(spark.read.parquet(out + "/out"), RESULT_COLUMNS) == \
+        rows_of(batch_results(spark, root), RESULT_COLUMNS)
