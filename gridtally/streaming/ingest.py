@@ -104,7 +104,8 @@ def ingest_unique_batch(batch: DataFrame, location: str, now: dt.datetime | None
     batch after a failure adds nothing twice.
     """
     spark = batch.sparkSession
-    rows = materialize(sinks.with_created_date(first_deliveries(batch, now)), "unique_batch")
+    spread = tables.spread_over_cores(batch, "shard_id", "sequence_number")
+    rows = materialize(sinks.with_created_date(first_deliveries(spread, now)), "unique_batch")
     days = [r[0] for r in rows.select(sinks.RESULTS_PARTITION).distinct().collect()]
     if not days:
         return

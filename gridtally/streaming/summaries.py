@@ -124,9 +124,14 @@ class StreamSummaries:
     # ---------------------------------------------------------------- per batch
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        results = R.process_posts(batch, keep=("arrival_ts",))
+        spread = tables.spread_over_cores(batch, "shard_id", "sequence_number")
+        results = R.process_posts(spread, keep=("arrival_ts",))
         # The batch's counts are small and used twice: kept for the batch only.
-        counts = batch_counts(results).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+        counts = (
+            batch_counts(results).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .repartition("day")  # one file per day and batch
+            .persist()
+        )
         (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", "batch_id").parquet(self.counts_path))
         batch_bounds = counts.agg(F.min("hour_end"), F.max("hour_end")).first()
@@ -166,9 +171,12 @@ class StreamSummaries:
             return done
         first_day = (start - dt.timedelta(seconds=1)).date()
         days = [first_day + dt.timedelta(days=i) for i in range((end.date() - first_day).days + 1)]
-        outputs = summaries_from_counts(self.counts(days, batch_id), start, end)
+        # The counts of these days feed four small outputs: read them once.
+        counts = self.counts(days, batch_id).persist()
+        outputs = summaries_from_counts(counts, start, end)
         for name, df in outputs.items():
             df.write.mode("overwrite").parquet(f"{self.output_path(name)}/batch_id={batch_id}")
+        counts.unpersist()
         return end
 
     def flush(self) -> None:
