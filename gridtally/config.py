@@ -43,6 +43,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def list_partition_values(spark: SparkSession, path: str, column: str) -> set[str]:
+    """Values of one partition column present as ``column=value`` folders under ``path``."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return set()
+    prefix = f"{column}="
+    names = (status.getPath().getName() for status in fs.listStatus(hadoop_path) if status.isDirectory())
+    return {name[len(prefix):] for name in names if name.startswith(prefix)}
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` once as Parquet under the checkpoint folder and reads it back.
 

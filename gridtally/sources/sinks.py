@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from gridtally import schemas
-from gridtally.config import materialize
+from gridtally.config import list_partition_values, materialize
 from gridtally.operators.results import one_row_per_id, upsert_results
 from gridtally.functions import columns as C
 
@@ -107,14 +107,21 @@ def write_summary(spark: SparkSession, rows: DataFrame, location: str, name: str
     )
     if not days:
         return
-    existing = read_table(spark, location, name).where(F.col(partition).isin(days))
+    stored_days = list_partition_values(spark, path, partition)
+    existing_days = [d for d in days if d.isoformat() in stored_days]
+    new_rows = rows.select(*columns).withColumn(partition, F.to_date("hour_window"))
+    if not existing_days:
+        # None of the covered days is stored yet: nothing to merge or clear.
+        new_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+        return
+    existing = read_table(spark, location, name).where(F.col(partition).isin(existing_days))
     kept = existing.join(covered, "hour_window", "left_anti").select(*columns)
     merged = kept.unionByName(rows.select(*columns)).withColumn(partition, F.to_date("hour_window"))
     merged = materialize(merged, f"{name}_merge")
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
     filled = {r[0] for r in merged.select(partition).distinct().collect()}
     empty = spark.createDataFrame([], StructType([f for f in schema.fields if f.name != partition]))
-    for day in days:
+    for day in existing_days:
         if day not in filled:
             empty.write.mode("overwrite").parquet(f"{path}/{partition}={day.isoformat()}")
 
