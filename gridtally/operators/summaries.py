@@ -5,13 +5,13 @@ Every function takes results rows with ``created_at`` (timestamp), the grid
 computes every hour in one plan rather than one query per hour.
 
 Plan shape.  The input is first reduced to one row per (window end, day-total
-bucket, grid) with its row count.  That is the only aggregation over the raw
-rows; Spark combines it map-side, so a grid or an hour holding a large share
-of all rows costs one row per task.  Hourly counts, distinct grids, first
-sightings of a grid in a day and running day totals are then computed from
-that small table, and the several branches share its shuffle (Spark reuses
-the identical exchange).  Running totals are windows partitioned by day, at
-most 24 rows each.
+bucket, grid, score) with its row count.  That is the only aggregation over
+the raw rows; Spark combines it map-side, so a grid or an hour holding a
+large share of all rows costs one row per task.  The reduced table is written
+once under the checkpoint folder (:func:`materialized_counts`), and hourly
+counts, distinct grids, first sightings of a grid in a day, running day
+totals, top grids and score distributions are all derived from it.  Running
+totals are windows partitioned by day, at most 24 rows each.
 """
 
 from __future__ import annotations

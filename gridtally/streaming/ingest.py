@@ -1,10 +1,11 @@
-"""Streaming ingest: records to results rows, the raw archive, and ingest
-with one row per post id.
-
-All three read a streaming DataFrame of records (``data`` payload first) and
-run the same transformations as the batch jobs, so a stream over a table
-gives the batch job's rows.  Progress lives in each query's checkpoint
-folder; restarting a stopped query resumes after its last committed batch.
+"""Streaming jobs over the message stream and the archive: ingest into the
+results table (plain, and once per post id), the raw archive, a JDBC export,
+record de-duplication and reading archived lines.
+
+Each reads a streaming DataFrame of records (payload first) and runs the same
+transformations as the batch jobs, so a stream over a table gives the batch
+job's rows.  Progress lives in each query's checkpoint folder; restarting a
+stopped query resumes after its last committed batch.
 """
 
 from __future__ import annotations
