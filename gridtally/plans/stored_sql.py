@@ -205,6 +205,21 @@ BACKFILL_HOUR_SUMMARIES_SQL = HOURLY_STATS_SQL
 
 INCREMENTAL_HOURLY_REFRESH_SQL = HOURLY_STATS_SQL
 
+# Late rows were stored more than an hour after their window closed; their own
+# window and every later hour of their day's totals (through the first midnight
+# after them) are recomputed.
+LATE_ROWS_REFRESH_SQL = f"""WITH {TYPED}, late AS (
+  SELECT {_hour_end('created_at')} AS he, date_trunc('day', created_at) + INTERVAL 1 DAY AS until
+  FROM typed WHERE processed_at > {_hour_end('created_at')} + INTERVAL 1 HOUR),
+hours AS (SELECT DISTINCT unnest(generate_series(he, until, INTERVAL 1 HOUR)) AS t FROM late)
+SELECT {_label('h.t')} AS hour_window,
+  (SELECT count(*) FROM late l WHERE l.he = h.t) AS late_rows,
+  (SELECT count(*) FROM typed r WHERE {IN_WINDOW}) AS results_last_hour,
+  (SELECT count(DISTINCT r.attempts) FROM typed r WHERE {IN_WINDOW}) AS unique_results_last_hour,
+  (SELECT count(*) FROM typed r WHERE {IN_DAY_TOTAL}) AS results_total_count,
+  (SELECT count(DISTINCT r.attempts) FROM typed r WHERE {IN_DAY_TOTAL}) AS unique_results_total_count
+FROM hours h"""
+
 # Dashboard views: the day defaults to the first day with statistics and the
 # hour to that day's first hour.
 STATS = f"{TYPED}, {HOURS}, stats AS ({_stats()})"
@@ -274,6 +289,7 @@ QUERIES = {
     "refresh_hour_summaries": REFRESH_HOUR_SUMMARIES_SQL,
     "backfill_hour_summaries": BACKFILL_HOUR_SUMMARIES_SQL,
     "incremental_hourly_refresh": INCREMENTAL_HOURLY_REFRESH_SQL,
+    "late_rows_refresh": LATE_ROWS_REFRESH_SQL,
     "puzzle_difficulty": PUZZLE_DIFFICULTY_SQL,
     "players_daily": PLAYERS_DAILY_SQL,
     "stats_date_range": STATS_DATE_RANGE_SQL,

@@ -100,7 +100,7 @@ def refresh_hour(spark: SparkSession, results: DataFrame, hour: dt.datetime, loc
     return backfill(spark, results, location, hour, hour)
 
 
-def late_rows_refresh(spark: SparkSession, results: DataFrame, location: str) -> DataFrame:
+def refresh_late_rows(spark: SparkSession, results: DataFrame, location: str) -> DataFrame:
     """Recomputes the hours whose summaries missed late rows.
 
     A row is late when it was stored more than an hour after its window
@@ -168,6 +168,7 @@ def backfill_hour_summaries(spark: SparkSession, data_dir: str, start: dt.dateti
     return backfill(spark, _stored(spark, data_dir), location, start, end)
 
 
-def late_rows_refresh_job(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def late_rows_refresh(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Hours whose summaries missed late stored rows, recomputed and replaced."""
     location = location or new_work_dir(spark, "late_rows_refresh")
-    return late_rows_refresh(spark, _stored(spark, data_dir), location)
+    return refresh_late_rows(spark, _stored(spark, data_dir), location)

@@ -77,7 +77,7 @@ def hour_end(t: dt.datetime) -> dt.datetime:
 
 def test_late_rows_refresh_recomputes_whole_days(spark):
     results = stored(spark, "sf0.01")
-    out = T.late_rows_refresh(spark, results, fresh_location()).collect()
+    out = T.refresh_late_rows(spark, results, fresh_location()).collect()
     rows = results.select("created_at", "processed_at").collect()
     late = [r for r in rows if r.processed_at > hour_end(r.created_at) + dt.timedelta(hours=1)]
     assert late, "the test data has late rows"
