@@ -361,6 +361,27 @@ def players_daily(results: DataFrame) -> DataFrame:
     return per_day.withColumn("results_per_player", F.col("results") / F.col("players"))
 
 
+def user_streaks(results: DataFrame) -> DataFrame:
+    """Per user, each run of consecutive puzzle numbers with a stored result.
+
+    Pairs of user and puzzle are made distinct first (map-side combined, so
+    a very active account adds one row per puzzle), then a run is found as a
+    constant ``puzzle - row_number()`` over the user's puzzles in order.
+    """
+    played = (
+        results.select("user_id", C.decimal_value("wordle_id").alias("puzzle"))
+        .where(F.col("user_id").isNotNull() & F.col("puzzle").isNotNull())
+        .distinct()
+    )
+    in_order = Window.partitionBy("user_id").orderBy("puzzle")
+    runs = played.withColumn("run", F.col("puzzle") - F.row_number().over(in_order))
+    return runs.groupBy("user_id", "run").agg(
+        F.min("puzzle").alias("first_puzzle"),
+        F.max("puzzle").alias("last_puzzle"),
+        F.count(F.lit(1)).alias("puzzles"),
+    ).drop("run")
+
+
 def grid_consistency(results: DataFrame) -> DataFrame:
     """Rows whose grid disagrees with the header: null grid, wrong row count,
     or a claimed win (fewer than six attempts) whose last row is not all green."""

@@ -193,6 +193,10 @@ def players_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.players_daily(stored_results(spark, data_dir))
 
 
+def user_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.user_streaks(stored_results(spark, data_dir))
+
+
 def approx_top_grids_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.heavy_grids_daily(stored_results(spark, data_dir))
 

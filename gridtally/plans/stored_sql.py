@@ -197,6 +197,12 @@ SELECT CAST(created_at AS DATE) AS day, count(*) AS results, count(DISTINCT user
        count(*) / count(DISTINCT user_id) AS results_per_player
 FROM typed WHERE created_at IS NOT NULL GROUP BY 1"""
 
+USER_STREAKS_SQL = f"""WITH {TYPED}, played AS (
+  SELECT DISTINCT user_id, {PUZZLE} AS puzzle FROM typed WHERE user_id IS NOT NULL AND {PUZZLE} IS NOT NULL),
+runs AS (SELECT *, puzzle - row_number() OVER (PARTITION BY user_id ORDER BY puzzle) AS run FROM played)
+SELECT user_id, min(puzzle) AS first_puzzle, max(puzzle) AS last_puzzle, count(*) AS puzzles
+FROM runs GROUP BY user_id, run"""
+
 # The refresh job's default hour is the last window holding a row.
 REFRESH_HOUR_SUMMARIES_SQL = f"""WITH {TYPED}, bounds AS (SELECT max({_hour_end('created_at')}) AS hi FROM typed),
 hours AS (SELECT hi AS t FROM bounds) {_stats()}"""
@@ -292,6 +298,7 @@ QUERIES = {
     "late_rows_refresh": LATE_ROWS_REFRESH_SQL,
     "puzzle_difficulty": PUZZLE_DIFFICULTY_SQL,
     "players_daily": PLAYERS_DAILY_SQL,
+    "user_streaks": USER_STREAKS_SQL,
     "stats_date_range": STATS_DATE_RANGE_SQL,
     "stats_for_day": STATS_FOR_DAY_SQL,
     "hour_metrics": HOUR_METRICS_SQL,

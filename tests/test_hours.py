@@ -119,3 +119,10 @@ def test_daily_totals_and_day_views(results):
     assert day == [("22:00:00", 1, 1), ("23:00:00", 3, 2), ("23:59:59", 4, 3)]
     assert Q.hour_metrics(stats, ts("2022-04-07 01:00:00")).count() == 1
     assert Q.hour_metrics(stats, ts("2022-04-07 00:00:00")).count() == 0
+
+
+def test_user_streaks_with_gaps_and_repeats(spark):
+    rows = [("a", "1"), ("a", "2"), ("a", "2"), ("a", "３"), ("a", "5"), ("b", "07"), ("b", "8"), ("c", None)]
+    df = spark.createDataFrame(rows, "user_id string, wordle_id string")
+    got = {tuple(r) for r in S.user_streaks(df).collect()}
+    assert got == {("a", 1, 3, 3), ("a", 5, 5, 1), ("b", 7, 8, 2)}
