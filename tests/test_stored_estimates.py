@@ -115,3 +115,21 @@ def test_normalized_table_is_partitioned_by_creation_date(spark, tmp_path):
     folders = [p for p in os.listdir(tmp_path / "results") if p.startswith("created_date=")]
     assert folders and df.count() == sum(1 for r in rows("sf0.001"))
     assert dt.date.fromisoformat(sorted(folders)[0].split("=")[1]) == min(r["created_at"].date() for r in rows("sf0.001"))
+
+
+def test_dashboard_day_report_agrees_with_its_views(spark):
+    from gridtally.plans import dashboard
+
+    data_dir = scale_dir("sf0.01")
+    report = dashboard.dashboard_day_report(spark, data_dir).collect()
+    sections = defaultdict(list)
+    for r in report:
+        sections[r.section].append(r)
+    counters = {r.label: r.value for r in sections["counters"]}
+    metrics = dashboard.hour_metrics(spark, data_dir).first()
+    assert counters == {k: metrics[k] for k in counters} and len(counters) == 4
+    totals = {(r.label, r.value, r.unique_value) for r in sections["totals"]}
+    assert totals == {tuple(r) for r in dashboard.daily_totals(spark, data_dir).collect()}
+    assert 0 < len(sections["top_grids"]) <= 5
+    assert all(r.rendered and set(r.rendered) <= set("⬜🟨🟩 \n") for r in sections["top_grids"])
+    assert sum(r.value for r in sections["scores"]) == metrics["results_last_hour"]
