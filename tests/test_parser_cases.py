@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridtally.functions import columns as C
 from gridtally.operators import extract as X
@@ -196,3 +197,32 @@ def test_four_digit_puzzle_ids_when_allowed(spark):
     assert X.extract_results(df).count() == 0
     got = X.extract_results(df, max_id_digits=4).collect()
     assert [(r.id, r.wordle_id, r.attempts_count) for r in got] == [(1, "1000", 4)]
+
+
+def test_require_fields_fail_stops_the_job(spark):
+    rows = [(1, "m"), (None, "m")]
+    df = spark.createDataFrame(rows, "id long, message string")
+    for c in ("created_at", "processed_at", "user_id", "wordle_id", "attempts_count"):
+        df = df.withColumn(c, F.lit("x" if c in ("user_id", "wordle_id") else 1))
+    passing, quarantined = R.require_fields(df, "drop")
+    assert [r.id for r in passing.collect()] == [1]
+    assert [(r.id, r.missing) for r in quarantined.collect()] == [(None, "id")]
+    failing, _ = R.require_fields(df, "fail")
+    with pytest.raises(Exception, match="required field"):
+        failing.collect()
+
+
+def test_puzzle_ids_in_any_script_read_as_numbers(spark):
+    df = spark.createDataFrame([("٣٢١",), ("０３２１",), ("321",), ("3x1",)], "w string")
+    assert [r.n for r in df.select(C.decimal_value("w").alias("n")).collect()] == [321, 321, 321, None]
+
+
+def test_language_filter_and_fixed_processing_time(spark):
+    import datetime as dt
+
+    posts = spark.createDataFrame([(1, "en"), (2, "es"), (3, "EN"), (4, None)], "id long, lang string")
+    assert sorted(r.id for r in P.filter_language(posts).collect()) == [1]
+    assert sorted(r.id for r in P.filter_language(posts, ("en", "es")).collect()) == [1, 2]
+    now = dt.datetime(2022, 5, 6, 12, 0, 30, 999)
+    stamped = P.with_processed_at(posts, now).select("processed_at").distinct().collect()
+    assert [r.processed_at for r in stamped] == [dt.datetime(2022, 5, 6, 12, 0, 30)]
