@@ -3,8 +3,9 @@
 Shingles have one order for all documents, rare ones first.  Two similar sets
 must share a shingle among their first few (the prefix), so only documents that
 do are compared.  Before a pair is verified, once, on its whole sets, it must
-pass filters on set sizes, on the positions of the shared shingle, and on how
-many shingles of either set fall into each part of the hash range.
+pass filters on set sizes, on the positions of the shared shingle, and on the
+rest of both sets: where the numbers of shingles in a part of the hash range
+are odd and even, the sets differ by one shingle at least.
 
 What is wanted are groups of linked documents, not all pairs.  Exact copies
 stand behind one representative.  In a first round each list of documents that
@@ -16,6 +17,7 @@ within a group are never listed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +34,10 @@ from gridtally.llm.textbytes import LOWER, chunks, mix, text_bytes, word_hashes,
 WORDS = 5
 #: Linked from this many hundredths.
 PERCENT = 80
-#: Parts of the hash range in which a set's shingles are counted.
-PARTS = 16
+#: Parts of the hash range for which it is kept whether a set's shingles in it are odd in number.
+PARTS = 1024
+#: Words of 64 such bits that go along while candidates are made, several parts taken together.
+FOLDED = 4
 #: Members that similar lists are compared with in the first round.
 PIVOTS = 4
 
@@ -68,25 +72,25 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each document, and at the end of a task its counts of hashed shingles."""
     counts = np.zeros(1 << hashed_counts.BUCKET_BITS, np.int64)
     schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int32()), ("print_1", pa.int64()), ("print_2", pa.int64()),
-                        ("parts", pa.list_(pa.int32())), ("slice", pa.int32()), ("part", pa.int32()), ("counts", pa.binary())])
+                        ("odd", pa.list_(pa.int64())), ("slice", pa.int32()), ("part", pa.int32()), ("counts", pa.binary())])
     for batch in batches:
         for chunk in chunks(batch, text=1):
             sets = list(shingle_sets(chunk.column(1)))
             everything = np.concatenate(sets)
             counts += np.bincount(hashed_counts.bucket(everything), minlength=len(counts))
             sums = [(int(s.sum()), int(mix(s).sum())) for s in sets]
-            parts = [np.bincount((s >> np.uint64(60)).astype(np.int64), minlength=PARTS).tolist() for s in sets]
+            odd = [np.packbits(np.bincount((s % np.uint64(PARTS)).astype(np.int64), minlength=PARTS) & 1) for s in sets]
             prints = np.array(sums, np.uint64).reshape(-1, 2).astype(np.int64)
             none = pa.nulls(len(sets))
             yield pa.RecordBatch.from_arrays([
                 chunk.column(0), pa.array([len(s) for s in sets], pa.int32()), pa.array(prints[:, 0]), pa.array(prints[:, 1]),
-                pa.array(parts, pa.list_(pa.int32())), none.cast(pa.int32()), none.cast(pa.int32()), none.cast(pa.binary())],
+                pa.array([x.view(np.int64) for x in odd], pa.list_(pa.int64())), none.cast(pa.int32()), none.cast(pa.int32()), none.cast(pa.binary())],
                 schema=schema)
     rows = hashed_counts.slices_of(counts, TaskContext.get().partitionId())
     yield pa.RecordBatch.from_pylist([{"slice": a, "part": b, "counts": c} for a, b, c in rows], schema=schema)
 
 
-DESCRIBED = "doc_id long, n int, print_1 long, print_2 long, parts array<int>, slice int, part int, counts binary"
+DESCRIBED = "doc_id long, n int, print_1 long, print_2 long, odd array<long>, slice int, part int, counts binary"
 
 
 def prefix_length(n: int, least: int) -> int:
@@ -163,12 +167,23 @@ def _unordered(a: str, b: str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
+def _near_enough(apart: Column, n_a: Column, n_b: Column) -> Column:
+    """Whether linked sets of these sizes may differ by so many shingles."""
+    return (100 + PERCENT) * apart <= (100 - PERCENT) * (n_a + n_b)
+
+
+def _folded() -> list[Column]:
+    """The parities of ``odd`` for fewer, wider parts."""
+    words = range(PARTS // 64)
+    return [reduce(Column.bitwiseXOR, [F.col("odd")[i] for i in words if i % FOLDED == k]).alias(f"odd_{k}") for k in range(FOLDED)]
+
+
 def _after_suffix_filter(pairs: DataFrame, described: DataFrame) -> DataFrame:
-    """Drops pairs whose counts by hash range differ by more than the difference that linked sets may have."""
-    known = described.select("doc_id", "n", "parts")
-    both = pairs.join(known.toDF("a", "n_a", "parts_a"), "a").join(known.toDF("b", "n_b", "parts_b"), "b")
-    apart = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda x, y: x + y)
-    return both.where((100 + PERCENT) * apart <= (100 - PERCENT) * (F.col("n_a") + F.col("n_b"))).select("a", "b").distinct()
+    """Drops pairs whose sets differ in more parts of the hash range than linked sets may."""
+    known = described.select("doc_id", "n", "odd")
+    both = pairs.join(known.toDF("a", "n_a", "odd_a"), "a").join(known.toDF("b", "n_b", "odd_b"), "b")
+    apart = F.aggregate(F.zip_with("odd_a", "odd_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    return both.where(_near_enough(apart, F.col("n_a"), F.col("n_b"))).select("a", "b").distinct()
 
 
 def _verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -229,10 +244,15 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         .withColumn("lowest", F.min("component").over(by_gram)).withColumn("highest", F.max("component").over(by_gram))
         .where("lowest != highest")
     )
-    labelled = materialize(labelled.drop("lowest", "highest", "members"), "join-open")
+    labelled = labelled.drop("lowest", "highest", "members").join(
+        described.select("doc_id", F.col("n"), *_folded()), ["doc_id", "n"])
+    labelled = materialize(labelled, "join-open")
+    differ = reduce(Column.__add__, [
+        F.bit_count(F.col(f"x.odd_{k}").bitwiseXOR(F.col(f"y.odd_{k}"))) for k in range(FOLDED)])
     apart = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component")) & (
         (F.col("y.component") == F.col("y.largest")) | (F.col("x.doc_id") < F.col("y.doc_id")))
-    pairs = labelled.where("component != largest").alias("x").join(labelled.alias("y"), apart & _may_link("x", "y")).select(
+    apart = apart & _may_link("x", "y") & _near_enough(differ, F.col("x.n"), F.col("y.n"))
+    pairs = labelled.where("component != largest").alias("x").join(labelled.alias("y"), apart).select(
         *_unordered("x.doc_id", "y.doc_id")).distinct().join(tried, ["a", "b"], "left_anti")
     late = materialize(_after_suffix_filter(pairs, described), "join-pairs")
     links = links.unionByName(_verify(late, known))
