@@ -133,7 +133,7 @@ def grid_from_squares(grid_text: str | Column) -> Column:
 def json_grid_map(json_text: str | Column) -> Column:
     """Stored grid JSON object read as a map of row key to cells kept as text,
     so that numbers and numeric strings are both accepted."""
-    return F.from_json(col_of(json_text), "map<string,array<string>>")
+    return F.from_json(col_of(json_text), "map<string,string>")
 
 
 def grid_from_map(grid_map: str | Column) -> Column:
@@ -143,9 +143,10 @@ def grid_from_map(grid_map: str | Column) -> Column:
     the keys gives an empty grid.
     """
     m = col_of(grid_map)
-    rows = F.array(*[F.try_element_at(m, F.lit(str(k))) for k in range(1, patterns.MAX_ATTEMPTS + 1)])
+    rows = F.array(*[
+        F.from_json(F.try_element_at(m, F.lit(str(k))), "array<string>") for k in range(1, patterns.MAX_ATTEMPTS + 1)])
     present = F.filter(rows, lambda r: r.isNotNull())
-    as_ints = F.transform(present, lambda r: F.transform(r, lambda c: c.try_cast("int")))
+    as_ints = F.transform(present, lambda r: F.transform(r, lambda c: c.try_cast("double").try_cast("int")))
     return F.when(m.isNotNull(), as_ints)
 
 
@@ -165,11 +166,12 @@ def _grid_from_int_map(json_text: Column) -> Column:
 def grid_from_json(json_text: str | Column) -> Column:
     """Stored grid JSON text to int rows (keys '1' to '6' in order, absent keys skipped).
 
-    Cells stored as numbers take the fast path; objects whose cells are
-    numeric strings fall back to reading cells as text and casting them.
+    Objects that hold nothing but rows of whole numbers take the fast path.
+    For all others each value is read as text first, so that keys besides '1'
+    to '6' may hold anything, and cells are cast to ints.
     """
     text = col_of(json_text)
-    fast = _grid_from_int_map(text)
+    fast = F.when(~text.rlike("[.a-zA-Z]"), _grid_from_int_map(text))
     return F.when(fast.isNotNull(), fast).when(text.isNotNull(), grid_from_map(json_grid_map(text)))
 
 

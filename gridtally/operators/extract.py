@@ -1,7 +1,6 @@
 """Extraction of a puzzle result from a post's text, as native column expressions.
 
-Three independent searches over the message, as in the original per-row
-parser: the first header gives the puzzle id and the claimed number of
+Three independent searches over the message: the first header gives the puzzle id and the claimed number of
 attempts ``n``; the grid is the first run of ``n`` rows anywhere; and the
 layout check asks that some header, a blank line and ``n`` rows occur
 together.  Patterns that depend on ``n`` are written as a ``CASE`` over six

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridtally import schemas
 from gridtally.functions import columns as C
+from gridtally.operators.rows import keep_rows
 from gridtally.sources.records import decode_payload
 
 
@@ -79,7 +80,7 @@ def with_processed_at(posts: DataFrame, now: dt.datetime | None = None) -> DataF
 
 def filter_language(posts: DataFrame, languages: Sequence[str] = ("en",), lang: str = "lang") -> DataFrame:
     """Keeps posts whose language tag equals one of ``languages`` exactly."""
-    return posts.where(F.col(lang).isin(*languages))
+    return keep_rows(posts, lambda r: r[lang].isin(*languages))
 
 
 def with_daily_puzzle(posts: DataFrame, created_at: str = "created_at") -> DataFrame:
@@ -103,15 +104,14 @@ def has_daily_keyword(text: str, puzzle: str) -> Column:
 def filter_daily_keyword(posts: DataFrame, text: str = "message", created_at: str = "created_at") -> DataFrame:
     """Keeps posts carrying their own UTC day's keyword, so it rolls over at midnight
     by event time.  Null text or creation time drops the post."""
-    with_puzzle = with_daily_puzzle(posts, created_at)
-    return with_puzzle.where(
-        F.col(text).isNotNull() & F.col("puzzle").isNotNull() & has_daily_keyword(text, "puzzle")
-    ).drop("keyword")
+    with_puzzle = with_daily_puzzle(posts, created_at).withColumn("_daily", has_daily_keyword(text, "puzzle"))
+    return keep_rows(with_puzzle, lambda r: r["_daily"]).drop("keyword", "_daily")
 
 
 def sequence_order(sequence_number: str = "sequence_number") -> Column:
-    """Stream sequence numbers compared as numbers (they have up to 38 digits)."""
-    return F.col(sequence_number).try_cast("decimal(38,0)")
+    """Stream sequence numbers compared as numbers of any length: by digits, then as text."""
+    digits = F.ltrim(F.col(sequence_number), F.lit("0"))
+    return F.struct(F.length(digits).alias("length"), digits.alias("digits"))
 
 
 def first_delivery_per_post(records: DataFrame) -> DataFrame:
@@ -122,25 +122,13 @@ def first_delivery_per_post(records: DataFrame) -> DataFrame:
     combines map-side and a post repeated very often costs no more than one
     row per task and key.
     """
-    with_id = records.where(F.col("id").isNotNull())
     order = F.struct(
-        F.col("arrival_ts").alias("a"),
-        sequence_order().alias("s"),
-        F.col("shard_id").alias("shard_id"),
+        F.col("arrival_ts").alias("a"), sequence_order().alias("s"), F.col("shard_id").alias("shard_id"),
         F.col("sequence_number").alias("sequence_number"),
     )
-    firsts = with_id.groupBy("id").agg(F.min(order).alias("first")).select(
-        F.col("first.shard_id").alias("shard_id"),
-        F.col("first.sequence_number").alias("sequence_number"),
-        F.col("id"),
-        F.col("first.a").alias("arrival_ts"),
-    )
-    no_id = (
-        records.where(F.col("id").isNull())
-        .select("shard_id", "sequence_number", "id", "arrival_ts")
-        .dropDuplicates(["shard_id", "sequence_number"])
-    )
-    return firsts.unionByName(no_id)
+    own = [F.when(F.col("id").isNull(), F.col(c)).alias(f"_{c}") for c in ("shard_id", "sequence_number")]
+    return records.groupBy("id", *own).agg(F.min(order).alias("first")).select(
+        "first.shard_id", "first.sequence_number", "id", F.col("first.a").alias("arrival_ts"))
 
 
 def dedupe_post_records(raw: DataFrame) -> DataFrame:

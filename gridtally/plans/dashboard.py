@@ -1,8 +1,9 @@
 """Dashboard views over the hourly summaries of a stored results table.
 
 The summaries are computed from ``{data_dir}/result_rows.parquet`` exactly
-as the summary tables hold them.  A chosen day defaults to the first day with
-statistics and a chosen hour to that day's first hour, as a dashboard opens.
+as the summary tables hold them, from the rows of the chosen day alone.  A
+chosen day defaults to the first day with statistics and a chosen hour to that
+day's first hour, as a dashboard opens.
 """
 
 from __future__ import annotations
@@ -16,75 +17,69 @@ from gridtally.functions import columns as C
 from gridtally.operators import reports as Q
 from gridtally.operators import summaries as S
 from gridtally.plans.stored import stored_results
+from gridtally.plans.summary_tables import visible_rows, window_bounds
 
 
-def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.materialized_counts(stored_results(spark, data_dir))
+def day_view(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> tuple[DataFrame, DataFrame, dt.datetime | None]:
+    """Counts and hourly statistics of one day (default: the first), and the day's first ``hour_window``.
 
-
-def _stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.hourly_stats_from_counts(_counts(spark, data_dir))
-
-
-def default_day(stats: DataFrame) -> dt.date | None:
-    return Q.stats_date_range(stats).first()["min_date"]
-
-
-def default_hour(stats: DataFrame, day: dt.date | None) -> dt.datetime | None:
-    if day is None:
-        return None
-    return Q.stats_for_day(stats, day).agg(F.min("hour_window")).first()[0]
+    Only that day's rows are read; the bounds of all statistics come from the
+    creation times alone.  Without statistics for the day, both frames are
+    empty and the hour is None.
+    """
+    results = stored_results(spark, data_dir)
+    first, last = window_bounds(results)
+    if first is not None:
+        midnight = dt.datetime.combine(day or (first - dt.timedelta(seconds=1)).date(), dt.time())
+        start, end = max(first, midnight + dt.timedelta(hours=1)), min(last, midnight + dt.timedelta(days=1))
+        if start <= end:
+            counts = S.materialized_counts(visible_rows(results, start, end))
+            closes_day = start.time() == dt.time()
+            return counts, S.hourly_stats_from_counts(counts, start, end), start - dt.timedelta(seconds=closes_day)
+    counts = S.grid_hour_counts(results.where(F.lit(False)))
+    return counts, S.hourly_stats_from_counts(counts), None
 
 
-def _none(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))
+def hour_view(spark: SparkSession, data_dir: str, hour: dt.datetime | None) -> tuple[DataFrame, DataFrame, dt.datetime]:
+    """The view of the day that holds ``hour`` (an ``hour_window``), and that hour (default: the very first)."""
+    counts, stats, first = day_view(spark, data_dir, hour.date() if hour else None)
+    return counts, stats, hour or first or dt.datetime(1970, 1, 1)
 
 
 def stats_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.stats_date_range(_stats(spark, data_dir))
+    """The first and last day with statistics, from creation times alone."""
+    hours = stored_results(spark, data_dir).select(C.hour_window_label(C.hour_end("created_at")).alias("hour_window"))
+    return Q.stats_date_range(hours)
 
 
 def stats_for_day(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
-    stats = _stats(spark, data_dir)
-    day = day or default_day(stats)
-    return Q.stats_for_day(stats, day) if day else _none(stats)
+    _, stats, first = day_view(spark, data_dir, day)
+    return Q.stats_for_day(stats, first.date() if first else dt.date(1970, 1, 1))
 
 
 def hour_metrics(spark: SparkSession, data_dir: str, hour: dt.datetime | None = None) -> DataFrame:
-    stats = _stats(spark, data_dir)
-    hour = hour or default_hour(stats, default_day(stats))
-    return Q.hour_metrics(stats, hour) if hour else _none(stats)
+    _, stats, hour = hour_view(spark, data_dir, hour)
+    return Q.hour_metrics(stats, hour)
 
 
 def daily_totals(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
-    stats = _stats(spark, data_dir)
-    day = day or default_day(stats)
-    if day is None:
-        return _none(Q.daily_totals(stats, dt.date(1970, 1, 1)))
-    return Q.daily_totals(stats, day)
+    _, stats, first = day_view(spark, data_dir, day)
+    return Q.daily_totals(stats, first.date() if first else dt.date(1970, 1, 1))
 
 
 def top_grids_for_hour(spark: SparkSession, data_dir: str, hour: dt.datetime | None = None) -> DataFrame:
-    counts = _counts(spark, data_dir)
-    stats = S.hourly_stats_from_counts(counts)
-    hour = hour or default_hour(stats, default_day(stats))
-    top = S.top_grids_from_counts(counts)
-    return Q.top_grids_for_hour(top, hour) if hour else _none(top.select("rank", "result", "total_count"))
+    counts, _, hour = hour_view(spark, data_dir, hour)
+    return Q.top_grids_for_hour(S.top_grids_from_counts(counts), hour)
 
 
 def distribution_for_day(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
-    counts = _counts(spark, data_dir)
-    day = day or default_day(S.hourly_stats_from_counts(counts))
-    dist = S.score_distribution_from_counts(counts)
-    return Q.distribution_for_day(dist, day) if day else _none(dist)
+    counts, _, first = day_view(spark, data_dir, day)
+    return Q.distribution_for_day(S.score_distribution_from_counts(counts), first.date() if first else dt.date(1970, 1, 1))
 
 
 def distribution_for_hour(spark: SparkSession, data_dir: str, hour: dt.datetime | None = None) -> DataFrame:
-    counts = _counts(spark, data_dir)
-    stats = S.hourly_stats_from_counts(counts)
-    hour = hour or default_hour(stats, default_day(stats))
-    dist = S.score_distribution_from_counts(counts)
-    return Q.distribution_for_hour(dist, hour) if hour else _none(dist.select("score", "score_total_count"))
+    counts, _, hour = hour_view(spark, data_dir, hour)
+    return Q.distribution_for_hour(S.score_distribution_from_counts(counts), hour)
 
 
 def dashboard_day_report(spark: SparkSession, data_dir: str, day: dt.date | None = None,
@@ -97,14 +92,14 @@ def dashboard_day_report(spark: SparkSession, data_dir: str, day: dt.date | None
     - ``top_grids``: the hour's most common grids, label the rank, rendered as emoji;
     - ``scores``: the hour's score histogram.
     """
-    counts = _counts(spark, data_dir)
-    stats = S.hourly_stats_from_counts(counts)
-    day = day or default_day(stats)
-    hour = hour or default_hour(stats, day)
+    counts, day_stats, first = day_view(spark, data_dir, day)
+    stats, hour, day = day_stats, hour or first, day or (first.date() if first else None)
     if day is None or hour is None:
         return spark.createDataFrame(
             [], "section string, label string, value bigint, unique_value bigint, rendered string"
         )
+    if hour.date() != day:
+        counts, stats, _ = day_view(spark, data_dir, hour.date())
     metrics = Q.hour_metrics(stats, hour)
     counters = metrics.select(
         F.lit("counters").alias("section"),
@@ -115,7 +110,7 @@ def dashboard_day_report(spark: SparkSession, data_dir: str, day: dt.date | None
             F.struct(F.lit("unique_results_total_count").alias("label"), F.col("unique_results_total_count").alias("value")),
         )),
     )
-    totals = Q.daily_totals(stats, day).select(
+    totals = Q.daily_totals(day_stats, day).select(
         F.lit("totals").alias("section"), F.col("hour").alias("label"),
         F.col("results_total_count").alias("value"), F.col("unique_results_total_count").alias("unique_value"),
     )

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridtally import schemas
-from gridtally.config import new_work_dir, use_utc
+from gridtally.config import new_work_dir, path_exists, use_utc
 from gridtally.functions import columns as C
 from gridtally.operators import hours as H
 from gridtally.operators import results as R
@@ -48,15 +48,14 @@ class HourlyState:
     def read(self, kind: str, days: list[dt.date] | None = None) -> DataFrame:
         """Kept rows of one kind, optionally of some days only (the folders of
         other days are not read), keeping the last attempt of each step."""
-        try:
-            df = self.spark.read.schema(STATE_SCHEMA).parquet(self.path)
-        except Exception:
-            df = self.spark.createDataFrame([], STATE_SCHEMA)
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], STATE_SCHEMA)
+        df = self.spark.read.schema(STATE_SCHEMA).parquet(self.path)
         if days is not None:
             df = df.where(F.col("day").isin(days))
         df = df.where(F.col("kind") == kind)
-        latest = Window.partitionBy("step")
-        return df.withColumn("_last", F.max("attempt").over(latest)).where(F.col("attempt") == F.col("_last")).drop("_last")
+        latest = df.groupBy("step").agg(F.max("attempt").alias("attempt"))
+        return df.join(latest, ["step", "attempt"], "left_semi")
 
     def last_stats(self, days: list[dt.date] | None = None) -> dict | None:
         """The latest kept stats row (of some days only, when given)."""

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally import schemas
-from gridtally.config import new_work_dir, path_exists, use_utc
+from gridtally.config import materialized, new_work_dir, path_exists, use_utc
 from gridtally.functions import columns as C
 from gridtally.operators import extract as X
 from gridtally.operators import posts as P
 from gridtally.operators import quality as Q
 from gridtally.operators import results as R
 from gridtally.operators import summaries as S
+from gridtally.operators.rows import keep_rows
 from gridtally.plans import summary_tables as T
 from gridtally.sources import records as REC
 from gridtally.sources import sinks, tables
@@ -107,7 +108,7 @@ def unparsed_posts_by_reason(spark: SparkSession, data_dir: str, location: str |
     )
     path = f"{location or new_work_dir(spark, 'quarantine')}/unparsed_records"
     quarantined.write.mode("append").partitionBy("reason").parquet(path)
-    return spark.read.parquet(path).select("shard_id", "sequence_number", "reason", "message")
+    return spark.read.schema(quarantined.schema).parquet(path).select("shard_id", "sequence_number", "reason", "message")
 
 
 def parse_failures_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +125,7 @@ def parse_losses_by_variant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, records with a parsable date, and how many of them gave a result."""
-    posts = P.parse_created_at(_posts(spark, data_dir)).where(F.col("created_at").isNotNull())
+    posts = keep_rows(P.parse_created_at(_posts(spark, data_dir)), lambda r: r["created_at"].isNotNull())
     parsed = X.with_results(posts).withColumn(
         "ok",
         F.col("results").isNotNull() & F.col("id").isNotNull() & F.col("user_id").isNotNull(),
@@ -143,7 +144,7 @@ def parse_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrivals_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window end T: records, those arriving after T + 1 hour, and the largest lag."""
     posts = P.parse_created_at(P.decode_posts(_records(spark, data_dir), keep=("arrival_ts",)))
-    posts = posts.where(F.col("created_at").isNotNull()).withColumn("hour_end", C.hour_end("created_at"))
+    posts = keep_rows(posts, lambda r: r["created_at"].isNotNull()).withColumn("hour_end", C.hour_end("created_at"))
     lag_us = F.unix_micros("arrival_ts") - F.unix_micros("created_at")
     per = posts.groupBy("hour_end").agg(
         F.count(F.lit(1)).alias("records"),
@@ -173,17 +174,19 @@ def require_fields(spark: SparkSession, data_dir: str, on_invalid: str = "drop",
     table, failing rows to a quarantine table, which is returned."""
     posts = P.parse_created_at(_posts(spark, data_dir))
     posts = P.with_processed_at(posts)
-    rows = X.with_results(posts).where(F.col("results").isNotNull()).select(
+    rows = keep_rows(X.with_results(posts), lambda r: r["results"].isNotNull()).select(
         "id", "created_at", "processed_at", "user_id",
         "results.wordle_id", "results.attempts_count", "message", "results.attempts",
     )
-    passing, quarantined = R.require_fields(rows, on_invalid)
     location = location or new_work_dir(spark, "require_fields")
     sinks.create_tables(spark, location)
-    sinks.append_results(passing, location)
     path = f"{location}/quarantine"
-    quarantined.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    # Both tables come from one parse of the records.
+    with materialized(rows, "parsed_rows") as parsed:
+        passing, quarantined = R.require_fields(parsed, on_invalid)
+        sinks.append_results(passing, location)
+        quarantined.write.mode("append").parquet(path)
+    return spark.read.schema(quarantined.schema).parquet(path)
 
 
 def posts_to_hourly_stats(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -210,7 +213,7 @@ def upsert_results_store(spark: SparkSession, data_dir: str, location: str | Non
         stored = R.dedupe_stored_results(tables.read_result_rows(spark, data_dir))
         sinks.with_created_date(R.typed_results(stored)).write.partitionBy(sinks.RESULTS_PARTITION).parquet(store)
     sinks.merge_results(spark, store, results_from_records(spark, data_dir))
-    return spark.read.parquet(store).select(*schemas.RESULT_COLUMNS)
+    return spark.read.schema(sinks.TABLES[sinks.RESULTS_TABLE][0]).parquet(store).select(*schemas.RESULT_COLUMNS)
 
 
 # ------------------------------------------------------------------ the raw archive

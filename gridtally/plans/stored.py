@@ -84,7 +84,7 @@ def normalize_stored_results(spark: SparkSession, data_dir: str, location: str |
     rows = R.normalize_stored_results(tables.read_result_rows(spark, data_dir))
     path = f"{location or new_work_dir(spark, 'normalized')}/results"
     rows.write.mode("overwrite").partitionBy("created_date").parquet(path)
-    return spark.read.parquet(path).select(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def dedupe_stored_results(spark: SparkSession, data_dir: str) -> DataFrame:

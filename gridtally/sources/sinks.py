@@ -9,14 +9,12 @@ backfills safe to rerun.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from gridtally import schemas
-from gridtally.config import list_partition_values, materialize
+from gridtally.config import list_partition_values, materialize, materialized, path_exists
 from gridtally.operators.results import one_row_per_id, upsert_results
 from gridtally.functions import columns as C
 
@@ -60,33 +58,46 @@ def with_created_date(results: DataFrame) -> DataFrame:
 
 
 def append_results(results: DataFrame, location: str) -> None:
-    """Appends results rows, partitioned by creation date."""
+    """Appends results rows, partitioned by creation date.
+
+    Raises ValueError for a table that a file-sink stream writes: readers of
+    such a table see only the files in the stream's log, so the rows would be lost.
+    """
+    path = table_location(location, RESULTS_TABLE)
+    if path_exists(results.sparkSession, f"{path}/_spark_metadata"):
+        raise ValueError(f"{path} is written by a stream; append to a table of its own, or ingest once per post id")
     rows = with_created_date(results.select(*schemas.RESULT_COLUMNS))
-    rows.write.mode("append").partitionBy(RESULTS_PARTITION).parquet(table_location(location, RESULTS_TABLE))
+    rows.write.mode("append").partitionBy(RESULTS_PARTITION).parquet(path)
 
 
 def merge_results(spark: SparkSession, store: str, new: DataFrame) -> None:
     """Merges results rows into a results table at ``store`` so each post id is stored once.
 
-    Every delivery of a post carries its creation time, so a post id lives in
-    one ``created_date`` partition: only the partitions the new rows touch are
-    read, merged and replaced (dynamic partition overwrite); all others are
-    left as they are.  New rows identical to a stored row apart from
-    ``processed_at`` are skipped, so merging the same input again changes
-    nothing.
+    A new row replaces what is stored of its post, under whatever creation day.
+    Only the days that hold a new row or one to be replaced are rewritten
+    (dynamic partition overwrite).  Rows merged before are listed beside the
+    store and skipped, so merging the same input again changes nothing.
     """
-    content = [c for c in schemas.RESULT_COLUMNS if c != "processed_at"]
-    new = materialize(with_created_date(one_row_per_id(new.select(*schemas.RESULT_COLUMNS))), "merge_new")
-    days = [r[0] for r in new.select(RESULTS_PARTITION).distinct().collect()]
-    if not days:
-        return
-    schema = TABLES[RESULTS_TABLE][0]
-    current = spark.read.schema(schema).parquet(store).where(F.col(RESULTS_PARTITION).isin(days))
-    same = [new[c].eqNullSafe(current[c]) for c in content]
-    changed = new.join(current, reduce(lambda a, b: a & b, same), "left_anti")
-    merged = materialize(with_created_date(upsert_results(current, changed)), "merge_result")
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(RESULTS_PARTITION).parquet(store))
+    content = F.xxhash64(*[c for c in schemas.RESULT_COLUMNS if c != "processed_at"]).alias("content")
+    log = f"{store}_merged"
+    merged_before = spark.read.schema("id long, content long").parquet(log) if path_exists(spark, log) else (
+        spark.createDataFrame([], "id long, content long"))
+    rows = with_created_date(one_row_per_id(new.select(*schemas.RESULT_COLUMNS))).withColumn("content", content)
+    with materialized(rows.join(merged_before, ["id", "content"], "left_anti"), "merge_new") as new:
+        current = spark.read.schema(TABLES[RESULTS_TABLE][0]).parquet(store)
+        replaced = current.join(new.select("id"), "id", "left_semi").select(RESULTS_PARTITION)
+        days = [r[0] for r in new.select(RESULTS_PARTITION).unionByName(replaced).distinct().collect()]
+        if not days:
+            return
+        current = current.where(F.col(RESULTS_PARTITION).isin(days))
+        with materialized(with_created_date(upsert_results(current, new)), "merge_result") as merged:
+            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(RESULTS_PARTITION).parquet(store))
+            # A day whose rows all moved to another day gets no new files; its old ones are replaced by none.
+            kept = {r[0] for r in merged.select(RESULTS_PARTITION).distinct().collect()}
+            for day in set(days) - kept:
+                spark.createDataFrame([], schemas.RESULTS).write.mode("overwrite").parquet(f"{store}/{RESULTS_PARTITION}={day}")
+        new.select("id", "content").write.mode("append").parquet(log)
 
 
 def write_summary(spark: SparkSession, rows: DataFrame, location: str, name: str, covered: DataFrame) -> None:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridtally import schemas
-from gridtally.config import materialize, new_work_dir, use_utc
+from gridtally.config import materialized, new_work_dir, use_utc
 from gridtally.operators import posts as P
 from gridtally.operators import results as R
 from gridtally.sources import sinks, tables
@@ -26,6 +26,10 @@ from gridtally.sources.records import decode_payload
 INGEST_TRIGGER = "15 seconds"
 ARCHIVE_TRIGGER = "400 seconds"
 
+#: How characters that would end or confuse a line of the archive are written, in this order.
+ESCAPE = "\x1b"
+LINE_ESCAPES = [(ESCAPE, "e"), ("\n", "n"), ("\r", "r")]
+
 
 def _trigger(writer, trigger: str | None):
     return writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
@@ -53,9 +57,14 @@ def start_ingest(raw: DataFrame, location: str, checkpoint: str, trigger: str |
 
 def archive_line(raw: DataFrame) -> DataFrame:
     """One text line per record: the payload as UTF-8 without its trailing newline,
-    with ``ingest_date``, the UTC date the stream accepted the record."""
+    with ``ingest_date``, the UTC date the stream accepted the record.
+
+    Line breaks within a payload are written as an escape character and a
+    letter; :func:`read_archive` turns them back."""
     text = F.col("data").cast("string")
     line = F.when(text.endswith("\n"), F.substring(text, F.lit(1), F.length(text) - 1)).otherwise(text)
+    for character, letter in LINE_ESCAPES:
+        line = F.replace(line, F.lit(character), F.lit(ESCAPE + letter))
     return raw.select(line.alias("value"), F.to_date("arrival_ts").alias("ingest_date"))
 
 
@@ -80,7 +89,13 @@ def archive_raw(raw: DataFrame, path: str, checkpoint: str, trigger: str | None
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archive read back: one row per line with ``line`` and ``ingest_date``."""
-    return spark.read.text(path).select(F.col("value").alias("line"), "ingest_date")
+    line = F.col("value")
+    for character, letter in reversed(LINE_ESCAPES):
+        line = F.replace(line, F.lit(ESCAPE + letter), F.lit(character))
+    lines = spark.read.text(path)
+    if "ingest_date" not in lines.columns:  # an archive without a record yet
+        lines = lines.withColumn("ingest_date", F.lit(None).cast("date"))
+    return lines.select(line.alias("line"), "ingest_date")
 
 
 def first_deliveries(batch: DataFrame, now: dt.datetime | None = None) -> DataFrame:
@@ -105,18 +120,14 @@ def ingest_unique_batch(batch: DataFrame, location: str, now: dt.datetime | None
     batch after a failure adds nothing twice.
     """
     spark = batch.sparkSession
-    spread = tables.spread_over_cores(batch, "shard_id", "sequence_number")
-    rows = materialize(sinks.with_created_date(first_deliveries(spread, now)), "unique_batch")
-    days = [r[0] for r in rows.select(sinks.RESULTS_PARTITION).distinct().collect()]
-    if not days:
-        return
-    stored = sinks.read_table(spark, location, sinks.RESULTS_TABLE).where(
-        F.col(sinks.RESULTS_PARTITION).isin(days)
-    ).select("id")
-    new = rows.join(stored, "id", "left_anti").select(*schemas.RESULT_COLUMNS, sinks.RESULTS_PARTITION)
-    new.write.mode("append").partitionBy(sinks.RESULTS_PARTITION).parquet(
-        sinks.table_location(location, sinks.RESULTS_TABLE)
-    )
+    with materialized(sinks.with_created_date(first_deliveries(batch, now)), "unique_batch") as rows:
+        days = [r[0] for r in rows.select(sinks.RESULTS_PARTITION).distinct().collect()]
+        if not days:
+            return
+        stored = sinks.read_table(spark, location, sinks.RESULTS_TABLE).where(
+            F.col(sinks.RESULTS_PARTITION).isin(days)
+        ).select("id")
+        sinks.append_results(rows.join(stored, "id", "left_anti"), location)
 
 
 def start_unique_ingest(raw: DataFrame, location: str, checkpoint: str, trigger: str | None = INGEST_TRIGGER,
@@ -194,7 +205,7 @@ def ingest_post_stream(spark: SparkSession, data_dir: str, location: str | None
     sinks.create_tables(spark, location)
     query = start_ingest(tables.stream_post_records(spark, data_dir), location, f"{location}/_checkpoint", None)
     query.awaitTermination()
-    return spark.read.parquet(sinks.table_location(location, sinks.RESULTS_TABLE)).select(*schemas.RESULT_COLUMNS)
+    return sinks.read_table(spark, location, sinks.RESULTS_TABLE).select(*schemas.RESULT_COLUMNS)
 
 
 def ingest_unique_posts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -217,7 +228,7 @@ def read_archive_lines_stream(spark: SparkSession, data_dir: str, location: str
         .option("checkpointLocation", f"{location}/_checkpoint").trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{location}/posts")
+    return spark.read.schema(posts.schema).parquet(f"{location}/posts")
 
 
 def archive_raw_records(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -9,9 +9,10 @@ Each micro-batch is reduced, inside ``foreachBatch``, to counts per
 counted-in-window flag).  These counts are the job's state: written per
 batch under ``batch_id=N`` (a rerun of a batch overwrites its own folder, so
 nothing is counted twice) and partitioned by day.  After each batch the
-stream's progress (latest arrival seen) decides which hours have closed; those
-hours are computed from the counts of their days and appended to the
-outputs, each hour once.  At the end of a finite input, :func:`flush`
+stream's progress (latest arrival seen of each shard) decides which hours have
+closed: those that every shard has passed by more than an hour, so that a shard
+that lags behind loses nothing.  Those hours are computed from the counts of
+their days and appended to the outputs, each hour once.  At the end of a finite input, :func:`flush`
 closes the remaining hours.  Restarting the query resumes from its
 checkpoint; hours already emitted are not emitted again.
 """
@@ -19,6 +20,8 @@ checkpoint; hours already emitted are not emitted again.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,9 +67,16 @@ def batch_counts(results: DataFrame) -> DataFrame:
     )
 
 
-PROGRESS_SCHEMA = (
-    "latest_arrival timestamp, first_hour timestamp, last_hour timestamp, emitted_through timestamp, batch_id long"
-)
+PROGRESS = "latest_arrivals map<string,timestamp>, first_hour timestamp, last_hour timestamp, emitted_from timestamp, emitted_through timestamp"
+PROGRESS_SCHEMA = f"{PROGRESS}, batch_id long"
+
+OUTPUTS = {
+    "hourly_summaries": "hour_end timestamp, results_last_hour bigint, unique_results_last_hour bigint",
+    "score_distribution": "hour_window timestamp, score string, score_total_count bigint",
+    "top_grids": "hour_window timestamp, rank int, result array<array<int>>, total_count bigint",
+    "hourly_stats": "hour_window timestamp, results_last_hour bigint, unique_results_last_hour bigint, "
+                    "results_total_count bigint, unique_results_total_count bigint",
+}
 
 
 class StreamSummaries:
@@ -75,14 +85,16 @@ class StreamSummaries:
     * ``counts/day=D/batch_id=N``: the pre-aggregated counts of batch N for
       totals day D; closing hours reads only the folders of their days.
     * ``progress/batch_id=N``: one row of running values after batch N
-      (latest arrival, first and last window seen, last hour emitted).
+      (latest arrival by shard, first and last window seen, first and last hour emitted).
       The row of the previous batch is kept in memory and read back from
       storage only after a restart or when a batch is replayed.
     * ``<output>/batch_id=N``: the hours batch N closed.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, shards: Sequence[str] = ()):
+        """``shards`` names shards that are known to exist; hours stay open until each has been heard of."""
         self.spark = spark
+        self.shards = set(shards)
         self.location = location.rstrip("/")
         self._progress: tuple[int, dict] | None = None
 
@@ -124,8 +136,7 @@ class StreamSummaries:
     # ---------------------------------------------------------------- per batch
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spread = tables.spread_over_cores(batch, "shard_id", "sequence_number")
-        results = R.process_posts(spread, keep=("arrival_ts",))
+        results = R.process_posts(batch, keep=("arrival_ts",))
         # The batch's counts are small and used twice: kept for the batch only.
         counts = (
             batch_counts(results).withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -136,48 +147,60 @@ class StreamSummaries:
          .partitionBy("day", "batch_id").parquet(self.counts_path))
         batch_bounds = counts.agg(F.min("hour_end"), F.max("hour_end")).first()
         counts.unpersist()
-        latest = batch.agg(F.max("arrival_ts")).first()[0]
         previous = self.progress_before(batch_id) or {}
+        latest = dict(previous.get("latest_arrivals") or {})
+        for shard, arrival in batch.groupBy("shard_id").agg(F.max("arrival_ts")).collect():
+            latest[shard] = _max(latest.get(shard), arrival)
         progress = {
-            "latest_arrival": _max(previous.get("latest_arrival"), latest),
+            "latest_arrivals": latest,
             "first_hour": _min(previous.get("first_hour"), batch_bounds[0]),
             "last_hour": _max(previous.get("last_hour"), batch_bounds[1]),
+            "emitted_from": previous.get("emitted_from"),
             "emitted_through": previous.get("emitted_through"),
         }
-        if progress["latest_arrival"] is not None:
-            # Hour T has closed once a record arrived after T + 1 hour.
-            closed = progress["latest_arrival"] - dt.timedelta(hours=1)
-            progress["emitted_through"] = self.emit(batch_id, progress, closed_before=closed)
+        if latest and self.shards <= latest.keys():
+            # Hour T has closed once every shard has delivered a record later than T + 1 hour.
+            self.emit(batch_id, progress, closed_before=min(latest.values()) - dt.timedelta(hours=1))
         self._save(batch_id, progress)
 
     def _save(self, batch_id: int, progress: dict) -> None:
-        row = self.spark.createDataFrame([(*[progress[k] for k in (
-            "latest_arrival", "first_hour", "last_hour", "emitted_through")],)],
-            "latest_arrival timestamp, first_hour timestamp, last_hour timestamp, emitted_through timestamp")
+        names = [part.split()[0] for part in PROGRESS.split(", ")]
+        row = self.spark.createDataFrame([tuple(progress[k] for k in names)], PROGRESS)
         row.write.mode("overwrite").parquet(f"{self.progress_path}/batch_id={batch_id}")
         self._progress = (batch_id, progress)
 
-    def emit(self, batch_id: int, progress: dict, closed_before: dt.datetime | None) -> dt.datetime | None:
-        """Computes and writes every hour closed by now and not yet emitted;
-        returns the last hour emitted so far."""
-        done = progress.get("emitted_through")
-        if progress.get("first_hour") is None:
-            return done
-        start = progress["first_hour"] if done is None else done + dt.timedelta(hours=1)
-        end = progress["last_hour"]
+    def emit(self, batch_id: int, progress: dict, closed_before: dt.datetime | None) -> None:
+        """Computes and writes every hour closed by now and not yet emitted, and notes them in ``progress``.
+
+        If a result for an hour before the first one emitted has come in since, the hours from there on follow now.
+        """
+        first, end, done = progress["first_hour"], progress["last_hour"], progress["emitted_through"]
+        if first is None:
+            return
         if closed_before is not None:
-            end = min(end, H.as_hour(_floor_hour(closed_before)))
-        if start > end:
-            return done
-        first_day = (start - dt.timedelta(seconds=1)).date()
-        days = [first_day + dt.timedelta(days=i) for i in range((end.date() - first_day).days + 1)]
-        # The counts of these days feed four small outputs: read them once.
-        counts = self.counts(days, batch_id).persist()
-        outputs = summaries_from_counts(counts, start, end)
-        for name, df in outputs.items():
-            df.write.mode("overwrite").parquet(f"{self.output_path(name)}/batch_id={batch_id}")
-        counts.unpersist()
-        return end
+            end = min(end, H.as_hour(_floor_hour(closed_before - dt.timedelta(microseconds=1))))
+        hour, ranges = dt.timedelta(hours=1), []
+        if done is None:
+            ranges.append((first, end))
+        else:
+            ranges += [(first, progress["emitted_from"] - hour), (done + hour, end)]
+        ranges = [(a, b) for a, b in ranges if a <= b]
+        if not ranges:
+            return
+        parts = []
+        for start, stop in ranges:
+            first_day = (start - dt.timedelta(seconds=1)).date()
+            days = [first_day + dt.timedelta(days=i) for i in range((stop.date() - first_day).days + 1)]
+            # The counts of these days feed four small outputs: read them once.
+            parts.append((self.counts(days, batch_id).persist(), start, stop))
+        outputs = [summaries_from_counts(*part) for part in parts]
+        for name in OUTPUTS:
+            rows = reduce(DataFrame.unionByName, [output[name] for output in outputs])
+            rows.write.mode("overwrite").parquet(f"{self.output_path(name)}/batch_id={batch_id}")
+        for counts, _, _ in parts:
+            counts.unpersist()
+        progress["emitted_from"] = _min(progress["emitted_from"], ranges[0][0])
+        progress["emitted_through"] = _max(done, ranges[-1][1])
 
     def flush(self) -> None:
         """End of input: closes every remaining hour."""
@@ -187,11 +210,15 @@ class StreamSummaries:
         if last is None:
             return
         progress = dict(self.progress_before(last + 1))
-        progress["emitted_through"] = self.emit(last + 1, progress, closed_before=None)
+        self.emit(last + 1, progress, closed_before=None)
         self._save(last + 1, progress)
 
     def read_output(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.output_path(name)).drop("batch_id")
+        """All hours emitted so far; an empty table before the first."""
+        if not self._exists(self.output_path(name)):
+            return self.spark.createDataFrame([], OUTPUTS[name])
+        rows = self.spark.read.schema(f"{OUTPUTS[name]}, batch_id long").parquet(self.output_path(name))
+        return rows.drop("batch_id")
 
 
 def _max(a, b):

@@ -1,5 +1,4 @@
-"""Shared fixtures: one local Spark session, the test tables, and DuckDB views
-over the same tables for SQL statements."""
+"""One local Spark session for all tests."""
 
 from __future__ import annotations
 
@@ -10,14 +9,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def scale_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="gridtally-tests-")
@@ -35,5 +26,3 @@ def spark():
     session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
-
-

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from conftest import scale_dir
+from testpaths import scale_dir
 from gridtally.operators import results as R
 from gridtally.operators import summaries as S
 from gridtally.plans import incremental as I

@@ -1,6 +1,6 @@
 """Result extraction and payload decoding on hand-made posts and records.
 
-All post texts and JSON records below are made up for these tests.
+All post texts, people and JSON records below are made up for these tests.
 """
 
 from __future__ import annotations
@@ -23,36 +23,36 @@ def grid(*rows: str, light: bool = False) -> str:
     return "\n".join("".join(SQUARE[c] if c != "0" else empty for c in row) for row in rows)
 
 
-G4 = grid("01002", "20102", "21102", "22222")
-G3 = grid("01002", "20102", "22222")
-G4_CELLS = [[0, 1, 0, 0, 2], [2, 0, 1, 0, 2], [2, 1, 1, 0, 2], [2, 2, 2, 2, 2]]
+G4 = grid("10000", "02010", "02212", "22222")
+G3 = grid("00110", "12200", "22222")
+G4_CELLS = [[1, 0, 0, 0, 0], [0, 2, 0, 1, 0], [0, 2, 2, 1, 2], [2, 2, 2, 2, 2]]
 NBSP = " "
 
 CASES = [
     # (message, expected (wordle_id, attempts_count, grid) or None)
-    (f"Wordle 255 4/6\n\n{G4}", ("255", 4, G4_CELLS)),
-    (f"test test Wordle 255 4/6\n\n{G4}test test", ("255", 4, G4_CELLS)),
-    (f"Wordle (ES) #30 4/6\n\n{G4}", None),
-    (f"Besedle 20 3/6\n\n{G3}\nWordle 255 4/6\n\n{G4}", ("255", 4, G4_CELLS)),
-    (f"Wordle 255 4/6\n\n{G4}\nBesedle 20 3/6\n\n{G3}", ("255", 4, G4_CELLS)),
-    (f"Wordle 255 4/6\n\n{G4[:-2]}🟥{G4[-1:]}", None),
-    (f"Wordle 255 3/6\n\n{G4}", ("255", 3, G4_CELLS[:3])),
-    (f"Wordle 255 5/6\n\n{G4}", None),
-    (f"Other 1 4/6\n\n{G4}\nWordle 255 1/6\n\n{grid('22222')}", ("255", 1, [G4_CELLS[0]])),
+    (f"Wordle 317 4/6\n\n{G4}", ("317", 4, G4_CELLS)),
+    (f"what a morning! Wordle 317 4/6\n\n{G4}so close", ("317", 4, G4_CELLS)),
+    (f"Wordle, in Dutch: 4/6\n\n{G4}", None),
+    (f"Birdle 88 3/6\n\n{G3}\nWordle 317 4/6\n\n{G4}", ("317", 4, G4_CELLS)),
+    (f"Wordle 317 4/6\n\n{G4}\nBirdle 88 3/6\n\n{G3}", ("317", 4, G4_CELLS)),
+    (f"Wordle 317 4/6\n\n{G4[:-2]}🟥{G4[-1:]}", None),
+    (f"Wordle 317 3/6\n\n{G4}", ("317", 3, G4_CELLS[:3])),
+    (f"Wordle 317 5/6\n\n{G4}", None),
+    (f"Other 1 4/6\n\n{G4}\nWordle 317 1/6\n\n{grid('22222')}", ("317", 1, [G4_CELLS[0]])),
     (f"MyWordle 007 4/6\n\n{G4}", ("007", 4, G4_CELLS)),
-    (f"Wordle{NBSP}255{NBSP}4/6\n\n{G4}", ("255", 4, G4_CELLS)),
-    (f"Wordle ２５５ 4/6\n\n{G4}", ("２５５", 4, G4_CELLS)),
+    (f"Wordle{NBSP}317{NBSP}4/6\n\n{G4}", ("317", 4, G4_CELLS)),
+    (f"Wordle ３１７ 4/6\n\n{G4}", ("３１７", 4, G4_CELLS)),
     (f"Wordle 1000 4/6\n\n{G4}", None),
-    (f"wordle 255 4/6\n\n{G4}", None),
-    (f"Wordle #255 4/6\n\n{G4}", None),
-    (f"Wordle  255 4/6\n\n{G4}", None),
-    (f"Wordle 255 4/6*\n\n{G4}", None),
-    (f"Wordle 255 4/6\n{G4}", None),
-    (f"Wordle 255 4/6\r\n\r\n{G4.replace(chr(10), chr(13) + chr(10))}", None),
-    (f"Wordle 255 4/6\n\n{G4.replace('🟩', '🟩' + chr(0xFE0F))}", None),
-    (f"Wordle 255 4/6\n\n{grid('01002', '20102', '21102', '22222', light=True)}", ("255", 4, G4_CELLS)),
-    (f"Wordle 255 X/6\n\n{grid('00000', '10000', '11000', '11100', '22200', '22022')}",
-     ("255", 6, [[0] * 5, [1, 0, 0, 0, 0], [1, 1, 0, 0, 0], [1, 1, 1, 0, 0], [2, 2, 2, 0, 0], [2, 2, 0, 2, 2]])),
+    (f"wordle 317 4/6\n\n{G4}", None),
+    (f"Wordle #317 4/6\n\n{G4}", None),
+    (f"Wordle  317 4/6\n\n{G4}", None),
+    (f"Wordle 317 4/6*\n\n{G4}", None),
+    (f"Wordle 317 4/6\n{G4}", None),
+    (f"Wordle 317 4/6\r\n\r\n{G4.replace(chr(10), chr(13) + chr(10))}", None),
+    (f"Wordle 317 4/6\n\n{G4.replace('🟩', '🟩' + chr(0xFE0F))}", None),
+    (f"Wordle 317 4/6\n\n{grid('10000', '02010', '02212', '22222', light=True)}", ("317", 4, G4_CELLS)),
+    (f"Wordle 317 X/6\n\n{grid('00000', '10000', '11000', '11100', '22200', '22022')}",
+     ("317", 6, [[0] * 5, [1, 0, 0, 0, 0], [1, 1, 0, 0, 0], [1, 1, 1, 0, 0], [2, 2, 2, 0, 0], [2, 2, 0, 2, 2]])),
     ("no result here", None),
     (None, None),
 ]
@@ -80,9 +80,9 @@ def test_dark_and_light_themes_encode_equal(spark):
 
 def test_layout_and_grid_are_independent_searches(spark):
     # The stored grid is the first run of rows anywhere, here another game's.
-    df = spark.createDataFrame([(1, f"Other 1 4/6\n\n{G4}\nWordle 255 1/6\n\n{grid('22222')}")], "id long, message string")
+    df = spark.createDataFrame([(1, f"Other 1 4/6\n\n{G4}\nWordle 317 1/6\n\n{grid('22222')}")], "id long, message string")
     assert X.check_layout(df).first().layout_ok is True
-    assert X.extract_grids(df).first().grid == grid("01002")
+    assert X.extract_grids(df).first().grid == grid("10000")
 
 
 SIX_WIN = grid("00000", "10000", "11000", "11100", "22200", "22222")
@@ -118,11 +118,11 @@ def test_grid_json_round_trip(spark):
 def test_grid_from_json_reads_keys_in_order(spark):
     df = spark.createDataFrame(
         [('{"2": [2, 2, 2, 2, 2], "1": ["0", "1", "0", "0", "2"], "x": [9]}',), ('{"3": [0, 0, 0, 0, 0]}',),
-         ("{}",), ("not json",), (None,)],
+         ('{"note": "hi", "by": {"x": 1}, "n": 3, "1": [2.0, 2, 2, 2, "2"]}',), ("{}",), ("not json",), (None,)],
         "a string",
     )
     got = [r.g for r in df.select(C.grid_from_json("a").alias("g")).collect()]
-    assert got == [[[0, 1, 0, 0, 2], [2, 2, 2, 2, 2]], [[0, 0, 0, 0, 0]], [], None, None]
+    assert got == [[[0, 1, 0, 0, 2], [2, 2, 2, 2, 2]], [[0, 0, 0, 0, 0]], [[2, 2, 2, 2, 2]], [], None, None]
 
 
 def test_render_grid(spark):
@@ -135,10 +135,10 @@ def record(obj) -> bytes:
 
 
 POST = {
-    "id": 1234567890123456789,
-    "created_at": "Thu Feb 03 13:39:10 +0000 2022",
-    "user": {"id_str": "98765432", "screen_name": "someone", "created_at": "Mon Jan 01 00:00:00 +0000 2018"},
-    "text": f"Wordle 229 4/6\n\n{G4}",
+    "id": 1521000000000000123,
+    "created_at": "Sat May 07 08:15:42 +0000 2022",
+    "user": {"id_str": "40100200", "screen_name": "puzzle_fan", "created_at": "Tue Mar 03 10:20:30 +0000 2015"},
+    "text": f"Wordle 322 4/6\n\n{G4}",
     "lang": "en",
     "entities": {"hashtags": []},
     "geo": None,
@@ -159,31 +159,31 @@ def test_decode_records(spark):
     ]
     df = spark.createDataFrame([(p,) for p in payloads], "data binary")
     rows = P.decode_posts(df).collect()
-    assert rows[0].id == 1234567890123456789 and rows[0].message == POST["text"]
+    assert rows[0].id == 1521000000000000123 and rows[0].message == POST["text"]
     assert rows[1] == rows[0]
     for r in rows[2:7]:
         assert (r.id, r.created_at, r.user_id, r.message) == (None, None, None, None)
-    assert rows[7].id is None and rows[7].user_id == "98765432"
+    assert rows[7].id is None and rows[7].user_id == "40100200"
 
 
 def test_parsable_and_unparsable_records(spark):
-    bad = {**POST, "text": f"Wordle 229 THIS WON'T BE PARSED 4/6\n\n{G4}"}
+    bad = {**POST, "text": f"Wordle 322 in a hurry 4/6\n\n{G4}"}
     df = spark.createDataFrame([(record(POST),), (record(bad),)], "data binary")
     rows = R.process_posts(df).collect()
     assert len(rows) == 1
-    assert rows[0].attempts_count == 4 and rows[0].wordle_id == "229"
-    assert rows[0].created_at.isoformat() == "2022-02-03T13:39:10"
+    assert rows[0].attempts_count == 4 and rows[0].wordle_id == "322"
+    assert rows[0].created_at.isoformat() == "2022-05-07T08:15:42"
 
 
 @pytest.mark.parametrize(
     "text, ok",
     [
-        ("Thu Feb 03 13:39:10 +0000 2022", True),
-        ("Mon Feb 03 13:39:10 +0000 2022", True),
-        ("Thu Feb 30 13:39:10 +0000 2022", False),
-        ("Thu Feb 03 13:39:10 +0100 2022", False),
-        ("2022-02-03T13:39:10.000Z", False),
-        ("Thu Feb 3 13:39:10 +0000 2022", False),
+        ("Sat May 07 08:15:42 +0000 2022", True),
+        ("Mon May 07 08:15:42 +0000 2022", True),
+        ("Sat Feb 30 08:15:42 +0000 2022", False),
+        ("Sat May 07 08:15:42 +0100 2022", False),
+        ("2022-05-07T08:15:42.000Z", False),
+        ("Sat May 7 08:15:42 +0000 2022", False),
     ],
 )
 def test_parse_created_at(spark, text, ok):

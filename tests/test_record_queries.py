@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import brute as B
-from conftest import scale_dir
+from testpaths import scale_dir
 from rowcompare import norm, spark_rows
 from gridtally.plans import records
 

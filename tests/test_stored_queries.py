@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import scale_dir
+from testpaths import scale_dir
 from rowcompare import assert_same_rows, duck
 from gridtally.plans import dashboard, incremental, stored, stored_sql, summary_tables
 

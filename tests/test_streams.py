@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import scale_dir
+from testpaths import scale_dir
 from rowcompare import norm, spark_rows
 from gridtally.operators import posts as P
 from gridtally.operators import results as R
