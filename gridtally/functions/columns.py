@@ -196,6 +196,14 @@ def win_row() -> Column:
     return F.array(*[F.lit(v) for v in WIN_ROW])
 
 
+def grid_disagrees(attempts_count: str | Column, grid: str | Column) -> Column:
+    """Whether a grid cannot belong to its header: it is null, has another number of rows
+    than claimed, or claims a win (fewer than six attempts) without ending all green."""
+    n, g = col_of(attempts_count), col_of(grid)
+    ends_green = F.coalesce(F.try_element_at(g, F.lit(-1)) == win_row(), F.lit(False))
+    return g.isNull() | (F.size(g) != n) | ((n < 6) & ~ends_green)
+
+
 def score(attempts_count: str | Column, grid: str | Column, legacy_sixth_row: bool = False) -> Column:
     """Score of a result: the attempt count as text, or 'X' for a lost game.
 

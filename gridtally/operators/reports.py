@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally import schemas
+from gridtally.functions import columns as C
 from gridtally.operators import hours as H
 
 
@@ -72,3 +73,26 @@ def distribution_for_day(dist: DataFrame, day: dt.date) -> DataFrame:
 def distribution_for_hour(dist: DataFrame, hour: dt.datetime) -> DataFrame:
     """The score histogram of one hour, ordered by score ('1'..'6', then 'X')."""
     return _at(dist, hour).select("score", "score_total_count").orderBy("score")
+
+
+def hour_pages(stats: DataFrame, top: DataFrame, dist: DataFrame) -> DataFrame:
+    """The complete dashboard page of every hour in ``stats``, one row each.
+
+    Besides the hour's counters: ``top_results`` (grids as emoji text, in rank order), ``scores``
+    (the histogram) and ``day_totals`` (the running totals of all hours of its day).  Lists hold a
+    few grids, seven scores and 24 hours at most; they are empty, never null, where nothing occurred.
+    """
+    def listed(rows: DataFrame, key: str, name: str, order: str, *fields) -> DataFrame:
+        items = rows.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(F.col(order).alias("_order"), *fields))).alias("items"))
+        names = [n for n in items.schema["items"].dataType.elementType.names if n != "_order"]
+        return items.select(key, F.transform("items", lambda x: F.struct(*[x[n].alias(n) for n in names])).alias(name))
+
+    grids = listed(top, "hour_window", "top_results", "rank", C.render_grid("result").alias("result"), "total_count")
+    scores = listed(dist, "hour_window", "scores", "score", "score", "score_total_count")
+    days = stats.withColumn("day", F.to_date("hour_window"))
+    totals = listed(days, "day", "day_totals", "hour_window", F.date_format("hour_window", "HH:mm:ss").alias("hour"),
+                    "results_total_count", "unique_results_total_count")
+    pages = days.join(grids, "hour_window", "left").join(scores, "hour_window", "left").join(totals, "day")
+    return pages.select(
+        *schemas.STATS_COLUMNS, F.coalesce("top_results", F.array()).alias("top_results"),
+        F.coalesce("scores", F.array()).alias("scores"), "day_totals")

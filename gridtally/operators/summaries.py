@@ -393,10 +393,5 @@ def grid_consistency(results: DataFrame) -> DataFrame:
     )
     g = g.withColumn("grid_rows", F.when(F.col("attempts").isNotNull(), F.col("grid_rows")))
     g = g.withColumn("last_green", F.when(F.col("attempts").isNotNull(), F.coalesce("last_green", F.lit(False))))
-    flagged = (
-        F.col("attempts").isNull()
-        | (F.col("grid_rows") != F.col("attempts_count"))
-        | ((F.col("attempts_count") < 6) & ~F.col("last_green"))
-    )
-    return g.where(flagged).select("id", "processed_at", "attempts_count", "grid_rows", "last_green")
+    return g.where(C.grid_disagrees("attempts_count", "attempts")).select("id", "processed_at", "attempts_count", "grid_rows", "last_green")
 

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally import schemas
-from gridtally.config import materialized, new_work_dir, path_exists, use_utc
+from gridtally.config import materialize, materialized, new_work_dir, path_exists, use_utc
 from gridtally.functions import columns as C
 from gridtally.operators import extract as X
 from gridtally.operators import posts as P
 from gridtally.operators import quality as Q
 from gridtally.operators import results as R
+from gridtally.operators.recover import recover_results
 from gridtally.operators import summaries as S
 from gridtally.operators.rows import keep_rows
 from gridtally.plans import summary_tables as T
@@ -189,6 +190,15 @@ def require_fields(spark: SparkSession, data_dir: str, on_invalid: str = "drop",
     return spark.read.schema(quarantined.schema).parquet(path)
 
 
+def recover_lost_results(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Results that only the lenient reader finds, appended to the results table; returns those rows."""
+    location = location or new_work_dir(spark, "recovered")
+    rows = materialize(recover_results(_records(spark, data_dir)), "recovered_rows")
+    sinks.create_tables(spark, location)
+    sinks.append_results(rows, location)
+    return rows.drop("processed_at")
+
+
 def posts_to_hourly_stats(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Raw records to the results table and the three summary tables in one batch job;
     returns the stats_hourly rows."""

@@ -19,6 +19,7 @@ from gridtally.operators import hours as H
 from gridtally.operators.extract import own_grid
 from gridtally.operators import results as R
 from gridtally.operators import summaries as S
+from gridtally.operators.trust import judge_results
 from gridtally.sources import tables
 
 
@@ -107,6 +108,18 @@ def misattributed_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.where(differs).select("id", "processed_at", "attempts", "own")
 
 
+def trusted_player_results(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """One believable result per player and puzzle; all other rows get a reason.
+
+    Writes whole rows to ``judged_results``, whose folder ``trusted=true`` holds
+    the trusted ones and ``trusted=false`` those set aside.
+    """
+    judged = judge_results(stored_results(spark, data_dir)).withColumn("trusted", F.col("reason").isNull())
+    path = f"{location or new_work_dir(spark, 'trusted')}/judged_results"
+    judged.write.mode("overwrite").partitionBy("trusted").parquet(path)
+    return spark.read.schema(judged.schema).parquet(path).select("id", "processed_at", "user_id", "puzzle", "reason")
+
+
 # ------------------------------------------------------------------ hourly summaries
 
 

@@ -23,6 +23,7 @@ from gridtally import schemas
 from gridtally.config import materialize, new_work_dir, use_utc
 from gridtally.functions import columns as C
 from gridtally.operators import hours as H
+from gridtally.operators import reports
 from gridtally.operators import results as R
 from gridtally.operators import summaries as S
 from gridtally.sources import sinks, tables
@@ -172,3 +173,10 @@ def late_rows_refresh(spark: SparkSession, data_dir: str, location: str | None =
     """Hours whose summaries missed late stored rows, recomputed and replaced."""
     location = location or new_work_dir(spark, "late_rows_refresh")
     return refresh_late_rows(spark, _stored(spark, data_dir), location)
+
+
+def publish_dashboard_pages(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Fills the summary tables, then builds every hour's dashboard page from these tables alone."""
+    location = location or new_work_dir(spark, "pages")
+    backfill(spark, _stored(spark, data_dir), location)
+    return reports.hour_pages(*[sinks.read_table(spark, location, name) for name in (STATS, TOP, DISTRIBUTION)])

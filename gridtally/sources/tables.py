@@ -17,6 +17,7 @@ from gridtally import schemas
 from gridtally.config import path_exists
 
 POST_RECORDS = "post_records"
+SHARDED_RECORDS = "sharded_records"
 ARCHIVE_LINES = "archive_lines"
 RESULT_ROWS = "result_rows"
 
@@ -29,8 +30,9 @@ def _as_utc_timestamps(df: DataFrame, *names: str) -> DataFrame:
     return df.withColumns({n: F.col(n).cast("timestamp") for n in names})
 
 
-def read_post_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = spark.read.parquet(table_path(data_dir, POST_RECORDS))
+def read_post_records(spark: SparkSession, data_dir: str, name: str = POST_RECORDS) -> DataFrame:
+    """Records of a message stream; ``SHARDED_RECORDS`` names one that several shards deliver."""
+    df = spark.read.parquet(table_path(data_dir, name))
     return _as_utc_timestamps(df, "arrival_ts")
 
 
