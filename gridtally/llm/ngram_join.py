@@ -99,14 +99,11 @@ def prefix_length(n: int, least: int) -> int:
 
 
 def _prefixes(frequencies: np.ndarray):
-    """The first shingles of each document, rare ones first, with their positions.
-
-    ``short`` positions suffice for the smaller set of a pair, which needs an overlap of 8/9 of its size.
-    """
+    """The first shingles of each document, rare ones first, with their positions."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch, text=1):
-                grams, sizes, n, short = [], [], [], []
+                grams, sizes, n = [], [], []
                 for s in shingle_sets(chunk.column(1)):
                     least = -(-PERCENT * len(s) // 100)
                     length = prefix_length(len(s), least) if len(s) else 0
@@ -114,13 +111,13 @@ def _prefixes(frequencies: np.ndarray):
                     grams.append(s[order])
                     sizes.append(length)
                     n.append(len(s))
-                    short.append(prefix_length(len(s), -(-2 * PERCENT * len(s) // (100 + PERCENT))))
                 position = np.concatenate([np.arange(x) for x in sizes]).astype(np.int32)
+                # What changes from row to row stands together, which compresses better in the shuffle.
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate(grams).astype(np.int64)),
                     chunk.column(0).take(pa.array(np.repeat(np.arange(len(sizes)), sizes))),
-                    pa.array(np.repeat(n, sizes).astype(np.int32)), pa.array(position),
-                    pa.array(position < np.repeat(short, sizes))], names=["gram", "doc_id", "n", "position", "short"])
+                    pa.array(np.repeat(n, sizes).astype(np.int32)),
+                    pa.array(np.concatenate(grams).astype(np.int64)), pa.array(position)],
+                    names=["doc_id", "n", "gram", "position"])
     return task
 
 
@@ -154,12 +151,14 @@ def _may_link(a: str, b: str) -> Column:
     """Size and position filters for two documents that share a shingle: can the overlap still be large enough?
 
     They hold for the first shingle that a pair shares, so a linked pair passes at one shingle at least.
+    The smaller set of a pair needs an overlap of 8/9 of its size, so its shared shingle comes early.
     """
     n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
     rest = F.least(n_a - F.col(f"{a}.position"), n_b - F.col(f"{b}.position"))
-    smaller_short = F.when(n_a < n_b, F.col(f"{a}.short")).when(n_b < n_a, F.col(f"{b}.short")).otherwise(
-        F.col(f"{a}.short") | F.col(f"{b}.short"))
-    return (100 * F.least(n_a, n_b) >= PERCENT * F.greatest(n_a, n_b)) & smaller_short & (
+    early_a, early_b = (
+        (100 + PERCENT) * F.col(f"{x}.position") <= (100 - PERCENT) * F.col(f"{x}.n") for x in (a, b))
+    smaller_early = F.when(n_a < n_b, early_a).when(n_b < n_a, early_b).otherwise(early_a | early_b)
+    return (100 * F.least(n_a, n_b) >= PERCENT * F.greatest(n_a, n_b)) & smaller_early & (
         (100 + PERCENT) * rest >= PERCENT * (n_a + n_b))
 
 
@@ -219,14 +218,14 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     covered = copies.join(single, "doc_id", "left_semi").select("doc_id")
 
     by_gram = Window.partitionBy("gram")
-    postings = known.mapInArrow(_prefixes(frequencies), "gram long, doc_id long, n int, position int, short boolean")
+    postings = known.mapInArrow(_prefixes(frequencies), "doc_id long, n int, gram long, position int")
     postings = materialize(
         postings.withColumn("low", F.min("doc_id").over(by_gram)).withColumn("high", F.max("doc_id").over(by_gram))
         .where("low != high").drop("low", "high").join(covered, "doc_id", "left_anti"), "join-postings")
 
     # First round: each list against one member of similar size.
     band = F.floor(F.log("n") / -np.log(PERCENT / 100))
-    chosen = F.min_by(F.struct("doc_id", "n", "position", "short"), F.xxhash64("doc_id", F.pmod("gram", F.lit(PIVOTS))))
+    chosen = F.min_by(F.struct("doc_id", "n", "position"), F.xxhash64("doc_id", F.pmod("gram", F.lit(PIVOTS))))
     lists = postings.withColumn("pivot", chosen.over(Window.partitionBy("gram", band)))
     lists = lists.select(F.struct(*postings.columns).alias("x"), F.col("pivot").alias("y"))
     pairs = lists.where(F.col("x.doc_id") != F.col("y.doc_id")).where(_may_link("x", "y")).select(
@@ -237,8 +236,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     # Second round: lists that still hold several groups; the largest group's members need no comparison with each other.
     sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
+    members = groups.join(sizes, "component").withColumnRenamed("node", "doc_id")
     labelled = (
-        postings.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").join(sizes, "component", "left")
+        postings.join(members, "doc_id", "left")
         .withColumn("component", F.coalesce("component", "doc_id")).withColumn("members", F.coalesce("members", F.lit(1)))
         .withColumn("largest", F.max_by("component", F.struct("members", "component")).over(by_gram))
         .withColumn("lowest", F.min("component").over(by_gram)).withColumn("highest", F.max("component").over(by_gram))
