@@ -1,4 +1,4 @@
-"""Trusted and recovered results, capture gaps and dashboard pages against plain-Python versions."""
+"""Trusted and recovered results and capture gaps against plain-Python versions; dashboard pages against the hourly jobs."""
 
 from __future__ import annotations
 
