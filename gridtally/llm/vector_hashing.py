@@ -28,27 +28,40 @@ LINES = 40
 COLLISIONS = 0.6
 #: Half the window's width, in standard deviations of a projected difference at the radius searched.
 WINDOW = 1.0
+#: Queries whose collisions are counted at once.
+QUERY_ROWS = 32
 #: The first radius on the unit sphere, and the factor between radii.
 FIRST_RADIUS, WIDEN = 0.7, 1.15
+#: More than the error of two unit vectors' inner product in single precision.
+ROUNDING = 1e-4
 
 FOUND = "query_id long, vec_id long, score double"
 
 
-def _nearest(query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The k best of some vectors: their positions and scores.  Equal vectors get equal scores."""
-    rough = vectors @ query
-    rough[ids == own] = -np.inf
-    if len(ids) > k:
-        kth = np.partition(rough, -k)[-k]
-        near = np.flatnonzero(rough >= kth - 1e-9 * max(1.0, abs(kth))) if np.isfinite(kth) else np.arange(len(ids))
-    else:
-        near = np.arange(len(ids))
-    near = near[ids[near] != own]
+def _nearest(
+    query: np.ndarray, vectors: np.ndarray, rough: np.ndarray, ids: np.ndarray, at: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The k best of the vectors ``at``: their positions and exact scores, given scores in single precision."""
+    near = at[rough >= np.partition(rough, -k)[-k] - ROUNDING] if len(at) > k else at
     scores = (vectors[near] * query).sum(axis=1)
     order = np.lexsort((ids[near], -scores))[:k]
     return near[order], scores[order]
 
 
+def collision_counts(arrays: np.ndarray, ranks: np.ndarray, centres: np.ndarray, width: float) -> np.ndarray:
+    """For each query and vector, on how many lines the vector lies within ``width`` of the query.
+
+    A window is a range of places in a line's sorted array; ``ranks`` has each vector's place there.
+    """
+    counts = np.zeros((centres.shape[1], ranks.shape[1]), np.uint8)
+    for array, rank, centre in zip(arrays, ranks, centres):
+        first = np.searchsorted(array, centre - width).astype(np.uint16)[:, None]
+        end = np.searchsorted(array, centre + width, side="right").astype(np.uint16)[:, None]
+        # Places before the window wrap around to large unsigned numbers.
+        counts += (rank - first < end - first).view(np.uint8)
+    return counts
+
+
 def search_chunk(
     ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, seed: int = 7
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -57,24 +70,30 @@ def search_chunk(
     unit = vectors / longest
     extra = np.sqrt(np.maximum(0, 1 - (unit ** 2).sum(axis=1, keepdims=True)))
     lines = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, LINES))
-    placed = unit @ lines[:-1] + extra * lines[-1]
-    order = np.argsort(placed, axis=0).T.astype(np.int32)
-    arrays = np.sort(placed, axis=0).T
-    centres = queries / np.sqrt((queries ** 2).sum(axis=1, keepdims=True)) @ lines[:-1]
-    radii = [r for n in range(99) if (r := FIRST_RADIUS * WIDEN ** n) < 2] + [np.inf]
-    edges = np.array([[np.searchsorted(a, [c - r * WINDOW, c + r * WINDOW]) for a, c in zip(arrays, centres.T)] for r in radii])
-    needed = int(np.ceil(COLLISIONS * LINES))
-    for q, query in enumerate(queries):
-        size = np.sqrt((query ** 2).sum())
-        for radius, edge in zip(radii, edges[:, :, :, q]):
-            collided = np.bincount(
-                np.concatenate([line[a:b] for line, (a, b) in zip(order, edge)]), minlength=len(ids)) >= needed
-            at = np.flatnonzero(collided)
-            found, scores = _nearest(query, vectors[at], ids[at], query_ids[q], k)
-            # The inner product that belongs to this radius on the sphere.
-            if len(found) == k and scores[-1] >= (1 - radius ** 2 / 2) * size * longest:
-                break
-        yield q, ids[at[found]], scores
+    placed = (unit @ lines[:-1] + extra * lines[-1]).T
+    order = np.argsort(placed, axis=1)
+    arrays = np.take_along_axis(placed, order, axis=1)
+    ranks = np.empty(order.shape, np.uint16)
+    np.put_along_axis(ranks, order, np.arange(len(ids), dtype=np.uint16)[None], axis=1)
+    sizes = np.sqrt((queries ** 2).sum(axis=1))
+    directions = queries / sizes[:, None]
+    centres = (directions @ lines[:-1]).T
+    single, directions = unit.astype(np.float32), directions.astype(np.float32)
+    open_queries = np.arange(len(queries))
+    for radius in [*(r for n in range(99) if (r := FIRST_RADIUS * WIDEN ** n) < 2), np.inf]:
+        unanswered = []
+        for start in range(0, len(open_queries), QUERY_ROWS):
+            some = open_queries[start:start + QUERY_ROWS]
+            collisions = collision_counts(arrays, ranks, centres[:, some], radius * WINDOW)
+            for q, collided in zip(some, collisions >= COLLISIONS * LINES):
+                at = np.flatnonzero(collided & (ids != query_ids[q]))
+                near, scores = _nearest(queries[q], vectors, single[at] @ directions[q], ids, at, k)
+                # The inner product that belongs to this radius on the sphere.
+                if radius == np.inf or len(near) == k and scores[-1] >= (1 - radius ** 2 / 2) * sizes[q] * longest:
+                    yield q, ids[near], scores
+                else:
+                    unanswered.append(q)
+        open_queries = np.array(unanswered, int)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
