@@ -47,12 +47,13 @@ def file_stream_path(spark: SparkSession, path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def stream_post_records(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The message stream as a streaming DataFrame, from its earliest record."""
+def stream_post_records(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
+                        name: str = POST_RECORDS) -> DataFrame:
+    """A message stream as a streaming DataFrame, from its earliest record."""
     reader = spark.readStream.schema(on_disk_schema(schemas.POST_RECORDS, "arrival_ts"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = file_stream_path(spark, table_path(data_dir, POST_RECORDS))
+    path = file_stream_path(spark, table_path(data_dir, name))
     return _as_utc_timestamps(reader.parquet(path), "arrival_ts")
 
 
