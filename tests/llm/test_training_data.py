@@ -12,6 +12,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from gridtally.llm import (
     main_text, mixing, ngram_join, packing, range_coder, secrets, token_files, token_rollups, tokens, topk_search, toxicity,
@@ -41,9 +42,12 @@ def encode():
 
 
 def test_pieces_encode_like_whole_texts(encode):
+    whole = Tokenizer.from_file(tokens.tokenizer_path())
+    whole.encode_special_tokens = True  # names of control tokens in a text are ordinary text
     ids, bounds = encode.encode(pa.array(TEXTS))
     for i, text in enumerate(TEXTS):
-        assert ids[bounds[i]:bounds[i + 1]].tolist() == encode.tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert ids[bounds[i]:bounds[i + 1]].tolist() == whole.encode(text or "", add_special_tokens=False).ids
+    assert whole.token_to_id("<|endoftext|>") not in ids
 
 
 def test_range_coder_round_trip():
