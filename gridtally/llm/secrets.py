@@ -1,7 +1,7 @@
 """Finds secrets in texts: fixed patterns, and a character network for what they miss.
 
-The patterns' findings always stand.  Every other long run of letters and
-digits is a candidate; a small convolutional network reads it together with the
+The patterns' findings always stand.  Every long run of letters and digits that
+they do not cover from end to end is a candidate; a small convolutional network reads it together with the
 characters around it.  The network learns from labelled findings; part of them
 is held out to turn its output into probabilities and to set the threshold,
 the highest one that still finds the required share of secrets.
@@ -52,6 +52,15 @@ def pattern_spans(text: str) -> list[Span]:
     return [span for _, _, span in sorted(found)]
 
 
+def covered(start: int, end: int, spans: list[Span]) -> bool:
+    """Whether the spans, given by start, leave nothing open between start and end."""
+    for _, a, b in spans:
+        if a > start or start >= end:
+            break
+        start = max(start, b)
+    return start >= end
+
+
 def window(text: str, start: int, end: int) -> list[int]:
     """The candidate and its surroundings as symbol numbers; 0 fills up, 96 is any character beyond ASCII."""
     parts = (text[max(0, start - BEFORE):start].rjust(BEFORE, "\0"), text[start:min(end, start + INSIDE)].ljust(INSIDE, "\0"),
@@ -122,11 +131,11 @@ def secret_network() -> CharacterNetwork:
 
 
 def all_spans(texts: list[str], net: CharacterNetwork) -> list[list[Span]]:
-    """Pattern findings of each text and the candidates outside them that the network takes for secrets."""
+    """Pattern findings of each text and the candidates not covered by them that the network takes for secrets."""
     spans = [pattern_spans(t) for t in texts]
     candidates = [
         (i, m.start(), m.end()) for i, t in enumerate(texts) for m in CANDIDATE.finditer(t)
-        if not any(a < m.end() and m.start() < b for _, a, b in spans[i])
+        if not covered(m.start(), m.end(), spans[i])
     ]
     for start in range(0, len(candidates), 4096):
         some = candidates[start:start + 4096]

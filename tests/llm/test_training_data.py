@@ -160,6 +160,15 @@ def test_secrets_are_found_and_removed(documents):
     assert secrets.redact_documents(documents, net).count() == documents.count()
 
 
+def test_secrets_that_a_pattern_finds_in_part_are_removed_whole():
+    net = secrets.secret_network()
+    pair = f"AKIA{'Q7ZK' * 4}/wJ4rXUt8nFEMIk7MDENGbPxRfi3CYzEXAMP1eKeY"  # made up for this test
+    mixed = f"Xk9Qz7LmW{'0123456789abcdef' * 2}Rt5YbN2Vc"  # made up for this test
+    for kind, text in (("access", f"auth_key = {pair} end"), ("hex", f"auth_key = {mixed} end")):
+        spans = secrets.all_spans([text], net)[0]
+        assert kind in [k for k, _, _ in spans] and secrets.redact(text, spans) == "auth_key = [removed] end"
+
+
 def test_toxicity_catches_held_out_texts_and_spares_group_mentions(spark):
     rows = []
     for i in range(400):
