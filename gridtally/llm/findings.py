@@ -21,6 +21,9 @@ LETTERS = "abcdefghijklmnopqrstuvwxyz"
 ALPHABETS = [HEX, LETTERS + LETTERS.upper() + DIGITS, LETTERS + LETTERS.upper() + DIGITS + "+/", LETTERS.upper() + "234567"]
 #: Starts that issuers give to their keys.
 STARTS = ["", "", "", "sk_live_", "ghp_", "xoxb-", "glpat-", "AIza"]
+#: Passwords that people choose are short, and some have signs or no digits.
+PASSWORDS = [LETTERS + LETTERS.upper() + DIGITS, LETTERS + LETTERS.upper() + DIGITS + "!#$%&*+-@^_", LETTERS + DIGITS, LETTERS]
+ASSIGNMENTS = [s for s in SEPARATORS if s != " "]
 
 
 def _drawn(rng: np.random.Generator, alphabet: str, low: int, high: int) -> str:
@@ -46,13 +49,53 @@ def _harmless_value(rng: np.random.Generator) -> str:
     return _drawn(rng, HEX, 32, 41)
 
 
+def _path(rng: np.random.Generator) -> str:
+    return rng.choice(["/", "-"]).join(_word(rng) for _ in range(rng.integers(3, 16)))
+
+
+def _short_harmless_value(rng: np.random.Generator) -> str:
+    kind = rng.integers(7)
+    if kind == 0:
+        return _drawn(rng, LETTERS, 8, 16)
+    if kind == 1:
+        return "-".join(_drawn(rng, DIGITS, n, n + 1) for n in (4, 2, 2))
+    if kind == 2:
+        return f"{_drawn(rng, LETTERS, 4, 9)}{rng.choice(['_', '-', ''])}{_drawn(rng, DIGITS, 1, 4)}.{_drawn(rng, LETTERS, 2, 5)}"
+    if kind == 3:
+        return _drawn(rng, DIGITS, 8, 16)
+    if kind == 4:
+        return str(rng.choice(list("=-*_.#~"))) * int(rng.integers(8, 60))
+    if kind == 5:
+        return _drawn(rng, LETTERS, 4, 9) + _drawn(rng, LETTERS, 4, 9).title()
+    return rng.choice(["_", "-", "/", "."]).join(_drawn(rng, LETTERS, 4, 9) for _ in range(2))
+
+
+def _finding(rng: np.random.Generator, is_secret: int) -> tuple[str, str]:
+    """What stands right before a value, and the value: a long one, one behind a path or a key id, or a short one."""
+    kind = rng.integers(4)
+    name, separator = rng.choice(SECRET_NAMES if is_secret else HARMLESS_NAMES), rng.choice(SEPARATORS)
+    if kind == 0:
+        if not is_secret and rng.integers(2):
+            name = _word(rng)
+        value = _drawn(rng, rng.choice(PASSWORDS), 8, 20) if is_secret else _short_harmless_value(rng)
+        return name + rng.choice(ASSIGNMENTS), value
+    if kind == 1:
+        before = rng.choice([f"https://{_word(rng)}.", rng.choice(HARMLESS_NAMES) + separator, ""])
+        if not is_secret:
+            return before, f"{_path(rng)}/{_drawn(rng, DIGITS, 1, 7)}"
+        start = _path(rng) if rng.integers(3) else _drawn(rng, LETTERS.upper() + DIGITS, 12, 24)
+        return before, f"{start}/{_drawn(rng, ALPHABETS[rng.integers(1, 3)], 20, 50)}"
+    if is_secret:
+        return name + separator, rng.choice(STARTS) + _drawn(rng, rng.choice(ALPHABETS), 20, 50)
+    return name + separator, _harmless_value(rng)
+
+
 def labelled_findings(count: int, seed: int = 11) -> tuple[list[tuple[str, int, int]], np.ndarray]:
     """Texts with the start and end of a candidate in each, and whether it is a secret (1) or harmless (0)."""
     rng = np.random.default_rng(seed)
     found, secret = [], rng.integers(0, 2, count)
     for is_secret in secret:
-        value = (rng.choice(STARTS) + _drawn(rng, rng.choice(ALPHABETS), 20, 50)) if is_secret else _harmless_value(rng)
-        name = rng.choice(SECRET_NAMES if is_secret else HARMLESS_NAMES)
-        before = " ".join(_word(rng) for _ in range(6)) + f" {name}{rng.choice(SEPARATORS)}"
+        name, value = _finding(rng, is_secret)
+        before = " ".join(_word(rng) for _ in range(6)) + f" {name}"
         found.append((before + value + rng.choice([" ", '" ', "' ", ". "]) + _word(rng), len(before), len(before) + len(value)))
     return found, secret

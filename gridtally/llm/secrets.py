@@ -1,7 +1,8 @@
 """Finds secrets in texts: fixed patterns, and a character network for what they miss.
 
 The patterns' findings always stand.  Every long run of letters and digits that
-they do not cover from end to end is a candidate; a small convolutional network reads it together with the
+they do not cover from end to end is a candidate, and so is every shorter value
+after an assignment sign; a small convolutional network reads it together with the
 characters around it.  The network learns from labelled findings; part of them
 is held out to turn its output into probabilities and to set the threshold,
 the highest one that still finds the required share of secrets.
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +33,12 @@ PATTERNS = [
 ]
 LEARNED = "learned"
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
+#: What follows an assignment sign, up to white space, a quote, a bracket, a comma or a semicolon.
+ASSIGNED = re.compile(r"""[:=](?!//)\x20*["']?([!#-&*+./0-9:=?-Z\\^_a-z|~-]{8,})""")
 REDACTED = "[removed]"
 
-#: Characters read before a candidate, of it, and after it.
-BEFORE, INSIDE, AFTER = 24, 40, 8
+#: Characters read before a candidate, of it at once, and after it; a longer one is read in steps of STRIDE.
+BEFORE, INSIDE, AFTER, STRIDE = 24, 40, 8, 20
 WIDTH, FILTERS = 5, 16
 SYMBOLS = 97
 FINDINGS, HELD_OUT, EPOCHS, BATCH = 6000, 1500, 8, 64
@@ -61,11 +65,20 @@ def covered(start: int, end: int, spans: list[Span]) -> bool:
     return start >= end
 
 
-def window(text: str, start: int, end: int) -> list[int]:
-    """The candidate and its surroundings as symbol numbers; 0 fills up, 96 is any character beyond ASCII."""
-    parts = (text[max(0, start - BEFORE):start].rjust(BEFORE, "\0"), text[start:min(end, start + INSIDE)].ljust(INSIDE, "\0"),
-             text[end:end + AFTER].ljust(AFTER, "\0"))
-    return [0 if c == "\0" else min(max(ord(c) - 31, 1), SYMBOLS - 1) for c in "".join(parts)]
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Start and end of all long runs and assigned values, each once."""
+    return sorted({*(m.span() for m in CANDIDATE.finditer(text)), *(m.span(1) for m in ASSIGNED.finditer(text))})
+
+
+def windows(text: str, start: int, end: int) -> Iterator[list[int]]:
+    """The candidate part by part, each with the candidate's surroundings, as symbol numbers.
+
+    0 fills up, 96 is any character beyond ASCII.
+    """
+    before, after = text[max(0, start - BEFORE):start].rjust(BEFORE, "\0"), text[end:end + AFTER].ljust(AFTER, "\0")
+    for at in range(start, max(start + 1, end - INSIDE + STRIDE), STRIDE):
+        part = before + text[at:min(end, at + INSIDE)].ljust(INSIDE, "\0") + after
+        yield [0 if c == "\0" else min(max(ord(c) - 31, 1), SYMBOLS - 1) for c in part]
 
 
 @dataclass
@@ -95,15 +108,23 @@ class CharacterNetwork:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.output(symbols) + self.shift, -50, 50)))
 
 
-def train_network(windows: np.ndarray, secret: np.ndarray, seed: int = 5) -> CharacterNetwork:
-    """Fits, calibrates and sets the threshold; the last HELD_OUT findings serve only for the latter two."""
+def train_network(parts: np.ndarray, finding: np.ndarray, secret: np.ndarray, seed: int = 5) -> CharacterNetwork:
+    """Fits, calibrates and sets the threshold; the last HELD_OUT findings serve only for the latter two.
+
+    ``finding`` (ascending) says to which finding each part belongs.  The part with the highest output stands for it.
+    """
     rng = np.random.default_rng(seed)
     net = CharacterNetwork(rng.normal(0, 0.1, (WIDTH, SYMBOLS, FILTERS)), np.zeros(FILTERS), rng.normal(0, 0.3, (3, FILTERS)))
-    known = len(windows) - HELD_OUT
+    known = len(secret) - HELD_OUT
+    last = np.searchsorted(finding, np.arange(len(secret)), "right") - 1
+
+    def strongest() -> np.ndarray:
+        return parts[np.lexsort((net.output(parts), finding))[last]]
+
     for epoch in range(EPOCHS):
-        rate = 0.3 / (1 + epoch)
+        rate, shown = 0.3 / (1 + epoch), strongest()
         for some in np.array_split(rng.permutation(known), max(1, known // BATCH)):
-            symbols = windows[some]
+            symbols = shown[some]
             features, at = net.features(symbols)
             total = np.einsum("nrf,rf->n", features, net.weights) + net.bias
             error = (1 / (1 + np.exp(-np.clip(total, -50, 50))) - secret[some]) / len(some)
@@ -114,12 +135,13 @@ def train_network(windows: np.ndarray, secret: np.ndarray, seed: int = 5) -> Cha
             for j in range(WIDTH):
                 seen = symbols[np.arange(len(some))[:, None, None], at + j]
                 np.subtract.at(net.filters[j], (seen, np.arange(FILTERS)), rate * back)
-    output, truth = net.output(windows[known:]), secret[known:]
+    held_out, truth = strongest()[known:], secret[known:]
+    output = net.output(held_out)
     for _ in range(200):
         error = 1 / (1 + np.exp(-np.clip(net.slope * output + net.shift, -50, 50))) - truth
         net.slope -= 0.1 * (error * output).mean() / max(1.0, (output ** 2).mean())
         net.shift -= 0.1 * error.mean()
-    chances = np.sort(net.probabilities(windows[known:])[truth == 1])
+    chances = np.sort(net.probabilities(held_out)[truth == 1])
     net.threshold = float(chances[int((1 - RECALL) * len(chances))])
     return net
 
@@ -127,22 +149,22 @@ def train_network(windows: np.ndarray, secret: np.ndarray, seed: int = 5) -> Cha
 def secret_network() -> CharacterNetwork:
     """The network trained on the labelled findings; the same each time."""
     found, secret = labelled_findings(FINDINGS)
-    return train_network(np.array([window(*x) for x in found]), secret)
+    parts = [list(windows(*x)) for x in found]
+    return train_network(np.concatenate(parts), np.repeat(np.arange(len(parts)), [len(p) for p in parts]), secret)
 
 
 def all_spans(texts: list[str], net: CharacterNetwork) -> list[list[Span]]:
     """Pattern findings of each text and the candidates not covered by them that the network takes for secrets."""
     spans = [pattern_spans(t) for t in texts]
-    candidates = [
-        (i, m.start(), m.end()) for i, t in enumerate(texts) for m in CANDIDATE.finditer(t)
-        if not covered(m.start(), m.end(), spans[i])
-    ]
-    for start in range(0, len(candidates), 4096):
-        some = candidates[start:start + 4096]
-        chances = net.probabilities(np.array([window(texts[i], a, b) for i, a, b in some]))
-        for (i, a, b), chance in zip(some, chances):
-            if chance >= net.threshold:
-                spans[i].append((LEARNED, a, b))
+    open_runs = [(i, a, b) for i, t in enumerate(texts) for a, b in candidates(t) if not covered(a, b, spans[i])]
+    parts = ((n, part) for n, (i, a, b) in enumerate(open_runs) for part in windows(texts[i], a, b))
+    chances = np.zeros(len(open_runs))
+    while some := list(islice(parts, 4096)):
+        numbers, symbols = zip(*some)
+        np.maximum.at(chances, np.array(numbers), net.probabilities(np.array(symbols)))
+    for (i, a, b), chance in zip(open_runs, chances):
+        if chance >= net.threshold:
+            spans[i].append((LEARNED, a, b))
     order = {kind: k for k, kind in enumerate([*(p[0] for p in PATTERNS), LEARNED])}
     return [sorted(s, key=lambda x: (x[1], order[x[0]])) for s in spans]
 

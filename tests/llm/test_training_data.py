@@ -169,6 +169,16 @@ def test_secrets_that_a_pattern_finds_in_part_are_removed_whole():
         assert kind in [k for k, _, _ in spans] and secrets.redact(text, spans) == "auth_key = [removed] end"
 
 
+def test_keys_behind_paths_and_short_passwords_are_found():
+    path = "services/of/many/words/that/say/nothing/of/note"
+    texts = [  # all made up for this test
+        f"see https://hooks.example.com/{path}/7 there", f"see https://hooks.example.com/{path}/qX9vT2mLp8Rk3Wz7Yb5Nc1Hd there",
+        "we set db_pass = hT7kQ2mZ9xLw there", "the title: conversation there",
+    ]
+    spans = secrets.all_spans(texts, secrets.secret_network())
+    assert [[t[a:b][-12:] for _, a, b in s] for t, s in zip(texts, spans)] == [[], ["3Wz7Yb5Nc1Hd"], ["hT7kQ2mZ9xLw"], []]
+
+
 def test_toxicity_catches_held_out_texts_and_spares_group_mentions(spark):
     rows = []
     for i in range(400):
