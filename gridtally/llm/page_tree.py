@@ -9,6 +9,8 @@ from html import unescape
 #: Elements without an end tag, and those whose contents are no text of the page.
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = set("head script style template noscript iframe object svg textarea select title".split())
+#: Start tags that leave an open head open; any other one ends it, as text does.
+IN_HEAD = set("html head base link meta noscript script style template title".split())
 RAW = set("script style textarea title iframe noscript".split())
 #: Elements that stand within a line of text.
 INLINE = set(
@@ -55,6 +57,8 @@ def parse_page(html: str) -> Page:
     open_tags, open_blocks, text = ["html"], [0], []
 
     def add_text(piece: str) -> None:
+        if open_tags[-1] == "head" and piece.strip():
+            close("head")
         if piece and not HIDDEN.intersection(open_tags):
             piece = unescape(piece)
             text.append(piece)
@@ -86,6 +90,8 @@ def parse_page(html: str) -> Page:
             if tag in open_tags[1:]:
                 close(tag)
             continue
+        if tag not in IN_HEAD and "head" in open_tags and "template" not in open_tags:
+            close("head")
         if tag in VOID:
             text.append(" ")
             continue

@@ -15,7 +15,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from gridtally.llm import (
-    main_text, mixing, ngram_join, packing, range_coder, secrets, token_files, token_rollups, tokens, topk_search, toxicity,
+    main_text, mixing, ngram_join, packing, page_tree, range_coder, secrets, token_files, token_rollups, tokens, topk_search, toxicity,
     vector_hashing,
 )
 
@@ -199,6 +199,12 @@ def test_main_text_of_a_page():
     assert main_text.main_texts([page, ""], main_text.train_model()) == ["A & B\n\nFirst line goes on\n\nSecond.", ""]
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<img src=a.png>", ""])
+def test_a_head_without_end_tag_hides_no_text(start):
+    page = page_tree.parse_page(f"<!doctype html><html><head><meta charset=utf-8><title>T</title><style>p{{}}</style>\n{start}Some text")
+    assert [text for _, text in page.blocks] == ["Some text"]
+
+
 def test_empty_tables(spark, documents, tmp_path):
     none = documents.where("false")
     assert ngram_join.similar_groups(none).count() == 0 and packing.pack_documents(none).count() == 0
