@@ -7,8 +7,9 @@ A store has two tables, each with one folder per batch:
 * ``totals``: the ledger's rows summed by source, language and version.
 
 Totals are additive, so the current ones are the sum over all batches.  A
-batch is computed against all other batches and written over its own folders:
-running it again after a failure, or twice, changes nothing.
+batch is computed against those committed before it.  What it has written
+completely stays as it is: running any batch again changes nothing, and after a
+failure only what is missing is written.
 """
 
 from __future__ import annotations
@@ -56,8 +57,22 @@ def commit_batch(
     """Adds new and revised documents, and takes out those whose doc_id is in ``deleted``.
 
     A revised document replaces its old count of the same tokenizer version.  Within a batch each doc_id
-    counts once; a document that is both changed and deleted is deleted.
+    counts once; a document that is both changed and deleted is deleted.  A name that is already committed
+    is skipped, so later changes need a batch of their own.
     """
+    ledger, totals = (f"{location}/{table}/batch={batch}" for table in ("ledger", "totals"))
+    if not path_exists(spark, f"{ledger}/_SUCCESS"):
+        _write_ledger(spark, location, batch, changed, deleted, tokenizer_file, version)
+    if not path_exists(spark, f"{totals}/_SUCCESS"):
+        spark.read.schema(LEDGER).parquet(ledger).groupBy(*GROUP).agg(
+            F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")
+        ).write.mode("overwrite").parquet(totals)
+
+
+def _write_ledger(
+    spark: SparkSession, location: str, batch: str, changed: DataFrame, deleted: DataFrame | None,
+    tokenizer_file: str | None, version: str,
+) -> None:
     new = token_counts(changed, tokenizer_path(tokenizer_file), version)
     first = F.min_by(F.struct("source", "lang", "documents", "tokens"), F.xxhash64("source", "lang", "tokens"))
     new = new.groupBy("doc_id", GROUP[2]).agg(first.alias("row")).select("doc_id", GROUP[2], "row.*")
@@ -78,9 +93,6 @@ def commit_batch(
     )
     new.select(*columns).unionByName(replaced.select(*columns)).write.mode("overwrite").parquet(
         f"{location}/ledger/batch={batch}")
-    spark.read.schema(LEDGER).parquet(f"{location}/ledger/batch={batch}").groupBy(*GROUP).agg(
-        F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")
-    ).write.mode("overwrite").parquet(f"{location}/totals/batch={batch}")
 
 
 def current_totals(spark: SparkSession, location: str) -> DataFrame:

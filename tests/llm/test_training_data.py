@@ -100,6 +100,8 @@ def test_rollups_follow_changes_and_repeated_commits(spark, documents, tmp_path)
     for _ in range(2):
         token_rollups.commit_batch(spark, str(tmp_path), "2", revised, deleted=documents.where("doc_id = 5"))
         assert totals() == {("z", "en"): (1, 3)}
+    token_rollups.commit_batch(spark, str(tmp_path), "1", docs)  # an earlier batch again
+    assert totals() == {("z", "en"): (1, 3)}
 
 
 def groups_by_brute_force(rows):
