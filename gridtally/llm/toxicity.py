@@ -173,10 +173,8 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column) -> ToxicityModel:
     return ToxicityModel(features, weights, bias)
 
 
-def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """All columns of ``docs`` and toxicity_score, from whole texts; a null text is scored like an empty one."""
-    name = "toxicity_score"
-
+def score_documents(docs: DataFrame, model: ToxicityModel, name: str = "toxicity_score") -> DataFrame:
+    """All columns of ``docs`` and the score of whole texts as ``name``; a null text is scored like an empty one."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index("text")
@@ -189,8 +187,11 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def keep_civil(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Documents with a score below 0.5, with their columns as they were."""
-    scored = score_documents(docs, train(docs, labels, F.lit(True)))
-    return scored.where("toxicity_score < 0.5").drop("toxicity_score")
+    name = "toxicity_score"
+    while name in {c.lower() for c in docs.columns}:
+        name += "_"
+    scored = score_documents(docs, train(docs, labels, F.lit(True)), name)
+    return scored.where(F.col(name) < 0.5).drop(name)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

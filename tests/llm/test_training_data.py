@@ -207,6 +207,11 @@ def test_a_head_without_end_tag_hides_no_text(start):
     assert [text for _, text in page.blocks] == ["Some text"]
 
 
+def test_civil_documents_keep_a_score_column_of_their_own(spark, documents):
+    civil = toxicity.keep_civil(documents, spark.createDataFrame([], "doc_id long, toxic int"))
+    assert civil.columns == documents.columns and civil.where("toxicity_score = 'kept'").count() == documents.count()
+
+
 def test_empty_tables(spark, documents, tmp_path):
     none = documents.where("false")
     assert ngram_join.similar_groups(none).count() == 0 and packing.pack_documents(none).count() == 0
