@@ -58,9 +58,9 @@ def vector_chunks(batches: Iterator[pa.RecordBatch], width: int, size: int) -> I
         yield np.concatenate(ids), np.concatenate(vectors)
 
 
-def query_blocks(queries: DataFrame, size: int = QUERY_BLOCK) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids and vectors of all whole queries, about ``size`` at a time, each id once."""
-    queries = queries.select("vec_id", "embedding")
+def query_blocks(queries: DataFrame, size: int = QUERY_BLOCK, extra: tuple[str, ...] = ()) -> Iterator[tuple[np.ndarray, ...]]:
+    """Ids, vectors and ``extra`` columns of all whole queries, about ``size`` at a time, each id once."""
+    queries = queries.select("vec_id", "embedding", *extra)
     blocks = -(-queries.count() // size)
     for block in range(blocks):
         rows = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow().combine_chunks()
@@ -70,7 +70,7 @@ def query_blocks(queries: DataFrame, size: int = QUERY_BLOCK) -> Iterator[tuple[
         vectors, whole = as_matrix(rows.column("embedding").combine_chunks())
         ids, first = np.unique(ids[whole], return_index=True)
         if len(ids):
-            yield ids, vectors[whole][first]
+            yield ids, vectors[whole][first], *(np.asarray(rows.column(c).combine_chunks())[whole][first] for c in extra)
 
 
 def nearest_of(found: DataFrame, k: int) -> DataFrame:
