@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import struct
-from base64 import b64decode
+from base64 import b64decode, b64encode
 from collections.abc import Iterator
 from functools import cache
 from hashlib import sha256

@@ -88,14 +88,14 @@ def build_index(vectors: DataFrame, scale: int) -> tuple[DataFrame, HyperplaneTr
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tree.place(_batch(batch, width, scale)[2], measure=True)
+            tree.measure(np.asarray(batch.column(3)), _batch(batch, width, scale)[2])
         cells = np.flatnonzero(np.isfinite(tree.near))
         yield pa.RecordBatch.from_arrays(
             [pa.array(cells), pa.array(tree.near.ravel()[cells]), pa.array(tree.far.ravel()[cells])], names=["cell", "near", "far"])
 
     placed = vectors.mapInArrow(place, "vec_id long, label int, embedding array<double>, leaf int")
     index = materialize(placed.repartitionByRange("leaf", "vec_id").sortWithinPartitions("leaf"), "vectors-by-leaf")
-    ranges = index.drop("leaf").mapInArrow(measure, "cell long, near double, far double")
+    ranges = index.mapInArrow(measure, "cell long, near double, far double")
     for row in ranges.groupBy("cell").agg(F.min("near").alias("near"), F.max("far").alias("far")).collect():
         tree.near.flat[row["cell"]], tree.far.flat[row["cell"]] = row["near"], row["far"]
     return index, tree, width
@@ -118,8 +118,10 @@ class WindowSearch:
         kept = best_rows(window, scores, ids, self.k)
         self.best = [window[kept], ids[kept], scores[kept]]
         self.found, self.waiting = [], 0
-        last = kept[self.k - 1:][window[kept[self.k - 1:]] == window[kept[:len(kept) - self.k + 1]]]
-        self.low[window[last]] = np.maximum(self.low[window[last]], scores[last])
+        if len(kept) >= self.k:  # a window's k-th best score is the least that still counts
+            last = kept[self.k - 1:]
+            last = last[window[last] == window[kept[:len(last)]]]
+            self.low[window[last]] = np.maximum(self.low[window[last]], scores[last])
         return tuple(self.best)
 
     def read(self, leaf: int, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray) -> None:

@@ -81,31 +81,42 @@ class HyperplaneTree:
         shape = (len(points), fanout, fanout)
         return cls(radius, points, children, max(leaves, 1), np.full(shape, np.inf), np.full(shape, -np.inf))
 
-    def place(self, vectors: np.ndarray, measure: bool = False) -> np.ndarray:
-        """The leaf of each vector, from 0; with ``measure``, the ranges come to include the vectors."""
+    def place(self, vectors: np.ndarray) -> np.ndarray:
+        """The leaf of each vector, from 0."""
         leaf = np.zeros(len(vectors), np.int32)
         lifted, below = lift(vectors, self.radius), {0: np.arange(len(vectors))}
         for node, (points, children) in enumerate(zip(self.points, self.children)):
-            rows = below.pop(node, np.zeros(0, int))
-            apart = distances(points, lifted[rows])
-            nearest = apart.argmin(axis=0)
+            rows = below.pop(node)
+            nearest = distances(points, lifted[rows]).argmin(axis=0)
             for c, child in enumerate(children):
-                mine = nearest == c
-                if measure and mine.any():
-                    near, far = self.near[node, :len(points), c], self.far[node, :len(points), c]
-                    np.minimum(near, apart[:, mine].min(axis=1), out=near)
-                    np.maximum(far, apart[:, mine].max(axis=1), out=far)
                 if child < 0:
-                    leaf[rows[mine]] = -child - 1
+                    leaf[rows[nearest == c]] = -child - 1
                 else:
-                    below[child] = rows[mine]
+                    below[child] = rows[nearest == c]
         return leaf
 
+    def child_towards(self) -> np.ndarray:
+        """For each node and leaf, the node's child that holds the leaf, or -1."""
+        towards = np.full((len(self.points), self.leaves), -1)
+        for node in reversed(range(len(self.points))):
+            for c, child in enumerate(self.children[node]):
+                towards[node, -child - 1 if child < 0 else towards[child] >= 0] = c
+        return towards
+
+    def measure(self, leaf: np.ndarray, vectors: np.ndarray) -> None:
+        """Widens the ranges of distances to include vectors that stand in these leaves."""
+        lifted = lift(vectors, self.radius)
+        for node, (points, towards) in enumerate(zip(self.points, self.child_towards())):
+            for c in np.unique(towards[leaf][towards[leaf] >= 0]):
+                apart = distances(points, lifted[towards[leaf] == c])
+                self.near[node, :len(points), c] = np.minimum(self.near[node, :len(points), c], apart.min(axis=1))
+                self.far[node, :len(points), c] = np.maximum(self.far[node, :len(points), c], apart.max(axis=1))
+
     def score_limits(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each leaf and query, limits between which all inner products lie."""
         lifted = np.column_stack([queries, np.zeros(len(queries))])
         least, most = np.zeros((self.leaves, len(queries))), np.full((self.leaves, len(queries)), np.inf)
-        above = {0: (least[0], most[0])}
+        above = {0: (np.zeros(len(queries)), np.full(len(queries), np.inf))}
         for node, (points, children) in enumerate(zip(self.points, self.children)):
             over, under = above.pop(node)
             apart = distances(points, lifted)
