@@ -34,6 +34,8 @@ LEAST = 10
 LOOKAHEAD = 2
 #: A phrase goes when a longer one has this many hundredths of its occurrences.
 COVERED = 50
+#: Parts of a language that are ranked by themselves first.
+PARTS = 64
 #: Scores are whole numbers up to this.
 ONE = 1_000_000
 
@@ -124,7 +126,11 @@ def _surviving(pairs: DataFrame, long: DataFrame, parts: DataFrame) -> DataFrame
 
 
 def _best(phrases: DataFrame, count: int, *order: Column) -> DataFrame:
-    return phrases.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= count)
+    """The first ``count`` phrases of each language with their rank.  Parts of a language are ranked before all of it."""
+    rank = F.row_number()
+    part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(PARTS))).orderBy(*order)
+    phrases = phrases.withColumn("rank", rank.over(part)).where(F.col("rank") <= count)
+    return phrases.withColumn("rank", rank.over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= count)
 
 
 def mine_collocations(docs: DataFrame, count: int = 2000) -> DataFrame:
