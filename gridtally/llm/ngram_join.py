@@ -262,10 +262,18 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each group, with all its columns."""
-    groups = similar_groups(docs)
-    dropped = materialize(groups.where("doc_id != component_id").select("doc_id").distinct(), "join-dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one row of each group, with all its columns: a row of the document with the smallest doc_id.
+
+    Of several rows with that doc_id one stays, the same on each run.  Rows without a doc_id all stay.
+    """
+    groups = materialize(similar_groups(docs), "join-classes")
+    ids = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max(F.col("doc_id") != F.col("component_id")).alias("covered"))
+    special = materialize(ids.where("doc_id is not null and (covered or rows > 1)"), "join-dropped")
+    single = docs.join(special.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.join(special.where("not covered").select("doc_id"), "doc_id", "left_semi")
+    plain = [f.name for f in docs.schema if f.dataType.typeName() not in ("map", "variant")]
+    first = F.min_by(F.struct(*docs.columns), F.xxhash64(*plain)).alias("row")
+    return single.unionByName(repeated.groupBy(F.col("doc_id").alias("kept_id")).agg(first).select("row.*"))
 
 
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,13 @@ def _words(rng: np.random.Generator, low: int, high: int) -> str:
     return " ".join(letters[i * 7:i * 7 + rng.integers(1, 8)] for i in range(rng.integers(low, high))) + rng.choice([".", "", " |", "?"])
 
 
+def _linked(rng: np.random.Generator, text: str) -> str:
+    """The text with a link around its first words."""
+    words = text.split(" ")
+    end = int(rng.integers(1, len(words) + 1))
+    return f'<a href="/z">{" ".join(words[:end])}</a> {" ".join(words[end:])}'
+
+
 def _element(name: str, inside: str) -> str:
     return f"<{name}>{inside}</{name.split()[0]}>"
 
@@ -49,7 +56,10 @@ def sample_page(rng: np.random.Generator) -> str:
     blocks = [f"<h1>{MARK}{_words(rng, 2, 12)}</h1>"] if rng.random() < 0.8 else []
     for _ in range(rng.integers(1, 15)):
         tag = rng.choice(["p", "p", "p", "p", "h2", "blockquote", "li", "pre", "div"])
-        block = f"<{tag}>{MARK}{_words(rng, 1, 4 if rng.random() < 0.3 else 90)}</{tag}>"
+        words = _words(rng, 1, 4 if rng.random() < 0.3 else 90)
+        block = f"<{tag}>{MARK}{_linked(rng, words) if rng.random() < 0.2 else words}</{tag}>"
+        if rng.random() < 0.08:  # sources, or further reading that the article itself names
+            tag, block = "li", "".join(f'<li>{MARK}<a href="/z">{_words(rng, 1, 9)}</a></li>' for _ in range(rng.integers(2, 7)))
         blocks.append(f"<ul>{block}</ul>" if tag == "li" else block)
         if rng.random() < 0.06:
             blocks.append(_other(rng))

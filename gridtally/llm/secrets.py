@@ -33,8 +33,9 @@ PATTERNS = [
 ]
 LEARNED = "learned"
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
-#: What follows an assignment sign, up to white space, a quote, a bracket, a comma or a semicolon.
-ASSIGNED = re.compile(r"""[:=](?!//)\x20*["']?([!#-&*+./0-9:=?-Z\\^_a-z|~-]{8,})""")
+#: What follows an assignment sign, up to white space, a quote, a bracket, a comma or a semicolon, if it has a letter and a digit.
+_VALUE = r"[!#-&*+./0-9:=?-Z\\^_a-z|~-]"
+ASSIGNED = re.compile(rf"""[:=](?!//)\x20*["']?(?={_VALUE}*?[0-9])(?={_VALUE}*?[A-Za-z])({_VALUE}{{8,}})""")
 REDACTED = "[removed]"
 
 #: Characters read before a candidate, of it at once, and after it; a longer one is read in steps of STRIDE.

@@ -56,8 +56,8 @@ def commit_batch(
 ) -> None:
     """Adds new and revised documents, and takes out those whose doc_id is in ``deleted``.
 
-    A revised document replaces its old count of the same tokenizer version.  Within a batch each doc_id
-    counts once; a document that is both changed and deleted is deleted.  A name that is already committed
+    A revised document replaces its old count of the same tokenizer version; a deleted one no longer counts
+    under any.  Within a batch each doc_id counts once; a document that is both changed and deleted is deleted.  A name that is already committed
     is skipped, so later changes need a batch of their own.
     """
     ledger, totals = (f"{location}/{table}/batch={batch}" for table in ("ledger", "totals"))
@@ -83,14 +83,11 @@ def _write_ledger(
     new = spark.read.schema(LEDGER).parquet(f"{location}/incoming/batch={batch}")
 
     others = _stored(spark, location, "ledger", LEDGER).where(F.col("batch") != batch)
-    touched = new.select("doc_id", GROUP[2])
-    if deleted is not None:
-        gone = deleted.select(F.col("doc_id").cast("long"), F.lit(version).alias(GROUP[2]))
-        touched = touched.unionByName(gone)
-    replaced = (
-        others.join(touched.distinct(), ["doc_id", GROUP[2]], "left_semi").groupBy("doc_id", *GROUP)
-        .agg((-F.sum("documents")).alias("documents"), (-F.sum("tokens")).alias("tokens")).where("documents != 0")
-    )
+    touched = others.join(new.select("doc_id", GROUP[2]), ["doc_id", GROUP[2]], "left_semi")
+    if deleted is not None:  # no longer in ``new``, and gone under every version
+        touched = touched.unionByName(others.join(deleted.select(F.col("doc_id").cast("long")), "doc_id", "left_semi"))
+    replaced = touched.groupBy("doc_id", *GROUP).agg(
+        (-F.sum("documents")).alias("documents"), (-F.sum("tokens")).alias("tokens")).where("documents != 0")
     new.select(*columns).unionByName(replaced.select(*columns)).write.mode("overwrite").parquet(
         f"{location}/ledger/batch={batch}")
 

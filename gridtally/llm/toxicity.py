@@ -51,8 +51,11 @@ _PLAIN[[b for b in range(0x21, 0x7F) if not chr(b).isalnum()]] = 0x20
 
 
 def swap_identity_terms(text: str) -> str:
-    """The text with every identity term replaced by the next one of its group."""
-    return _TERM.sub(lambda m: _NEXT[m[0].lower()], text)
+    """The text with every identity term replaced by the next one of its group.
+
+    What only looks like a term regardless of case, such as one with a dotted capital I, stays.
+    """
+    return _TERM.sub(lambda m: _NEXT.get(m[0].lower(), m[0]), text)
 
 
 def present_features(texts: pa.Array, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:

@@ -70,7 +70,7 @@ def test_token_files_read_back(spark, documents, encode, tmp_path):
     assert [r.doc_id for r in rows] == sorted([*range(len(TEXTS)), 6])
     start = 0
     for r in rows:
-        ids = [*encode.tokenizer.encode(TEXTS[r.doc_id] or "", add_special_tokens=False).ids, 0]
+        ids = [*encode.tokenizer.tokenizer.encode(TEXTS[r.doc_id] or "", add_special_tokens=False).ids, 0]
         assert (r.start, r.n_tokens, r.ids) == (start, len(ids), ids) and r.ids_crc32 == crc32(np.array(ids, "<u4").tobytes())
         start += len(ids)
 
@@ -81,7 +81,7 @@ def test_packing_holds_each_id_once(documents, encode):
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == held[r.sequence_id] and r.offset + r.length <= 256
         held[r.sequence_id] += r.length
-        ids = np.array([*encode.tokenizer.encode(TEXTS[r.doc_id] or "", add_special_tokens=False).ids, 1], "<u4")
+        ids = np.array([*encode.tokenizer.tokenizer.encode(TEXTS[r.doc_id] or "", add_special_tokens=False).ids, 1], "<u4")
         assert r.doc_tokens == len(ids) and r.ids_crc32 == crc32(ids[r.start:r.start + r.length].tobytes())
     sizes = Counter(r.doc_id for r in rows for _ in range(r.length))
     assert all(sizes[r.doc_id] == r.doc_tokens * (2 if r.doc_id == 6 else 1) for r in rows)
@@ -104,6 +104,15 @@ def test_rollups_follow_changes_and_repeated_commits(spark, documents, tmp_path)
     assert totals() == {("z", "en"): (1, 3)}
 
 
+def test_deleting_reverses_every_tokenizer_version(spark, documents, tmp_path):
+    docs = documents.where("doc_id = 3")
+    for batch, version in (("1", "v1"), ("2", "v2")):
+        token_rollups.commit_batch(spark, str(tmp_path), batch, docs, version=version)
+    assert token_rollups.current_totals(spark, str(tmp_path)).count() == 2
+    token_rollups.commit_batch(spark, str(tmp_path), "3", docs.where("false"), deleted=docs, version="v2")
+    assert token_rollups.current_totals(spark, str(tmp_path)).count() == 0
+
+
 def groups_by_brute_force(rows):
     sets = []
     for doc, text in rows:
@@ -123,6 +132,13 @@ def test_similar_groups_equal_brute_force(documents):
     assert sorted(map(tuple, ngram_join.similar_groups(documents).collect())) == groups_by_brute_force(rows)
     kept = ngram_join.one_of_each_group(documents)
     assert kept.columns == documents.columns and kept.where("doc_id in (7, 8, 11)").isEmpty()
+    assert sorted(r.doc_id for r in kept.collect()) == [i for i in range(len(TEXTS)) if i not in (4, 7, 8, 9, 11)]
+
+
+def test_repeated_rows_leave_one(spark):
+    rows = [(1, NEAR, "a"), (1, NEAR, "a"), (2, NEAR, "b"), (3, None, None), (3, None, None), (None, "", "x"), (None, "", "x")]
+    kept = ngram_join.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, kept_id string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([rows[0], rows[3], *rows[5:]])
 
 
 def test_mix_meets_its_targets(documents):
@@ -193,6 +209,43 @@ def test_toxicity_catches_held_out_texts_and_spares_group_mentions(spark):
     assert (scores >= 0.5).tolist() == [True, False, False, False, False] and abs(scores[1] - scores[2]) < 0.1
 
 
+def test_terms_with_unusual_capitals_stop_nothing():
+    assert toxicity.swap_identity_terms("MUSL\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}M and Muslim") == "MUSL\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}M and christian"
+
+
+def test_program_code_holds_no_secrets():
+    code = ["result=calculateTotal2(items)", "model=GPT2LMHeadModel.from_pretrained", "font-family:Helvetica", "x = parse_header2(line)"]
+    assert secrets.all_spans(code, secrets.secret_network()) == [[]] * 4
+
+
+@pytest.mark.parametrize("html, blocks", [
+    ("<p>First half <script>x = '</p>'</script>and the rest.</p>", ["First half and the rest."]),
+    ("<p>a <svg><text>no</text></svg>b <picture><img src=x></picture>c <select><option>no</select>d</p>", ["a b c d"]),
+    ("<p data-note=it's>This isn't short.</p><p>Nor is this.</p>", ["This isn't short.", "Nor is this."]),
+    ("<div>one<hr>two</div>", ["one", "two"]),
+    ("<p>one<div>two</div>three", ["one", "two", "three"]),
+    ("<ul><li>one<li>two <i>too</i></ul>", ["one", "two too"]),
+    ("<b><p>one</b> more</p>", ["one more"]),
+    ('<a title="x > y" href=/z>link</a> text', ["link text"]),
+    ("1 < 2 & 3 &lt; 4 <", ["1 < 2 & 3 < 4 <"]),
+    ("<table><tr><td>a<td>b<tr><td>c</table>", ["a", "b", "c"]),
+])
+def test_blocks_of_hand_written_pages(html, blocks):
+    assert [text for _, text in page_tree.parse_page(html).blocks] == blocks
+
+
+def test_deep_pages_take_time_in_proportion():
+    page = page_tree.parse_page("<div><i>" * 50_000 + "deep")
+    assert page.blocks == [(50_000, "deep")]
+
+
+def test_links_of_an_article_stay():
+    page = (
+        "<nav><a href=/>Home</a></nav><article><h1>Rivers</h1><p>A text that goes on for a while and then names its sources, as texts do.</p>"
+        "<ul><li><a href=/a>First source of it</a></li><li><a href=/b>Second source of it</a></li></ul><p>It ends with one more sentence.</p></article>")
+    assert "First source of it\n\nSecond source of it\n\nIt ends" in main_text.main_texts([page], main_text.train_model())[0]
+
+
 def test_main_text_of_a_page():
     page = (
         "<html><head><title>T</title><script>var a='</p>'</script></head><body><nav><a href=/>Home</a></nav><div class='cookie-notice'>"
