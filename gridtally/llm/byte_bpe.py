@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.llm.textbytes import chunks
+from gridtally.llm.textbytes import chunks, map_texts
 from gridtally.llm.tokens import PieceEncoder, byte_names
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -132,7 +132,7 @@ def encode_documents(docs: DataFrame, ranks_file: str | None = None, keep_ids: b
                     columns, names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"][:len(columns)])
 
     schema = ENCODED + ", ids array<int>" * keep_ids
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(task, schema)
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), task, schema)
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql.window import Window
 
 from gridtally.config import materialize
 from gridtally.llm.phrases import PhraseSet, by_language
-from gridtally.llm.textbytes import chunks
+from gridtally.llm.textbytes import chunks, map_texts
 
 #: Language of texts that name none.
 NO_LANGUAGE = "und"
@@ -141,9 +141,9 @@ def mine_collocations(docs: DataFrame, count: int = 2000) -> DataFrame:
     empty, a null language as "und"; repeated rows count repeatedly.  A language without such phrases has no rows.
     """
     texts = docs.select(F.col("lang").cast("string"), F.col("text").cast("string"))
-    hashed = texts.mapInArrow(_hashed_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    hashed = map_texts(texts, _hashed_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     frequent = PhraseSet(materialize(hashed.where(F.col("n") >= LEAST).select("key"), "phrases-frequent"))
-    parts = materialize(_total(texts.mapInArrow(_count_short(frequent), COUNTED)).where((F.col("n") >= LEAST) | (F.col("words") == 0)), "phrases-short")
+    parts = materialize(_total(map_texts(texts, _count_short(frequent), COUNTED)).where((F.col("n") >= LEAST) | (F.col("words") == 0)), "phrases-short")
     pairs = parts.where("words = 2").select("lang", "phrase", "key", F.col("n").alias("a"))
     pairs = _with_cut(pairs, parts.where("words = 1"), _words(1), _words(2), 1)
     pairs = materialize(pairs.withColumn("bound", F.expr(f"{ONE} * cast(a as decimal(19, 0)) div cut_1.l")), "phrases-pairs")
@@ -153,7 +153,7 @@ def mine_collocations(docs: DataFrame, count: int = 2000) -> DataFrame:
     growing = pairs.join(reached, "lang").where("bound >= reached")
     long = None
     while True:
-        grown = _total(texts.mapInArrow(_count_long(frequent, PhraseSet(growing.select("key"))), COUNTED))
+        grown = _total(map_texts(texts, _count_long(frequent, PhraseSet(growing.select("key"))), COUNTED))
         grown = materialize(grown.where(F.col("n") >= LEAST).select("lang", "phrase", F.col("n").alias("a")), "phrases-long")
         long = grown if long is None else long.unionByName(grown).distinct()
         known = _surviving(pairs.join(reached, "lang").where("bound >= reached"), long, parts)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +12,14 @@ from pyspark.sql import functions as F
 
 from gridtally.config import materialize
 
+#: Batches of links that a task contracts at once.
+BATCHES = 16
+
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replaces a batch's links by one from each node to the smallest node it reaches within the batch."""
-    for batch in batches:
+    """Replaces some batches' links by one from each node to the smallest node it reaches within them."""
+    while some := list(islice(batches, BATCHES)):
+        batch = pa.Table.from_batches(some)
         parent: dict[int, int] = {}
 
         def root(node: int) -> int:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from gridtally.llm.boosted_trees import BoostedTrees, fit_trees
 from gridtally.llm.page_tree import Page, parse_page
 from gridtally.llm.sample_pages import MARK, sample_page
-from gridtally.llm.textbytes import chunks
+from gridtally.llm.textbytes import chunks, map_texts
 
 SAMPLE_PAGES = 700
 
@@ -103,7 +103,7 @@ def extract_main_text(pages: DataFrame, model: TextModel | None = None) -> DataF
                 texts = main_texts([h or "" for h in chunk.column(2).to_pylist()], model)
                 yield pa.RecordBatch.from_arrays([*chunk.columns[:2], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
-    return pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(task, "page_id long, url string, text string")
+    return map_texts(pages.select(F.col("page_id").cast("long"), "url", "html"), task, "page_id long, url string, text string")
 
 
 def texts_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:

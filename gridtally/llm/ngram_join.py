@@ -29,7 +29,7 @@ from pyspark.taskcontext import TaskContext
 from gridtally.config import materialize
 from gridtally.llm import hashed_counts
 from gridtally.llm.components import components
-from gridtally.llm.textbytes import LOWER, chunks, mix, text_bytes, word_hashes, word_spans
+from gridtally.llm.textbytes import LOWER, chunks, map_texts, mix, text_bytes, word_hashes, word_spans
 
 WORDS = 5
 #: Linked from this many hundredths.
@@ -189,7 +189,7 @@ def _verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs that are linked, by their whole sets."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
     wanted = hashed_counts.add_up(ids.mapInArrow(_count_ids, hashed_counts.PARTIAL)) > 0
-    sets = materialize(docs.mapInArrow(_sets_of(wanted), "doc_id long, shingles array<long>"), "join-sets")
+    sets = materialize(map_texts(docs, _sets_of(wanted), "doc_id long, shingles array<long>"), "join-sets")
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return both.withColumn("shared", shared).where(
@@ -204,7 +204,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     known = docs.where("doc_id is not null")
-    rows = materialize(docs.mapInArrow(_describe, DESCRIBED), "join-documents")
+    rows = materialize(map_texts(docs, _describe, DESCRIBED), "join-documents")
     frequencies = hashed_counts.add_up(rows.where("slice is not null").select("slice", "part", "counts"))
     described = rows.where("slice is null").drop("slice", "part", "counts")
 
@@ -218,7 +218,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     covered = copies.join(single, "doc_id", "left_semi").select("doc_id")
 
     by_gram = Window.partitionBy("gram")
-    postings = known.mapInArrow(_prefixes(frequencies), "doc_id long, n int, gram long, position int")
+    postings = map_texts(known, _prefixes(frequencies), "doc_id long, n int, gram long, position int")
     postings = materialize(
         postings.withColumn("low", F.min("doc_id").over(by_gram)).withColumn("high", F.max("doc_id").over(by_gram))
         .where("low != high").drop("low", "high").join(covered, "doc_id", "left_anti"), "join-postings")

@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 
 from gridtally.config import materialize
 from gridtally.llm.cutting_stock import fill_sequences
-from gridtally.llm.textbytes import chunks
+from gridtally.llm.textbytes import chunks, map_texts
 from gridtally.llm.tokens import encoder, tokenizer_path
 
 SEQUENCE = 2048
@@ -62,7 +62,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENCE,
                     columns, names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"][:len(columns)])
 
     schema = PIECES + ", ids array<int>" * keep_ids
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(task, schema)
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), task, schema)
 
 
 def sequence_plan(sizes: list[tuple[int, int]], sequence: int = SEQUENCE) -> list[tuple[int, int, int, int, int]]:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.llm.findings import labelled_findings
-from gridtally.llm.textbytes import chunks
+from gridtally.llm.textbytes import chunks, map_texts
 
 #: Kind, pattern, group that must be long enough, and its least length.
 PATTERNS = [
@@ -182,8 +182,8 @@ def find_secrets(docs: DataFrame, net: CharacterNetwork | None = None) -> DataFr
                 rows = [[{"kind": k, "start": a, "end": b} for k, a, b in s] for s in spans]
                 yield pa.RecordBatch.from_arrays([*chunk.columns, pa.array(rows, kind)], names=["doc_id", "text", "secrets"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        task, "doc_id long, text string, secrets array<struct<kind:string,start:long,end:long>>")
+    return map_texts(
+        docs.select(F.col("doc_id").cast("long"), "text"), task, "doc_id long, text string, secrets array<struct<kind:string,start:long,end:long>>")
 
 
 def redact(text: str, spans: list[Span]) -> str:
@@ -209,7 +209,7 @@ def redact_documents(docs: DataFrame, net: CharacterNetwork | None = None) -> Da
                 clean = pa.array([redact(t, s) if s else t for t, s in zip(texts, spans)], chunk.column(at).type)
                 yield chunk.set_column(at, chunk.schema.field(at), clean)
 
-    clean = docs.mapInArrow(task, docs.schema)
+    clean = map_texts(docs, task, docs.schema)
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
 
 

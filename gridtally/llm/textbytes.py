@@ -6,15 +6,19 @@ numpy finds and hashes all words of a batch without a Python object per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 #: Bytes of text that are worked on at once; one longer text is a chunk of its own.
 CHUNK_BYTES = 4_000_000
+#: Rows with texts that Spark hands to Python at once.  Each such batch stands in memory several times.
+BATCH_ROWS = 1000
 #: Longer words are hashed one by one.
 LONG_WORD = 48
 
@@ -29,6 +33,17 @@ _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)
 
 
+def map_texts(
+    table: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType
+) -> DataFrame:
+    """``table.mapInArrow(task, schema)`` with batches small enough for rows of long texts.
+
+    The size is a setting of the session and stays as it is then set.
+    """
+    table.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return table.mapInArrow(task, schema)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' UTF-8 bytes end to end, and where each text starts and the last ends.  Null is an empty text."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())

@@ -29,7 +29,7 @@ from pyspark.taskcontext import TaskContext
 
 from gridtally.config import materialize, new_work_dir
 from gridtally.llm.range_coder import BLOCK, decode_ids, encode_ids
-from gridtally.llm.textbytes import chunks
+from gridtally.llm.textbytes import chunks, map_texts
 from gridtally.llm.tokens import encoder, tokenizer_path
 
 MAGIC = b"TOKSEG1\0"
@@ -103,7 +103,7 @@ def _segments(tokenizer_file: str):
 def write_token_files(docs: DataFrame, location: str, tokenizer_file: str | None = None) -> None:
     """Encodes whole texts, each followed by an end id, in ascending doc_id order.  A null text is an empty one."""
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(_segments(tokenizer_path(tokenizer_file)), FILES).write.parquet(location)
+    map_texts(ordered, _segments(tokenizer_path(tokenizer_file)), FILES).write.parquet(location)
 
 
 def read_token_files(spark: SparkSession, location: str, keep_ids: bool = False) -> DataFrame:

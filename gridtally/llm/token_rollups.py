@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.config import new_work_dir, path_exists
-from gridtally.llm.textbytes import chunks
+from gridtally.llm.textbytes import chunks, map_texts
 from gridtally.llm.tokens import TOKENIZER_FILE, encoder, tokenizer_path
 
 GROUP = ["source", "lang", "tokenizer_version"]
@@ -41,7 +41,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str, version: str) -> DataFram
                     [*chunk.columns[:3], pa.array([version] * n, pa.string()), pa.array(np.ones(n, np.int64)),
                      pa.array(np.diff(bounds))], names=[*("doc_id", "source", "lang"), GROUP[2], "documents", "tokens"])
 
-    return docs.select(F.col("doc_id").cast("long"), "source", "lang", "text").mapInArrow(task, LEDGER)
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "source", "lang", "text"), task, LEDGER)
 
 
 def _stored(spark: SparkSession, location: str, table: str, schema: str) -> DataFrame:

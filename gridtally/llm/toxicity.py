@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from gridtally.config import materialize
-from gridtally.llm.textbytes import LOWER, chunks, mix, text_bytes, word_hashes, word_spans
+from gridtally.llm.textbytes import LOWER, chunks, map_texts, mix, text_bytes, word_hashes, word_spans
 
 #: Labelled rows that the classifier is fitted on, at most, for each label.
 SAMPLE = {1: 3000, 0: 6000}
@@ -151,7 +151,7 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column) -> ToxicityModel:
     sizes = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -50.0)
-    counts = sample.select("doc_id", "text", "toxic").mapInArrow(_class_counts, "feature long, toxic long, other long")
+    counts = map_texts(sample.select("doc_id", "text", "toxic"), _class_counts, "feature long, toxic long, other long")
     counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     share_1, share_0 = (F.col("toxic") + 0.5) / sizes[1], (F.col("other") + 0.5) / sizes[0]
     telling = F.col("toxic") / sizes[1] * F.log(share_1 / share_0)
@@ -170,7 +170,7 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column) -> ToxicityModel:
                     lists.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(feature.astype(np.int32))))
                 yield pa.RecordBatch.from_arrays([chunk.column(0), chunk.column(2), *lists], names=["doc_id", "toxic", "row", "twin"])
 
-    fitted = sample.mapInArrow(task, "doc_id long, toxic int, row array<int>, twin array<int>").toArrow().sort_by("doc_id")
+    fitted = map_texts(sample, task, "doc_id long, toxic int, row array<int>, twin array<int>").toArrow().sort_by("doc_id")
     rows, twins = ([np.array(x, np.int64) for x in fitted.column(c).to_pylist()] for c in ("row", "twin"))
     weights, bias = fit(rows, twins, np.asarray(fitted.column("toxic").combine_chunks()), len(features))
     return ToxicityModel(features, weights, bias)
@@ -185,7 +185,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel, name: str = "toxicity
                 yield pa.RecordBatch.from_arrays([*chunk.columns, pa.array(model.scores(chunk.column(at)))], names=[*chunk.schema.names, name])
 
     docs = docs.drop(name)
-    return docs.mapInArrow(task, StructType([*docs.schema, StructField(name, DoubleType())]))
+    return map_texts(docs, task, StructType([*docs.schema, StructField(name, DoubleType())]))
 
 
 def keep_civil(docs: DataFrame, labels: DataFrame) -> DataFrame:
