@@ -24,50 +24,70 @@ def grid(*rows: str, light: bool = False) -> str:
 
 
 G4 = grid("10000", "02010", "02212", "22222")
-G3 = grid("00110", "12200", "22222")
 G4_CELLS = [[1, 0, 0, 0, 0], [0, 2, 0, 1, 0], [0, 2, 2, 1, 2], [2, 2, 2, 2, 2]]
-NBSP = " "
-
-CASES = [
-    # (message, expected (wordle_id, attempts_count, grid) or None)
-    (f"Wordle 317 4/6\n\n{G4}", ("317", 4, G4_CELLS)),
-    (f"what a morning! Wordle 317 4/6\n\n{G4}so close", ("317", 4, G4_CELLS)),
-    (f"Wordle, in Dutch: 4/6\n\n{G4}", None),
-    (f"Birdle 88 3/6\n\n{G3}\nWordle 317 4/6\n\n{G4}", ("317", 4, G4_CELLS)),
-    (f"Wordle 317 4/6\n\n{G4}\nBirdle 88 3/6\n\n{G3}", ("317", 4, G4_CELLS)),
-    (f"Wordle 317 4/6\n\n{G4[:-2]}🟥{G4[-1:]}", None),
-    (f"Wordle 317 3/6\n\n{G4}", ("317", 3, G4_CELLS[:3])),
-    (f"Wordle 317 5/6\n\n{G4}", None),
-    (f"Other 1 4/6\n\n{G4}\nWordle 317 1/6\n\n{grid('22222')}", ("317", 1, [G4_CELLS[0]])),
-    (f"MyWordle 007 4/6\n\n{G4}", ("007", 4, G4_CELLS)),
-    (f"Wordle{NBSP}317{NBSP}4/6\n\n{G4}", ("317", 4, G4_CELLS)),
-    (f"Wordle ３１７ 4/6\n\n{G4}", ("３１７", 4, G4_CELLS)),
-    (f"Wordle 1000 4/6\n\n{G4}", None),
-    (f"wordle 317 4/6\n\n{G4}", None),
-    (f"Wordle #317 4/6\n\n{G4}", None),
-    (f"Wordle  317 4/6\n\n{G4}", None),
-    (f"Wordle 317 4/6*\n\n{G4}", None),
-    (f"Wordle 317 4/6\n{G4}", None),
-    (f"Wordle 317 4/6\r\n\r\n{G4.replace(chr(10), chr(13) + chr(10))}", None),
-    (f"Wordle 317 4/6\n\n{G4.replace('🟩', '🟩' + chr(0xFE0F))}", None),
-    (f"Wordle 317 4/6\n\n{grid('10000', '02010', '02212', '22222', light=True)}", ("317", 4, G4_CELLS)),
-    (f"Wordle 317 X/6\n\n{grid('00000', '10000', '11000', '11100', '22200', '22022')}",
-     ("317", 6, [[0] * 5, [1, 0, 0, 0, 0], [1, 1, 0, 0, 0], [1, 1, 1, 0, 0], [2, 2, 2, 0, 0], [2, 2, 0, 2, 2]])),
-    ("no result here", None),
-    (None, None),
-]
-
-
-@pytest.fixture(scope="module")
-def cases(spark):
-    rows = [(i, m) for i, (m, _) in enumerate(CASES)]
-    return spark.createDataFrame(rows, "id long, message string")
-
-
-def test_extract_results_cases(cases):
-    got = {r.id: (r.wordle_id, r.attempts_count, r.attempts) for r in X.extract_results(cases).collect()}
-    for i, (message, expected) in enumerate(CASES):
-        assert got.get(i) == expected, (i, message)
+
+def messages(spark, texts):
+    return spark.createDataFrame(list(enumerate(texts)), "id long, message string")
+
+
+#: One clause of the header's form each: what stands in a post, and the puzzle id and attempts read from it.
+HEADERS = {
+    "every count of attempts": [(f"Wordle 5 {n}/6", "5", n) for n in range(1, 7)] + [("Wordle 5 X/6", "5", 6)],
+    "counts beyond the game": [("Wordle 5 0/6", None, None), ("Wordle 5 7/6", None, None), ("Wordle 5 x/6", None, None), ("Wordle 5 3/7", None, None)],
+    "one to three digits": [("Wordle 12 2/6", "12", 2), ("Wordle 012 2/6", "012", 2), ("Wordle  2/6", None, None), ("Wordle 2012 2/6", None, None)],
+    "digits of any script": [("Wordle ４５ 2/6", "４５", 2), ("Wordle ٤٥ 2/6", "٤٥", 2), ("Wordle ⅳ 2/6", None, None)],
+    "one white-space character": [
+        *((f"Wordle{c}45{c}2/6", "45", 2) for c in ("\t", "\n", "\x1d", "\x85", "\xa0", "\u2009", "\u3000")),
+        ("Wordle45 2/6", None, None), ("Wordle 45  2/6", None, None), ("Wordle\u200b45 2/6", None, None)],
+    "capitals count": [("WORDLE 45 2/6", None, None), ("wordle 45 2/6", None, None)],
+    "anything around it": [("x/6 MyWordle 45 2/6*!", "45", 2), ("Wordle #45 2/6", None, None), ("Wordle 45: 2/6", None, None)],
+    "the first one counts": [("Wordle 45 5/6 Wordle 46 2/6", "45", 5), ("Wordle 4000 5/6 Wordle 46 2/6", "46", 2)],
+    "no text": [(None, None, None), ("", None, None)],
+}
+
+
+@pytest.mark.parametrize("clause", HEADERS)
+def test_headers(spark, clause):
+    cases = HEADERS[clause]
+    found = {r.id: (r.wordle_id, r.attempts_count) for r in X.extract_headers(messages(spark, [c[0] for c in cases])).collect()}
+    assert found == {i: (number, attempts) for i, (_, number, attempts) in enumerate(cases) if number}
+
+
+ROWS = grid("01201", "12012", "20120").split("\n")
+
+
+#: For a header that claims two attempts: the text after it, and the numbers of the rows found.
+@pytest.mark.parametrize("text, rows", [
+    ("\n".join(ROWS[:2]), (0, 1)),
+    ("\n".join(ROWS), (0, 1)),  # surplus rows stay behind
+    (f"text{ROWS[1]}\n{ROWS[2]}text", (1, 2)),
+    (f"{ROWS[0]}\n\n{ROWS[1]}\n{ROWS[2]}", (1, 2)),  # a blank line parts two runs
+    (ROWS[0], None),
+    (f"{ROWS[0]}\r\n{ROWS[1]}", None),
+    (f"{ROWS[0]}\n{ROWS[1][:4]}", None),
+    (f"{ROWS[0]}\n{ROWS[1][:3]}🟦{ROWS[1][4:]}", None),
+    (f"{ROWS[0]}\n{ROWS[1][:2]}\ufe0f{ROWS[1][2:]}", None),
+])
+def test_grids(spark, text, rows):
+    found = [r.grid for r in X.extract_grids(messages(spark, [f"Wordle 45 2/6 {text}"])).collect()]
+    assert found == ([] if rows is None else ["\n".join(ROWS[i] for i in rows)])
+
+
+@pytest.mark.parametrize("text, ok", [
+    ("Wordle 45 2/6\n\n{0}\n{1}", True),
+    ("Wordle 45 2/6 later: Wordle 9 5/6\n\n{0}\n{1}", True),  # any header may stand above the rows
+    ("{0}\n{1}\nWordle 45 2/6", False),
+    ("Wordle 45 2/6\n{0}\n{1}", False),
+    ("Wordle 45 2/6\n\n\n{0}\n{1}", False),
+    ("Wordle 45 2/6*\n\n{0}\n{1}", False),
+    ("Wordle 45 2/6\r\n\r\n{0}\n{1}", False),
+    ("Wordle 45 2/6\n\n{0}", False),
+])
+def test_layout(spark, text, ok):
+    post = messages(spark, [text.format(*ROWS)])
+    assert [r.layout_ok for r in X.check_layout(post).collect()] == [ok]
+    # A result needs the layout as well as a grid somewhere.
+    assert X.extract_results(post).count() == ok
 
 
 def test_dark_and_light_themes_encode_equal(spark):
@@ -166,13 +186,10 @@ def test_decode_records(spark):
     assert rows[7].id is None and rows[7].user_id == "40100200"
 
 
-def test_parsable_and_unparsable_records(spark):
-    bad = {**POST, "text": f"Wordle 322 in a hurry 4/6\n\n{G4}"}
-    df = spark.createDataFrame([(record(POST),), (record(bad),)], "data binary")
-    rows = R.process_posts(df).collect()
-    assert len(rows) == 1
-    assert rows[0].attempts_count == 4 and rows[0].wordle_id == "322"
-    assert rows[0].created_at.isoformat() == "2022-05-07T08:15:42"
+def test_results_of_records_carry_the_post(spark):
+    df = spark.createDataFrame([(record({**POST, "id": n, "text": text}),) for n, text in ((7, POST["text"]), (8, "good morning"))], "data binary")
+    row, = R.process_posts(df).collect()
+    assert (row.id, row.user_id, row.message, row.created_at.isoformat()) == (7, "40100200", POST["text"], "2022-05-07T08:15:42")
 
 
 @pytest.mark.parametrize(
