@@ -61,6 +61,12 @@ def list_partition_values(spark: SparkSession, path: str, column: str) -> set[st
     return {name[len(prefix):] for name in names if name.startswith(prefix)}
 
 
+def delete_folder(spark: SparkSession, path: str) -> bool:
+    """Removes a folder that the caller has written itself; says whether it was there."""
+    fs, hadoop_path = _file_system(spark, path)
+    return fs.delete(hadoop_path, True)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` once as Parquet under the checkpoint folder and reads it back.
 

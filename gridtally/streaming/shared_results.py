@@ -17,10 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from gridtally import schemas
-from gridtally.config import materialized, new_work_dir, use_utc
+from gridtally.config import materialize, materialized, new_work_dir, use_utc
 from gridtally.operators import results as R
 from gridtally.plans import records
 from gridtally.sources import sinks, tables
+from gridtally.sources.folders import FolderTable
 from gridtally.sources.records import decode_json_object
 from gridtally.streaming.ingest import INGEST_TRIGGER, _trigger
 
@@ -28,6 +29,9 @@ LOAD = "load"
 PARTITIONS = [LOAD, sinks.RESULTS_PARTITION]
 SCHEMA = StructType([*sinks.TABLES[sinks.RESULTS_TABLE][0].fields, StructField(LOAD, StringType())])
 
+#: Micro-batches of 15 seconds in an hour.
+MERGE_EVERY = 240
+
 #: What a notice about a deleted post holds.
 NOTICE = StructType().add("delete", StructType().add("status", StructType().add("id", LongType())))
 
@@ -38,9 +42,13 @@ def write_load(results: DataFrame, table: str, load: str) -> None:
     rows.write.mode("overwrite").partitionBy(sinks.RESULTS_PARTITION).parquet(f"{table}/{LOAD}={load}")
 
 
+def results_folders(spark: SparkSession, table: str) -> FolderTable:
+    return FolderTable(spark, table, SCHEMA, PARTITIONS, LOAD)
+
+
 def read_loads(spark: SparkSession, table: str) -> DataFrame:
     """The rows of all loads, with ``created_date`` and ``load``."""
-    return spark.read.schema(SCHEMA).parquet(table)
+    return results_folders(spark, table).read()
 
 
 def start_shared_ingest(raw: DataFrame, table: str, name: str, checkpoint: str, trigger: str | None = INGEST_TRIGGER,
@@ -52,6 +60,36 @@ def start_shared_ingest(raw: DataFrame, table: str, name: str, checkpoint: str,
     return _trigger(raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), trigger).start()
 
 
+def start_merging_ingest(raw: DataFrame, table: FolderTable, name: str, checkpoint: str, trigger: str | None = INGEST_TRIGGER,
+                         merge_every: int | None = MERGE_EVERY, now: dt.datetime | None = None) -> StreamingQuery:
+    """Like :func:`start_shared_ingest`, and merges the table's small files after every ``merge_every`` micro-batches.
+
+    Files replaced by a merge are removed before the next one, when no reader needs them any more.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.write(sinks.with_created_date(R.process_posts(batch, now)), f"{name}-{batch_id}")
+        if merge_every and (batch_id + 1) % merge_every == 0:
+            table.remove_replaced()
+            table.merge()
+
+    return _trigger(raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), trigger).start()
+
+
+def compact_results(table: FolderTable) -> DataFrame:
+    """Merges the small files of a results table.
+
+    One row per creation date: ``results`` and distinct ``posts`` read back afterwards, and the files that readers
+    of the date open before and after.
+    """
+    before = table.files().select(sinks.RESULTS_PARTITION, F.col("files").alias("files_before"))
+    with materialized(before, "files_before") as before:
+        table.merge()
+        rows = table.read().groupBy(sinks.RESULTS_PARTITION, "id").agg(F.count("*").alias("n"))
+        rows = rows.groupBy(sinks.RESULTS_PARTITION).agg(F.sum("n").alias("results"), F.count("id").alias("posts"))
+        after = table.files().select(sinks.RESULTS_PARTITION, F.col("files").alias("files_after"))
+        return materialize(rows.join(before, sinks.RESULTS_PARTITION).join(after, sinks.RESULTS_PARTITION), "compacted")
+
+
 def deleted_ids(raw: DataFrame) -> DataFrame:
     """Ids of posts that a delete notice names; cut-off notices are no notices."""
     notice = decode_json_object("data", NOTICE)

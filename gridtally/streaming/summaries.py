@@ -25,6 +25,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridtally import schemas
 from gridtally.config import new_work_dir, path_exists, use_utc
@@ -33,6 +34,7 @@ from gridtally.operators import hours as H
 from gridtally.operators import results as R
 from gridtally.operators import summaries as S
 from gridtally.sources import tables
+from gridtally.sources.folders import FolderTable
 
 TRIGGER = "15 seconds"
 
@@ -97,6 +99,8 @@ class StreamSummaries:
         self.shards = set(shards)
         self.location = location.rstrip("/")
         self._progress: tuple[int, dict] | None = None
+        schema = StructType.fromDDL(f"{COUNTS_SCHEMA}, batch_id long")
+        self.count_folders = FolderTable(spark, self.counts_path, schema, ["day", "batch_id"], "batch_id")
 
     @property
     def counts_path(self) -> str:
@@ -119,7 +123,17 @@ class StreamSummaries:
         if not paths:
             return self.spark.createDataFrame([], COUNTS_SCHEMA + ", batch_id long")
         df = self.spark.read.schema(COUNTS_SCHEMA + ", batch_id long").option("basePath", self.counts_path).parquet(*paths)
-        return df.where(F.col("batch_id") <= through_batch)
+        return self.count_folders.live(df).where(F.col("batch_id") <= through_batch)
+
+    def merge_counts(self) -> int:
+        """Merges the small count files of each day and adds up their counts; call it between batches.
+
+        Returns the number of days merged.
+        """
+        def add_up(counts: DataFrame) -> DataFrame:
+            return counts.groupBy(*[c for c in counts.columns if c != "n"]).agg(F.sum("n").alias("n"))
+
+        return self.count_folders.merge(combine=add_up) if self._exists(self.counts_path) else 0
 
     def progress_before(self, batch_id: int) -> dict | None:
         """Running values after the last batch before ``batch_id``."""
