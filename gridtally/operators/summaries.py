@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from gridtally import schemas
 from gridtally.config import materialize
 from gridtally.functions import columns as C
+from gridtally.functions.packed_grids import KEY, has_grid, with_grid, with_grid_key
 from gridtally.operators import hours as H
 
 
@@ -40,7 +41,12 @@ def grid_hour_counts(results: DataFrame, legacy_sixth_row: bool = False) -> Data
         F.col("attempts"),
         C.score("attempts_count", "attempts", legacy_sixth_row).alias("score"),
     )
-    return rows.groupBy("hour_end", "bucket", "attempts", "score").agg(F.count(F.lit(1)).alias("n"))
+    return with_grid(_per_grid(rows, "n", "hour_end", "bucket", "score")).select("hour_end", "bucket", "attempts", "score", "n")
+
+
+def _per_grid(rows: DataFrame, count: str, *keys: str) -> DataFrame:
+    """Rows by ``keys`` and grid, the latter as a number where it has one (see :mod:`~gridtally.functions.packed_grids`)."""
+    return with_grid_key(rows).groupBy(*keys, *KEY).agg(F.count(F.lit(1)).alias(count))
 
 
 def materialized_counts(results: DataFrame, legacy_sixth_row: bool = False) -> DataFrame:
@@ -157,13 +163,8 @@ def hourly_counts(results: DataFrame) -> DataFrame:
 
 def hourly_unique_counts(results: DataFrame) -> DataFrame:
     """Distinct grids per right-closed hourly window that holds any row."""
-    per_hour = (
-        H.with_hour_end(results.where(F.col("created_at").isNotNull()))
-        .groupBy("hour_end", "attempts")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("hour_end")
-        .agg(F.count("attempts").alias("unique_results_last_hour"))
-    )
+    per_grid = _per_grid(H.with_hour_end(results.where(F.col("created_at").isNotNull())), "n", "hour_end")
+    per_hour = per_grid.groupBy("hour_end").agg(F.count_if(has_grid()).alias("unique_results_last_hour"))
     return per_hour.select(C.hour_window_label("hour_end").alias("hour_window"), "unique_results_last_hour")
 
 
@@ -179,11 +180,7 @@ def day_to_date_unique_counts(results: DataFrame) -> DataFrame:
 
 def grid_counts(results: DataFrame) -> DataFrame:
     """Rows per hour and whole grid; a null grid is a group of its own."""
-    per = (
-        H.with_hour_end(results.where(F.col("created_at").isNotNull()))
-        .groupBy("hour_end", "attempts")
-        .agg(F.count(F.lit(1)).alias("total_count"))
-    )
+    per = with_grid(_per_grid(H.with_hour_end(results.where(F.col("created_at").isNotNull())), "total_count", "hour_end"))
     return per.select(
         C.hour_window_label("hour_end").alias("hour_window"),
         F.col("attempts").alias("result"),
@@ -228,10 +225,9 @@ def with_day(results: DataFrame) -> DataFrame:
 
 def daily_final_totals(results: DataFrame) -> DataFrame:
     """Each UTC day's closing totals: all results and distinct grids."""
-    per_grid = with_day(results).groupBy("day", "attempts").agg(F.count(F.lit(1)).alias("n"))
-    return per_grid.groupBy("day").agg(
+    return _per_grid(with_day(results), "n", "day").groupBy("day").agg(
         F.sum("n").cast("bigint").alias("results"),
-        F.count("attempts").alias("unique_results"),
+        F.count_if(has_grid()).alias("unique_results"),
     )
 
 
@@ -250,12 +246,8 @@ def score_distribution_by_puzzle(results: DataFrame) -> DataFrame:
 
 def top_grids_daily(results: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most frequent grids of each UTC day, null grids left out."""
-    counts = (
-        with_day(results)
-        .where(F.col("attempts").isNotNull())
-        .groupBy("day", F.col("attempts").alias("result"))
-        .agg(F.count(F.lit(1)).alias("total_count"))
-    )
+    per_grid = _per_grid(with_day(results).where(F.col("attempts").isNotNull()), "total_count", "day")
+    counts = with_grid(per_grid).withColumnRenamed("attempts", "result")
     return rank_by_count(counts, "day", k)
 
 
@@ -317,18 +309,13 @@ def approx_unique_grids_daily(results: DataFrame, rsd: float = 0.01) -> DataFram
 def heavy_grids_daily(results: DataFrame, support: float = 0.01) -> DataFrame:
     """Grids holding at least ``support`` of their UTC day's rows.
 
-    One map-side combined aggregation by day and grid (null grids kept so
-    they count in the day's rows); the day's total is a window sum over that
-    small aggregate, so the input is scanned once.  Counts are exact.
+    One map-side combined aggregation by day and grid.  Days' totals are summed
+    from it and joined back, so no day's grids gather in one task.  Counts are exact.
     """
-    per_grid = with_day(results).groupBy("day", F.col("attempts").alias("result")).agg(
-        F.count(F.lit(1)).alias("est_count")
-    )
-    day_rows = F.sum("est_count").over(Window.partitionBy("day"))
-    ranked = per_grid.withColumn("day_rows", day_rows)
-    return ranked.where(
-        F.col("result").isNotNull() & (F.col("est_count") >= F.lit(support) * F.col("day_rows"))
-    ).select("day", "result", "est_count")
+    per_grid = materialize(_per_grid(with_day(results), "est_count", "day"), "day_grid_counts")
+    day_rows = per_grid.groupBy("day").agg(F.sum("est_count").alias("day_rows"))
+    frequent = per_grid.join(day_rows, "day").where(has_grid() & (F.col("est_count") >= F.lit(support) * F.col("day_rows")))
+    return with_grid(frequent).select("day", F.col("attempts").alias("result"), "est_count")
 
 
 def puzzle_difficulty(results: DataFrame) -> DataFrame:
