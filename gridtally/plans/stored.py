@@ -13,11 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.config import new_work_dir, use_utc
+from gridtally.config import materialize, new_work_dir, use_utc
 from gridtally.functions import columns as C
 from gridtally.operators import hours as H
 from gridtally.operators.extract import own_grid
 from gridtally.operators import results as R
+from gridtally.operators import spans, versions
 from gridtally.operators import summaries as S
 from gridtally.operators.trust import judge_results
 from gridtally.sources import tables
@@ -213,3 +214,27 @@ def user_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_grids_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.heavy_grids_daily(stored_results(spark, data_dir))
 
+
+
+# ------------------------------------------------------------------ other spans, earlier versions
+
+
+def unique_grids_last_24h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results and distinct grids of the last 24 hours, at every hour."""
+    return spans.last_hours(materialize(spans.hour_grids(stored_results(spark, data_dir)), "hour_grids"))
+
+
+def unique_grids_any_span(spark: SparkSession, data_dir: str, asked: DataFrame | None = None, location: str | None = None) -> DataFrame:
+    """Stores one small summary per hour and answers spans from those alone; by default all pairs of days."""
+    path = f"{location or new_work_dir(spark, 'spans')}/hour_sketches"
+    spans.hour_sketches(stored_results(spark, data_dir)).write.mode("overwrite").parquet(path)
+    sketches = spark.read.schema(spans.HOUR_SKETCHES).parquet(path)
+    return spans.spans_from_sketches(sketches, spans.day_spans(sketches) if asked is None else asked)
+
+
+def hourly_stats_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Every version of the hourly stats, written as a table; ``versions.stats_as_known_at`` looks up one time."""
+    versions_ = versions.stats_versions(stored_results(spark, data_dir))
+    path = f"{location or new_work_dir(spark, 'stats_history')}/stats_hourly_versions"
+    versions_.write.mode("overwrite").parquet(path)
+    return spark.read.schema(versions_.schema).parquet(path)
