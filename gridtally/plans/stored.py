@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gridtally.config import materialize, new_work_dir, use_utc
 from gridtally.functions import columns as C
 from gridtally.operators import hours as H
+from gridtally.operators.difficulty import adjusted_difficulty
 from gridtally.operators.extract import own_grid
 from gridtally.operators import results as R
 from gridtally.operators import spans, versions
@@ -238,3 +239,19 @@ def hourly_stats_history(spark: SparkSession, data_dir: str, location: str | Non
     path = f"{location or new_work_dir(spark, 'stats_history')}/stats_hourly_versions"
     versions_.write.mode("overwrite").parquet(path)
     return spark.read.schema(versions_.schema).parquet(path)
+
+
+# ------------------------------------------------------------------ puzzles and players
+
+
+def player_adjusted_difficulty(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """How hard each puzzle was apart from who played it; the players' numbers are written as a table.
+
+    A loss counts as seven attempts.
+    """
+    judged = judge_results(stored_results(spark, data_dir)).where("reason is null")
+    score = F.when(C.score("attempts_count", "attempts") == "X", 7).otherwise(F.col("attempts_count"))
+    games = materialize(judged.select("user_id", "puzzle", score.alias("score")), "trusted_games")
+    puzzles, players = adjusted_difficulty(games)
+    players.write.mode("overwrite").parquet(f"{location or new_work_dir(spark, 'difficulty')}/player_strength")
+    return puzzles
