@@ -117,9 +117,11 @@ def ingest_with_deletions(batch: DataFrame, location: str, load: str, now: dt.da
     All notices are kept, since one may arrive before its post or before the post is sent again.
     """
     spark, table, notices = batch.sparkSession, f"{location}/results", f"{location}/notices"
+    batch = batch.persist()  # read for notices and for results
     deleted_ids(batch).write.mode("overwrite").parquet(f"{notices}/{LOAD}={load}")
     known = spark.read.schema(f"id bigint, {LOAD} string").parquet(notices)
     write_load(R.process_posts(batch, now).join(known.select("id"), "id", "left_anti"), table, load)
+    batch.unpersist()
     remove_stored(spark, table, known.where(F.col(LOAD) == load).select("id"))
 
 

@@ -11,7 +11,9 @@ batch under ``batch_id=N`` (a rerun of a batch overwrites its own folder, so
 nothing is counted twice) and partitioned by day.  After each batch the
 stream's progress (latest arrival seen of each shard) decides which hours have
 closed: those that every shard has passed by more than an hour, so that a shard
-that lags behind loses nothing.  Those hours are computed from the counts of
+that lags behind loses nothing.  A shard that has been silent for as long as the
+stream keeps its records has ended or has nothing left to deliver, and holds up
+no hour.  Those hours are computed from the counts of
 their days and appended to the outputs, each hour once.  At the end of a finite input, :func:`flush`
 closes the remaining hours.  Restarting the query resumes from its
 checkpoint; hours already emitted are not emitted again.
@@ -37,6 +39,8 @@ from gridtally.sources import tables
 from gridtally.sources.folders import FolderTable
 
 TRIGGER = "15 seconds"
+#: As long as a stream retains records.
+SILENT = dt.timedelta(hours=24)
 
 COUNTS_SCHEMA = (
     "hour_end timestamp, vbucket timestamp, attempts array<array<int>>, score string, "
@@ -94,7 +98,7 @@ class StreamSummaries:
     """
 
     def __init__(self, spark: SparkSession, location: str, shards: Sequence[str] = ()):
-        """``shards`` names shards that are known to exist; hours stay open until each has been heard of."""
+        """``shards`` names all shards of the stream, so that hours also wait for those not heard of yet."""
         self.spark = spark
         self.shards = set(shards)
         self.location = location.rstrip("/")
@@ -150,6 +154,14 @@ class StreamSummaries:
     # ---------------------------------------------------------------- per batch
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # The source delivers a batch once; its results and its shards' progress both come from here.
+        batch = batch.select("data", "arrival_ts", "shard_id").persist()
+        try:
+            self._process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
         results = R.process_posts(batch, keep=("arrival_ts",))
         # The batch's counts are small and used twice: kept for the batch only.
         counts = (
@@ -163,8 +175,11 @@ class StreamSummaries:
         counts.unpersist()
         previous = self.progress_before(batch_id) or {}
         latest = dict(previous.get("latest_arrivals") or {})
-        for shard, arrival in batch.groupBy("shard_id").agg(F.max("arrival_ts")).collect():
-            latest[shard] = _max(latest.get(shard), arrival)
+        heard = batch.groupBy("shard_id").agg(F.min("arrival_ts"), F.max("arrival_ts")).collect()
+        for shard in self.shards if heard else ():
+            latest.setdefault(shard, min(first for _, first, _ in heard))
+        for shard, _, last in heard:
+            latest[shard] = _max(latest.get(shard), last)
         progress = {
             "latest_arrivals": latest,
             "first_hour": _min(previous.get("first_hour"), batch_bounds[0]),
@@ -172,9 +187,10 @@ class StreamSummaries:
             "emitted_from": previous.get("emitted_from"),
             "emitted_through": previous.get("emitted_through"),
         }
-        if latest and self.shards <= latest.keys():
-            # Hour T has closed once every shard has delivered a record later than T + 1 hour.
-            self.emit(batch_id, progress, closed_before=min(latest.values()) - dt.timedelta(hours=1))
+        if latest:
+            # Hour T has closed once every shard that still delivers has a record later than T + 1 hour.
+            active = [arrival for arrival in latest.values() if arrival >= max(latest.values()) - SILENT]
+            self.emit(batch_id, progress, closed_before=min(active) - dt.timedelta(hours=1))
         self._save(batch_id, progress)
 
     def _save(self, batch_id: int, progress: dict) -> None:
@@ -312,21 +328,22 @@ def summaries_from_counts(counts: DataFrame, start: dt.datetime, end: dt.datetim
     }
 
 
-def start_stream_summaries(raw: DataFrame, location: str, checkpoint: str, trigger: str | None = TRIGGER):
-    """Starts the streaming summaries job over a stream of records."""
-    state = StreamSummaries(raw.sparkSession, location)
+def start_stream_summaries(raw: DataFrame, location: str, checkpoint: str, trigger: str | None = TRIGGER, shards: Sequence[str] = ()):
+    """Starts the streaming summaries job over a stream of records; ``shards`` names the stream's shards."""
+    state = StreamSummaries(raw.sparkSession, location, shards)
     writer = raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(state.process_batch)
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
     return writer.start(), state
 
 
 def run_stream_summaries(spark: SparkSession, data_dir: str, location: str | None = None,
-                         max_files_per_trigger: int | None = None) -> StreamSummaries:
+                         max_files_per_trigger: int | None = None, name: str = tables.POST_RECORDS) -> StreamSummaries:
     """Runs the job over the records available now, then closes the remaining hours."""
     use_utc(spark)
     location = location or new_work_dir(spark, "stream_summaries")
-    raw = tables.stream_post_records(spark, data_dir, max_files_per_trigger)
-    query, state = start_stream_summaries(raw, location, f"{location}/_checkpoint", None)
+    shards = [r[0] for r in tables.read_post_records(spark, data_dir, name).select("shard_id").distinct().collect()]
+    raw = tables.stream_post_records(spark, data_dir, max_files_per_trigger, name)
+    query, state = start_stream_summaries(raw, location, f"{location}/_checkpoint", None, shards)
     query.awaitTermination()
     state.flush()
     return state

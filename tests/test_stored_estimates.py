@@ -133,3 +133,21 @@ def test_dashboard_day_report_agrees_with_its_views(spark):
     assert 0 < len(sections["top_grids"]) <= 5
     assert all(r.rendered and set(r.rendered) <= set("⬜🟨🟩 \n") for r in sections["top_grids"])
     assert sum(r.value for r in sections["scores"]) == metrics["results_last_hour"]
+
+
+def test_views_read_the_stored_tables_of_a_location(spark, tmp_path):
+    """The stored tables alone are read, and of those only the day's folder."""
+    from gridtally.plans import dashboard, summary_tables
+
+    data_dir, location = scale_dir("sf0.001"), str(tmp_path)
+    stats = summary_tables.backfill_hour_summaries(spark, data_dir, location=location).orderBy("hour_window").collect()
+    hour = stats[100].hour_window
+    for view in (dashboard.stats_for_day, dashboard.daily_totals, dashboard.distribution_for_day):
+        stored = view(spark, "no such folder", hour.date(), location=location)
+        assert stored.collect() and Counter(stored.collect()) == Counter(view(spark, data_dir, hour.date()).collect())
+    for view in (dashboard.hour_metrics, dashboard.top_grids_for_hour, dashboard.distribution_for_hour):
+        stored = view(spark, "no such folder", hour, location=location)
+        assert stored.collect() == view(spark, data_dir, hour).collect()
+    plan = dashboard.hour_metrics(spark, "", hour, location=location)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(window_date" in plan
+    assert dashboard.stats_date_range(spark, "", location=location).collect() == dashboard.stats_date_range(spark, data_dir).collect()

@@ -9,10 +9,15 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
-from gridtally.sources import sinks
+from gridtally.functions.columns import hour_end
+from gridtally.operators.results import process_posts
+from gridtally.schemas import POST_RECORDS
+from gridtally.sources import sinks, tables
 from gridtally.streaming import ingest
-from gridtally.streaming.summaries import OUTPUTS, StreamSummaries
+from gridtally.streaming.summaries import OUTPUTS, StreamSummaries, run_stream_summaries
+from testpaths import scale_dir
 
 SCHEMA = "data binary, stream_name string, partition_key string, sequence_number string, arrival_ts timestamp, shard_id string"
 DAY = dt.datetime(2022, 5, 7)
@@ -45,6 +50,39 @@ def test_an_hour_waits_for_a_shard_that_lags(spark, tmp_path):
     assert counts == {at(2): 3, at(5): 1}
 
 
+def test_an_hour_waits_for_a_shard_not_heard_of_yet(spark, tmp_path):
+    state = run(
+        spark, tmp_path,
+        [record(1, at(1, 10), at(1, 10), "a"), record(2, at(5), at(5), "a")], [record(3, at(1, 20), at(1, 20), "b")], shards=("a", "b"))
+    state.flush()
+    assert {r.hour_end: r.results_last_hour for r in state.read_output("hourly_summaries").collect()} == {at(2): 2, at(5): 1}
+
+
+def test_a_shard_that_fell_silent_holds_up_no_hour(spark, tmp_path):
+    state = run(
+        spark, tmp_path, [record(1, at(1), at(1), "a"), record(2, at(1), at(1), "b")],
+        [record(3, at(20), at(20), "a")], [record(4, at(30), at(30), "a")], shards=("a", "b", "never"))
+    found = {r.hour_end: r.results_last_hour for r in state.read_output("hourly_summaries").collect()}
+    assert found == {at(1): 2, at(20): 1}  # not flushed: the last hour is still open
+
+
+def test_summaries_of_several_shards_equal_the_batch_answer(spark, tmp_path):
+    """The records are dealt to files in the order they were first read, in which shards lag behind each other."""
+    source = tables.table_path(scale_dir("sf0.01"), tables.SHARDED_RECORDS)
+    rows = spark.read.parquet(source).coalesce(1).withColumn("n", F.monotonically_increasing_id())
+    first = rows.groupBy("shard_id", "sequence_number").agg(F.min("n").alias("n"))
+    rows = rows.join(first, ["shard_id", "sequence_number", "n"]).select("n", *POST_RECORDS.names)
+    edges = rows.approxQuantile("n", [i / 6 for i in range(7)], 0.0)
+    for low, high in zip(edges, [*edges[1:-1], edges[-1] + 1]):  # one after another, since a stream reads the oldest file first
+        part = rows.where((F.col("n") >= low) & (F.col("n") < high)).coalesce(1).sortWithinPartitions("n").drop("n")
+        part.write.mode("append").parquet(str(tmp_path / "sharded_records.parquet"))
+    found = run_stream_summaries(spark, str(tmp_path), str(tmp_path / "s"), 1, tables.SHARDED_RECORDS).read_output("hourly_summaries")
+    results = process_posts(tables.read_post_records(spark, str(tmp_path), tables.SHARDED_RECORDS), keep=("arrival_ts",))
+    results = results.withColumn("hour_end", hour_end("created_at")).where("arrival_ts <= hour_end + interval 1 hour")
+    expected = results.groupBy("hour_end").agg(F.count("*"), F.count_distinct("attempts"))
+    assert {tuple(r) for r in found.collect()} == {tuple(r) for r in expected.collect()}
+
+
 def test_arrival_exactly_one_hour_after_the_window_counts(spark, tmp_path):
     state = run(spark, tmp_path, [record(1, at(1, 30), at(3))], [record(2, at(1, 40), at(3))])
     state.flush()
