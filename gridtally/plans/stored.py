@@ -21,7 +21,8 @@ from gridtally.operators.extract import own_grid
 from gridtally.operators import results as R
 from gridtally.operators import spans, versions
 from gridtally.operators import summaries as S
-from gridtally.operators.trust import judge_results
+from gridtally.operators.players import compare_results, sharing_rates
+from gridtally.operators.trust import judge_results, puzzle_of
 from gridtally.sources import tables
 
 
@@ -244,14 +245,30 @@ def hourly_stats_history(spark: SparkSession, data_dir: str, location: str | Non
 # ------------------------------------------------------------------ puzzles and players
 
 
+def trusted_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trusted results with ``points``: the attempts, or seven for a loss."""
+    judged = judge_results(stored_results(spark, data_dir)).where("reason is null").withColumn("score", C.score("attempts_count", "attempts"))
+    return judged.withColumn("points", F.when(F.col("score") == "X", 7).otherwise(F.col("attempts_count")))
+
+
+def compare_with_others(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each player's result compares with everyone else's on the same puzzle."""
+    return compare_results(materialize(trusted_games(spark, data_dir).select("user_id", "puzzle", "score", "attempts"), "trusted_games"))
+
+
+def sharing_of_hard_puzzles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether players share hard puzzles less often: the share of regulars who shared a puzzle, beside its mean score."""
+    own = stored_results(spark, data_dir).where("message is null or message not like 'RT @%'")
+    return sharing_rates(own.select("user_id", puzzle_of().alias("puzzle")), trusted_games(spark, data_dir).select("puzzle", F.col("points").alias("score")))
+
+
 def player_adjusted_difficulty(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """How hard each puzzle was apart from who played it; the players' numbers are written as a table.
 
     A loss counts as seven attempts.
     """
-    judged = judge_results(stored_results(spark, data_dir)).where("reason is null")
-    score = F.when(C.score("attempts_count", "attempts") == "X", 7).otherwise(F.col("attempts_count"))
-    games = materialize(judged.select("user_id", "puzzle", score.alias("score")), "trusted_games")
+    games = trusted_games(spark, data_dir).select("user_id", "puzzle", F.col("points").alias("score"))
+    games = materialize(games, "trusted_games")
     puzzles, players = adjusted_difficulty(games)
     players.write.mode("overwrite").parquet(f"{location or new_work_dir(spark, 'difficulty')}/player_strength")
     return puzzles

@@ -16,6 +16,7 @@ import pytest
 
 from gridtally.operators.changes import posts_by_hour, sudden_changes
 from gridtally.operators.difficulty import adjusted_difficulty
+from gridtally.operators.players import compare_results, sharing_rates
 from gridtally.operators.sharing import account_groups, groups_of
 
 GAMES = "user_id string, puzzle bigint, score int"
@@ -72,6 +73,34 @@ def test_account_groups_equal_a_plain_search(spark):
     assert {tuple(r) for r in found.collect()} == expected and any(x[0] == "copy9" and x[2] == 10 for x in expected)
 
 
+def test_results_compared_with_all_others(spark):
+    draw = random.Random(5)
+    games = [(f"u{u}", p, draw.choice(["3", "4", "X"])) for u in range(40) for p in range(3) if draw.random() < 0.7] + [("solo", 9, "2")]
+    games = [(*g, [[int(g[2] == "X"), draw.randrange(2), 0, 0, 0]]) for g in games]
+    expected = set()
+    for user, puzzle, score, grid in games:
+        others = [g for g in games if g[1] == puzzle and g[0] != user]
+        counts = [sum(g[2] < score for g in others), sum(g[2] == score for g in others), sum(g[2] > score for g in others)]
+        expected.add((user, puzzle, score, len(others) + 1, *counts, sum(g[2:] == (score, grid) for g in others)))
+    found = compare_results(spark.createDataFrame(games, "user_id string, puzzle bigint, score string, attempts array<array<int>>"))
+    assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_sharing_rates(spark):
+    draw = random.Random(7)
+    shared = [(f"u{u}", p) for u in range(30) for p in range(8) if p != 5 and draw.random() < 0.6] * 2 + [("u1", None), ("far", 20)]
+    played = set(shared)
+    expected = set()
+    for p in range(-1, 22):
+        regulars = {u for u, q in played if q == p - 1} & {u for u, q in played if q == p + 1}
+        if regulars:
+            own = sum((u, p) in played for u in regulars)
+            expected.add((p, len(regulars), own, own / len(regulars), 4.5 if p == 3 else None))
+    games = spark.createDataFrame([(3, 4), (3, 5)], "puzzle bigint, score int")
+    found = {tuple(r) for r in sharing_rates(spark.createDataFrame(shared, "user_id string, puzzle bigint"), games).collect()}
+    assert found == expected and any(x[0] == 5 and x[2] == 0 for x in expected)
+
+
 def test_long_chains_become_one_group(spark):
     names = [f"n{i:03}" for i in range(90)]
     random.Random(1).shuffle(names)
