@@ -6,12 +6,14 @@ All texts and vectors below are made up for these tests.
 from __future__ import annotations
 
 import re
+from base64 import b64encode
 from collections import Counter, defaultdict
 from hashlib import sha256
 
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from gridtally.llm import byte_bpe, collocations, hard_negatives, hyperplane_tree, phrases
 
@@ -23,7 +25,7 @@ TEXTS = [
 
 
 def test_byte_bpe_equals_the_public_library_and_decodes(spark):
-    docs = spark.createDataFrame([*enumerate(TEXTS), (3, TEXTS[3])], "doc_id long, text string").withColumn("n_tokens", byte_bpe.F.lit("own"))
+    docs = spark.createDataFrame([*enumerate(TEXTS), (3, TEXTS[3])], "doc_id long, text string").withColumn("n_tokens", F.lit("own"))
     ranks = {token: rank for rank, token in enumerate(byte_bpe.read_ranks(byte_bpe.ranks_path()))}
     library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
     rows = byte_bpe.encode_documents(docs, keep_ids=True).collect()
@@ -41,7 +43,7 @@ def test_a_token_that_merges_do_not_reach_is_still_found(tmp_path):
     # "abc" is in the list, but no two listed parts make it: "ab" and "bc" are missing.
     tokens = [bytes([b]) for b in range(256)] + [b"abc", b"de"]
     path = tmp_path / "ranks"
-    path.write_bytes(b"".join(byte_bpe.b64encode(t) + b" %d\n" % i for i, t in enumerate(tokens)))
+    path.write_bytes(b"".join(b64encode(t) + b" %d\n" % i for i, t in enumerate(tokens)))
     library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
     model = byte_bpe.RankedBytes(str(path))
     for text in ("abc", "abcde", "abc de", "de"):
@@ -120,7 +122,7 @@ def test_collocations_equal_brute_force(spark, count):
     weights = np.array([30, 9, 9, 20, 5, 3, 1, 2, 2, 1]) / 82
     rows = [(lang, " ".join(RNG.choice(words, 40, p=weights)).replace("x ", "x, ").replace("der ", "der\t")) for lang in ("a", "b", None) for _ in range(25)]
     rows += [("a", "New York City"), ("a", "new york city\nhall")] * 12 + [("a", None), ("c", ""), ("c", " ,\n"), (None, "one")]
-    docs = spark.createDataFrame(rows, "lang string, text string").withColumn("n", collocations.F.lit("own"))
+    docs = spark.createDataFrame(rows, "lang string, text string").withColumn("n", F.lit("own"))
     got = collocations.mine_collocations(docs, count).collect()
     assert {tuple(r) for r in got} == collocations_by_brute_force(rows, count) and len(set(got)) == len(got)
 
