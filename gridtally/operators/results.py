@@ -25,7 +25,7 @@ def project_results(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def process_posts(raw: DataFrame, now: dt.datetime | None = None, keep: tuple[str, ...] = (),
-                  max_id_digits: int = 3, observation: Observation | None = None) -> DataFrame:
+                  max_id_digits: int = 3, observation: Observation | None = None, all_records: bool = False) -> DataFrame:
     """Stateless path from raw records to results rows, for batch and stream alike.
 
     Decode the payload, parse the creation date, stamp ``processed_at``,
@@ -33,6 +33,8 @@ def process_posts(raw: DataFrame, now: dt.datetime | None = None, keep: tuple[st
     field.  Undecodable or invalid records are dropped and never fail the job.
     With an ``observation``, the same pass also counts ``records`` and
     ``not_posts`` (records that are not a JSON object with an id).
+    With ``all_records``, the dropped ones stay as rows that hold nothing but the
+    columns of ``keep``, so that one pass over the records serves both.
     """
     posts = P.decode_posts(raw, keep=keep)
     if observation is not None:
@@ -43,7 +45,7 @@ def process_posts(raw: DataFrame, now: dt.datetime | None = None, keep: tuple[st
     posts = P.with_processed_at(posts, now)
     parsed = X.with_results(posts, max_id_digits=max_id_digits)
     required = ["id", "created_at", "processed_at", "user_id", "message", "results"]
-    kept = keep_rows(parsed, lambda r: reduce(lambda a, b: a & b, [r[c].isNotNull() for c in required]))
+    kept = keep_rows(parsed, lambda r: reduce(lambda a, b: a & b, [r[c].isNotNull() for c in required]), keep if all_records else ())
     return project_results(kept, keep)
 
 

@@ -46,16 +46,20 @@ COUNTS_SCHEMA = (
     "hour_end timestamp, vbucket timestamp, attempts array<array<int>>, score string, "
     "in_window boolean, n bigint, day date"
 )
+COUNT_KEYS = ["hour_end", "vbucket", "attempts", "score", "in_window", "day"]
 
 
-def batch_counts(results: DataFrame) -> DataFrame:
-    """Pre-aggregates the results rows (with ``arrival_ts``) of one micro-batch.
+def batch_counts(records: DataFrame) -> DataFrame:
+    """Pre-aggregates one micro-batch, by shard: its results rows with ``arrival_ts``, and its other records.
 
+    The latter have no ``hour_end``; like all others, they count for their shard's first and last arrival.
     ``vbucket`` is the first hour whose day total can see the row: not before
     its day-total bucket, and not before the first hour T with
     ``arrival_ts <= T + 1 hour``; null when that falls after the row's day.
     """
-    r = results.select(
+    r = records.select(
+        "shard_id",
+        "arrival_ts",
         C.hour_end("created_at").alias("hour_end"),
         F.to_date("created_at").alias("day"),
         F.greatest(
@@ -68,8 +72,8 @@ def batch_counts(results: DataFrame) -> DataFrame:
     r = r.withColumn(
         "vbucket", F.when(C.totals_day("first_visible") == F.col("day"), F.col("first_visible"))
     )
-    return r.groupBy("hour_end", "vbucket", "attempts", "score", "in_window", "day").agg(
-        F.count(F.lit(1)).alias("n")
+    return r.groupBy("shard_id", *COUNT_KEYS).agg(
+        F.count(F.lit(1)).alias("n"), F.min("arrival_ts").alias("first_arrival"), F.max("arrival_ts").alias("last_arrival")
     )
 
 
@@ -154,36 +158,35 @@ class StreamSummaries:
     # ---------------------------------------------------------------- per batch
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # The source delivers a batch once; its results and its shards' progress both come from here.
-        batch = batch.select("data", "arrival_ts", "shard_id").persist()
+        # The source delivers a batch once, and records are large.  One pass reduces them to counts by shard, which
+        # are kept for the batch only; its results and its shards' progress both come from there.
+        records = R.process_posts(batch.select("data", "arrival_ts", "shard_id"), keep=("arrival_ts", "shard_id"), all_records=True)
+        by_shard = batch_counts(records).persist()
         try:
-            self._process(batch, batch_id)
+            self._process(by_shard, batch_id)
         finally:
-            batch.unpersist()
-
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        results = R.process_posts(batch, keep=("arrival_ts",))
-        # The batch's counts are small and used twice: kept for the batch only.
-        counts = (
-            batch_counts(results).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .repartition("day")  # one file per day and batch
-            .persist()
-        )
-        (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            by_shard.unpersist()
+
+    def _process(self, by_shard: DataFrame, batch_id: int) -> None:
+        heard = by_shard.groupBy("shard_id").agg(
+            F.min("first_arrival"), F.max("last_arrival"), F.min("hour_end"), F.max("hour_end")).collect()
+        counts = by_shard.where(F.col("hour_end").isNotNull()).groupBy(*COUNT_KEYS).agg(F.sum("n").alias("n"))
+        (counts.withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .repartition("day")  # one file per day and batch
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", "batch_id").parquet(self.counts_path))
-        batch_bounds = counts.agg(F.min("hour_end"), F.max("hour_end")).first()
-        counts.unpersist()
         previous = self.progress_before(batch_id) or {}
         latest = dict(previous.get("latest_arrivals") or {})
-        heard = batch.groupBy("shard_id").agg(F.min("arrival_ts"), F.max("arrival_ts")).collect()
         for shard in self.shards if heard else ():
-            latest.setdefault(shard, min(first for _, first, _ in heard))
-        for shard, _, last in heard:
+            latest.setdefault(shard, min(first for _, first, *_ in heard))
+        first_hour, last_hour = previous.get("first_hour"), previous.get("last_hour")
+        for shard, _, last, low, high in heard:
             latest[shard] = _max(latest.get(shard), last)
+            first_hour, last_hour = _min(first_hour, low), _max(last_hour, high)
         progress = {
             "latest_arrivals": latest,
-            "first_hour": _min(previous.get("first_hour"), batch_bounds[0]),
-            "last_hour": _max(previous.get("last_hour"), batch_bounds[1]),
+            "first_hour": first_hour,
+            "last_hour": last_hour,
             "emitted_from": previous.get("emitted_from"),
             "emitted_through": previous.get("emitted_through"),
         }

@@ -96,6 +96,30 @@ def test_hours_before_the_first_emission_follow(spark, tmp_path):
     assert hours == [at(h) for h in range(3, 10)]
 
 
+def test_a_batch_is_read_once_and_its_records_are_not_kept(spark, tmp_path):
+    kept = []
+
+    class Watched(StreamSummaries):
+        def emit(self, *args, **kwargs):
+            kept.append(sum(r.memSize() + r.diskSize() for r in spark.sparkContext._jsc.sc().getRDDStorageInfo()))
+            super().emit(*args, **kwargs)
+
+    spark.catalog.clearCache()
+    read = spark.sparkContext.accumulator(0)
+    rows = [record(n, at(1, n % 50), at(1, n % 50), "ab"[n % 2], f"Wordle 322 1/6\n\n🟩🟩🟩🟩🟩\n{n}" + "x" * 20_000) for n in range(200)]
+    rows.append(record(200, at(4), at(4), "b", "good morning"))
+
+    def count(row):
+        read.add(1)
+        return row
+
+    state = Watched(spark, str(tmp_path))
+    state.process_batch(spark.createDataFrame(spark.sparkContext.parallelize(rows, 4).map(count), SCHEMA), 0)
+    assert read.value == len(rows)
+    assert 0 < kept[0] < 100_000  # the records hold 4 MB
+    assert state.progress_before(1)["latest_arrivals"] == {"a": at(1, 48), "b": at(4)}
+
+
 def test_nothing_to_parse_gives_empty_tables(spark, tmp_path):
     rows = [record(1, at(1), at(1), text="good morning")]
     state = run(spark, tmp_path / "summaries", rows)
