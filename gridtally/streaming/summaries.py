@@ -172,7 +172,7 @@ class StreamSummaries:
             F.min("first_arrival"), F.max("last_arrival"), F.min("hour_end"), F.max("hour_end")).collect()
         counts = by_shard.where(F.col("hour_end").isNotNull()).groupBy(*COUNT_KEYS).agg(F.sum("n").alias("n"))
         (counts.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .repartition("day")  # one file per day and batch
+         .hint("rebalance", "day")  # one file per day and batch, more only if a day's counts are large
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", "batch_id").parquet(self.counts_path))
         previous = self.progress_before(batch_id) or {}

@@ -120,6 +120,25 @@ def test_a_batch_is_read_once_and_its_records_are_not_kept(spark, tmp_path):
     assert state.progress_before(1)["latest_arrivals"] == {"a": at(1, 48), "b": at(4)}
 
 
+def test_large_counts_of_a_day_are_written_by_several_tasks(spark, tmp_path):
+    squares = ["⬜", "🟨", "🟩"]
+    grids = ["".join(squares[n // 3 ** i % 3] for i in range(5)) for n in range(200)]
+    rows = [record(n, at(1), at(1), text=f"Wordle 322 1/6\n\n{grid}") for n, grid in enumerate(grids)]
+    files = []
+    for name, size in (("small", "64m"), ("large", "1k")):
+        settings = {"advisoryPartitionSizeInBytes": size, "coalescePartitions.enabled": "false"}
+        for key, value in settings.items():
+            spark.conf.set(f"spark.sql.adaptive.{key}", value)
+        try:
+            state = run(spark, tmp_path / name, rows)
+        finally:
+            for key in settings:
+                spark.conf.unset(f"spark.sql.adaptive.{key}")
+        assert state.counts([DAY.date()], 0).agg(F.sum("n")).first()[0] == len(rows)
+        files.append(len(list((tmp_path / name / "counts").rglob("*.parquet"))))
+    assert files[0] == 1 < files[1]
+
+
 def test_nothing_to_parse_gives_empty_tables(spark, tmp_path):
     rows = [record(1, at(1), at(1), text="good morning")]
     state = run(spark, tmp_path / "summaries", rows)
