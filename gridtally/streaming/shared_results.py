@@ -90,10 +90,9 @@ def compact_results(table: FolderTable) -> DataFrame:
         return materialize(rows.join(before, sinks.RESULTS_PARTITION).join(after, sinks.RESULTS_PARTITION), "compacted")
 
 
-def deleted_ids(raw: DataFrame) -> DataFrame:
-    """Ids of posts that a delete notice names; cut-off notices are no notices."""
-    notice = decode_json_object("data", NOTICE)
-    return raw.select(notice["delete"]["status"]["id"].alias("id")).where(F.col("id").isNotNull()).distinct()
+def with_deleted_id(raw: DataFrame) -> DataFrame:
+    """Adds the id of the post that a delete notice names; cut-off notices are no notices."""
+    return raw.withColumn("deleted_id", decode_json_object("data", NOTICE)["delete"]["status"]["id"])
 
 
 def remove_stored(spark: SparkSession, table: str, ids: DataFrame) -> None:
@@ -117,11 +116,13 @@ def ingest_with_deletions(batch: DataFrame, location: str, load: str, now: dt.da
     All notices are kept, since one may arrive before its post or before the post is sent again.
     """
     spark, table, notices = batch.sparkSession, f"{location}/results", f"{location}/notices"
-    batch = batch.persist()  # read for notices and for results
-    deleted_ids(batch).write.mode("overwrite").parquet(f"{notices}/{LOAD}={load}")
-    known = spark.read.schema(f"id bigint, {LOAD} string").parquet(notices)
-    write_load(R.process_posts(batch, now).join(known.select("id"), "id", "left_anti"), table, load)
-    batch.unpersist()
+    # Records are large: one pass over them stores the notices and results, which are then read apart.
+    parsed = R.process_posts(with_deleted_id(batch), now, keep=("deleted_id",), all_records=True)
+    with materialized(parsed.where("deleted_id is not null or id is not null"), "parsed_batch") as parsed:
+        ids = parsed.select(F.col("deleted_id").alias("id")).where("id is not null").distinct()
+        ids.write.mode("overwrite").parquet(f"{notices}/{LOAD}={load}")
+        known = spark.read.schema(f"id bigint, {LOAD} string").parquet(notices)
+        write_load(parsed.where("id is not null").join(known.select("id"), "id", "left_anti"), table, load)
     remove_stored(spark, table, known.where(F.col(LOAD) == load).select("id"))
 
 

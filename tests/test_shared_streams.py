@@ -82,6 +82,30 @@ def test_deleted_posts_leave_the_results(spark, stream_in_files, tmp_path):
     assert contents(shared_results.remove_deleted_results(spark, folder)) == expected
 
 
+def test_deletions_read_a_batch_once_and_do_not_keep_its_records(spark, tmp_path, monkeypatch):
+    """The posts and the notice are made up for this test."""
+    posts = [{"id": n, "created_at": "Sat May 07 01:10:00 +0000 2022", "user": {"id_str": str(n)},
+              "text": f"Wordle 322 1/6\n\n🟩🟩🟩🟩🟩\n{'x' * 20_000}"} for n in range(100)]
+    rows = [(bytearray(json.dumps(p), "utf-8"),) for p in [*posts, {"delete": {"status": {"id": 7}}}]]
+    read, kept, write = spark.sparkContext.accumulator(0), [], shared_results.write_load
+
+    def count(row):
+        read.add(1)
+        return row
+
+    def watched(*args):
+        write(*args)
+        kept.extend(r.memSize() + r.diskSize() for r in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+
+    spark.catalog.clearCache()
+    monkeypatch.setattr(shared_results, "write_load", watched)
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4).map(count), "data binary")
+    shared_results.ingest_with_deletions(batch, str(tmp_path), "one")
+    assert {r.id for r in shared_results.read_loads(spark, f"{tmp_path}/results").collect()} == set(range(100)) - {7}
+    assert read.value == len(rows)
+    assert sum(kept) < 100_000  # the records hold 2 MB
+
+
 def test_all_writers_share_one_table(spark, tmp_path):
     folder = scale_dir("sf0.001")
     stored = R.normalize_stored_results(tables.read_result_rows(spark, folder))
