@@ -224,14 +224,13 @@ class StreamSummaries:
         for start, stop in ranges:
             first_day = (start - dt.timedelta(seconds=1)).date()
             days = [first_day + dt.timedelta(days=i) for i in range((stop.date() - first_day).days + 1)]
-            # The counts of these days feed four small outputs: read them once.
-            parts.append((self.counts(days, batch_id).persist(), start, stop))
+            # Each output reads the columns it needs from the files.  Kept in memory, whole counts take far more bytes
+            # than in a file, and a task would read all those of its share at once.
+            parts.append((self.counts(days, batch_id), start, stop))
         outputs = [summaries_from_counts(*part) for part in parts]
         for name in OUTPUTS:
             rows = reduce(DataFrame.unionByName, [output[name] for output in outputs])
             rows.write.mode("overwrite").parquet(f"{self.output_path(name)}/batch_id={batch_id}")
-        for counts, _, _ in parts:
-            counts.unpersist()
         progress["emitted_from"] = _min(progress["emitted_from"], ranges[0][0])
         progress["emitted_through"] = _max(done, ranges[-1][1])
 

@@ -16,7 +16,7 @@ from gridtally.operators.results import process_posts
 from gridtally.schemas import POST_RECORDS
 from gridtally.sources import sinks, tables
 from gridtally.streaming import ingest
-from gridtally.streaming.summaries import OUTPUTS, StreamSummaries, run_stream_summaries
+from gridtally.streaming.summaries import OUTPUTS, StreamSummaries, run_stream_summaries, summaries_from_counts
 from testpaths import scale_dir
 
 SCHEMA = "data binary, stream_name string, partition_key string, sequence_number string, arrival_ts timestamp, shard_id string"
@@ -120,6 +120,20 @@ def test_a_batch_is_read_once_and_its_records_are_not_kept(spark, tmp_path):
     assert state.progress_before(1)["latest_arrivals"] == {"a": at(1, 48), "b": at(4)}
 
 
+def test_closing_hours_keeps_no_counts_in_memory(spark, tmp_path, monkeypatch):
+    kept = []
+
+    def watched(counts, start, end):
+        kept.append(counts.storageLevel.useMemory or counts.storageLevel.useDisk)
+        return summaries_from_counts(counts, start, end)
+
+    monkeypatch.setattr("gridtally.streaming.summaries.summaries_from_counts", watched)
+    state = run(spark, tmp_path, [record(1, at(1, 30), at(1, 30)), record(2, at(5), at(5))])
+    state.flush()
+    assert kept == [False, False]
+    assert state.read_output("top_grids").count() == 2
+
+
 def test_large_counts_of_a_day_are_written_by_several_tasks(spark, tmp_path):
     squares = ["⬜", "🟨", "🟩"]
     grids = ["".join(squares[n // 3 ** i % 3] for i in range(5)) for n in range(200)]
