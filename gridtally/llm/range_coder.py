@@ -1,163 +1,168 @@
 """An adaptive range coder for token ids.
 
-Ids are cut into blocks; each block starts with an untaught model and stands
-for itself.  Three models predict an id: the one that last followed the same
-two ids, the one that last followed the same id, and the frequencies of ids so
-far.  How far the first two are trusted is learned from how often they were
-right, and the mix of all three divides the coder's range.
-
-All blocks are coded side by side, one id of each at a time, so numpy does the
-work of a step for hundreds of blocks at once.
+Ids are cut into blocks, which are coded side by side, one id of each at a
+time, so numpy does the work of a step for thousands of blocks at once.  They
+share one model that learns from all ids coded so far.  It mixes three
+predictions of an id: what mostly followed the same two ids, what mostly
+followed the same id, and the frequencies of ids.  How far the first two are
+trusted is learned from how often they were right.
+
+The coder's numbers are whole and below 2 ** 53, so floats hold them exactly,
+and any machine decodes what another has encoded.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-BLOCK = 4096
-#: Bits of the tables of followers, by one and by two ids before.
-SLOTS = (10, 12)
-#: The frequency tables are renewed after so many steps, then twice as many and so on, and this often at least.
-RENEW, RENEW_LATE = 16, 512
-#: The sum of a frequency table.
-TOTAL_BITS = 11
-TOTAL = 1 << TOTAL_BITS
-#: Bits of a guess's share of the range.
-SHARE_BITS = 10
-SHARE = 1 << SHARE_BITS
-
-_BITS_16, _BITS_48, _SMALL = np.uint64(16), np.uint64(48), np.uint64(1 << 32)
-
-
-class _Frequencies:
-    """Adaptive frequencies of 256 symbols in several contexts for each block."""
-
-    def __init__(self, blocks: int, contexts: int, start: np.ndarray) -> None:
-        self.counts = np.tile((start / start.sum() * 400 + 0.1).astype(np.float32), (blocks * contexts, 1))
-        self.renew()
-
-    def renew(self) -> None:
-        share = (TOTAL - 256) / self.counts.sum(axis=1, keepdims=True)
-        self.below = np.zeros((len(self.counts), 257), np.int16)
-        np.cumsum((self.counts * share).astype(np.int16) + np.int16(1), axis=1, dtype=np.int16, out=self.below[:, 1:])
-        self.below[:, 256] = TOTAL
-
-    def find(self, context: np.ndarray, value: np.ndarray) -> np.ndarray:
-        table = self.below if len(context) == len(self.below) else self.below[context]
-        return (table[:, 1:] <= value.astype(np.int16)[:, None]).argmin(axis=1)
-
-
-def _code(blocks: int, steps: int, ids: np.ndarray | None, words: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """Encodes ``ids`` (blocks by steps) to 16-bit words and their number for each block, or decodes ``words``."""
-    encode, every = ids is not None, np.arange(blocks)
-    low, span = np.zeros(blocks, np.uint64), np.full(blocks, np.uint64(2 ** 64 - 1))
-    at = np.zeros(blocks, np.int64)
-    if encode:
-        words = np.zeros((blocks, 3 * steps + 8), np.uint16)
-    else:
-        ids, code = np.zeros((blocks, steps), np.int64), np.zeros(blocks, np.uint64)
-        for k in range(4):
-            code = (code << _BITS_16) | words[:, k]
-        at += 4
-    followers = [np.zeros(blocks << bits, np.uint16) for bits in SLOTS]
-    runs = [np.zeros(blocks << bits, np.int8) for bits in SLOTS]
-    trust = np.tile(np.array([20, 200, 500, 800], np.int64), (2, blocks, 1)).reshape(2, -1)
-    high = _Frequencies(blocks, 1, np.log1p(256 / (np.arange(256) * 256 + 30)))
-    low_byte = _Frequencies(blocks, 4, np.ones(256))
-    before, last = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
-    renewal = RENEW
-
-    def narrow(start: np.ndarray, width: np.ndarray, bits: int) -> None:
-        nonlocal low, span
-        unit = span >> np.uint64(bits)
-        low, span = low + unit * start.astype(np.uint64), unit * width.astype(np.uint64)
-
-    def value(bits: int) -> np.ndarray:
-        return np.minimum((code - low) // (span >> np.uint64(bits)), np.uint64((1 << bits) - 1)).astype(np.int64)
-
-    for step in range(steps):
-        mixed = last * 40503
-        slots = [(every << SLOTS[0]) + ((mixed & 0xFFFF) >> 16 - SLOTS[0]),
-                 (every << SLOTS[1]) + (((mixed ^ before * 30011) & 0xFFFF) >> 16 - SLOTS[1])]
-        guess = [f[s].astype(np.int64) for f, s in zip(followers, slots)]
-        known = [r[s] for r, s in zip(runs, slots)]
-        trusted = [every * 4 + k for k in known]
-        second = trust[1][trusted[1]]
-        first = np.where(guess[0] == guess[1], 0, (SHARE - second) * trust[0][trusted[0]] >> SHARE_BITS)
-        if encode:
-            new = ids[:, step]
-            by_two = new == guess[1]
-            by_one = (new == guess[0]) & (first > 0) & ~by_two
-        else:
-            v = value(SHARE_BITS)
-            by_two = v < second
-            by_one = ~by_two & (v < second + first)
-        other = ~(by_two | by_one)
-        narrow(np.where(by_two, 0, np.where(by_one, second, second + first)),
-               np.where(by_two, second, np.where(by_one, first, SHARE - second - first)), SHARE_BITS)
-        top = new >> 8 if encode else high.find(every, value(TOTAL_BITS))
-        start = high.below[every, top].astype(np.int64)
-        narrow(np.where(other, start, 0), np.where(other, high.below[every, top + 1] - start, TOTAL), TOTAL_BITS)
-        context = every * 4 + np.minimum(top, 3)
-        end = new & 255 if encode else low_byte.find(context, value(TOTAL_BITS))
-        start = low_byte.below[context, end].astype(np.int64)
-        narrow(np.where(other, start, 0), np.where(other, low_byte.below[context, end + 1] - start, TOTAL), TOTAL_BITS)
-        if not encode:
-            new = np.where(by_two, guess[1], np.where(by_one, guess[0], (top << 8) + end))
-            ids[:, step] = new
-
-        while True:  # Words that no later id can change go out; a range that straddles two words is cut short.
-            settled = (low ^ (low + span)) >> _BITS_48 == 0
-            short = ~settled & (span < _SMALL)
-            if not (ready := np.flatnonzero(settled | short)).size:
-                break
-            span[short] = (~low[short] + np.uint64(1)) & (_SMALL - np.uint64(1))
-            if encode:
-                words[ready, at[ready]] = low[ready] >> _BITS_48
-            else:
-                code[ready] = (code[ready] << _BITS_16) | words[ready, np.minimum(at[ready], words.shape[1] - 1)]
-            at[ready] += 1
-            low[ready] <<= _BITS_16
-            span[ready] <<= _BITS_16
-
-        trust[1][trusted[1]] += np.where(by_two, SHARE - 24 - second, 8 - second) >> 4
-        missed = trust[0][trusted[0]]
-        trust[0][trusted[0]] += np.where(by_two, 0, np.where(new == guess[0], SHARE - 24 - missed, 8 - missed) >> 4)
-        for k in range(2):
-            runs[k][slots[k]] = np.where(new == guess[k], np.minimum(known[k] + 1, 3), 0)
-            followers[k][slots[k]] = new
-        high.counts[every, new >> 8] += 4 * other
-        low_byte.counts[every * 4 + np.minimum(new >> 8, 3), new & 255] += 4 * other
-        if step + 1 == renewal:
-            renewal += min(renewal, RENEW_LATE)
-            high.renew()
-            low_byte.renew()
-        before, last = last, new
-    if not encode:
-        return ids, at
-    for k in range(4):
-        words[every, at + k] = (low >> np.uint64(48 - 16 * k)) & np.uint64(0xFFFF)
-    return words, at + 4
+BLOCK = 512
+IDS = 1 << 16
+#: Bits of the table of what follows two ids.
+PAIR_BITS = 17
+#: The most times in a row that count for a guess; they stand below the id in the tables of followers.
+MOST, ID_SHIFT = 7, 3
+#: Followers are learned at each of the first steps, then at every eighth, and trust at every 32nd.
+FIRST_STEPS, FOLLOWERS_EVERY, TRUST_EVERY = 32, 8, 32
+#: The sums of the shares of the guesses and of the frequencies.
+SHARES, UNITS = 1 << 12, 1 << 19
+#: A range below ``LEAST`` gets another word of the output, so it stays below ``LEAST * WORD``.
+LEAST, WORD = float(1 << 32), float(1 << 16)
+
+#: How a guess's count changes, by twice the count, plus one if the guess was right.
+_CHANGE = np.array([[max(k - 1, 0) - k, min(k + 1, MOST) - k] for k in range(MOST + 1)], np.int32).ravel()
+
+
+class _Model:
+    """Divides the range of each block between the guess by two ids, the guess by one id, and all ids by frequency."""
+
+    def __init__(self, blocks: int) -> None:
+        self.followers = np.zeros(IDS, np.int32), np.zeros(1 << PAIR_BITS, np.int32)
+        self.before = [np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)]
+        self.outcomes = np.tile(np.array([5, 5, 16]), (128, 1))
+        self.seen = 64_000 // (np.arange(IDS) + 500)  # vocabularies list frequent ids first
+        self.renewal = 1
+        self._renew_trust()
+        self._renew_frequencies()
+
+    def _renew_trust(self) -> None:
+        shares = self.outcomes[:, :2] * (SHARES - 12) // self.outcomes.sum(axis=1, keepdims=True) + 4
+        shares[64:, 1] = 0  # both guesses are the same
+        self.by_two, self.by_either = shares[:, 0] / SHARES, shares.sum(axis=1) / SHARES
+
+    def _renew_frequencies(self) -> None:
+        widths = self.seen * (UNITS - IDS) // self.seen.sum() + 1
+        widths[0] += UNITS - widths.sum()
+        self.widths, self.starts = widths.astype(np.float32), (np.cumsum(widths) - widths).astype(np.float32)
+        self.id_of_unit = np.repeat(np.arange(IDS, dtype=np.uint16), widths)
+
+    def divide(self, span: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Both guesses, the ends of their parts of the range, and a unit of the rest."""
+        one, two = self.entries = [table[at] for table, at in zip(self.followers, self.before)]
+        by_one, by_two = self.guesses = one >> ID_SHIFT, two >> ID_SHIFT
+        same = (by_one == by_two).astype(np.int32)
+        self.case = ((one & MOST) + ((two & MOST) << 3) + (same << 6)).astype(np.int64)
+        end_two, end_one = np.floor(span * self.by_two[self.case]), np.floor(span * self.by_either[self.case])
+        return by_two, by_one, end_two, end_one, np.floor((span - end_one) * (1 / UNITS))
+
+    def learn(self, ids: np.ndarray, step: int, new: np.ndarray, outcome: np.ndarray) -> None:
+        """``outcome`` is 0 where the guess by two ids was right, 1 for that by one id, else 2."""
+        if step < FIRST_STEPS or step % FOLLOWERS_EVERY == 0:
+            short = new.astype(np.int32)
+            for table, at, entry, guess in zip(self.followers, self.before, self.entries, self.guesses):
+                right, count = short == guess, entry & MOST
+                replaced = count + right == 0
+                table[at] = entry + _CHANGE[(2 * count + right).astype(np.int64)] + replaced * ((short << ID_SHIFT) - entry)
+        if step < FIRST_STEPS or step % TRUST_EVERY == 0:
+            self.outcomes -= self.outcomes >> 3
+            self.outcomes += 16 * np.bincount(3 * self.case + outcome, minlength=3 * 128).reshape(128, 3)
+            self._renew_trust()
+        if step + 1 == self.renewal:
+            self.seen += 16 * np.bincount(ids[self.renewal // 2:self.renewal].ravel(), minlength=IDS)
+            self.renewal *= 2
+            self._renew_frequencies()
+        self.before = [new, (self.before[0] * 40503 + new * 150055) & ((1 << PAIR_BITS) - 1)]
+
+
+class _Parts:
+    """Start and size of the part of the range that each block's id has, picked from the three outcomes."""
+
+    def __init__(self, blocks: int) -> None:
+        self.every, self.blocks = np.arange(blocks), blocks
+        self.starts, self.sizes = np.zeros((3, blocks)), np.zeros((3, blocks))
+
+    def pick(self, model: _Model, outcome: np.ndarray, other: np.ndarray, span: np.ndarray, end_two: np.ndarray,
+             end_one: np.ndarray, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        self.starts[1], self.starts[2] = end_two, end_one + unit * model.starts[other]
+        self.sizes[0], self.sizes[1], self.sizes[2] = end_two, end_one - end_two, unit * model.widths[other]
+        place = outcome * self.blocks + self.every
+        return place, self.starts.take(place), self.sizes.take(place)
 
 
 def encode_ids(ids: np.ndarray, block: int = BLOCK) -> tuple[np.ndarray, np.ndarray]:
     """16-bit words of all blocks end to end, and how many each block has.  Ids must be below 65,536."""
     if not len(ids):
         return np.zeros(0, np.uint16), np.zeros(0, np.int64)
-    if ids.max() > 0xFFFF:
+    if ids.max() >= IDS:
         raise ValueError("ids of 65,536 and more do not fit this format")
-    blocks = -(-len(ids) // block)
-    steps = min(block, len(ids))
-    filled = np.zeros(blocks * steps, np.int64)
+    blocks, steps = -(-len(ids) // block), min(block, len(ids))
+    filled = np.zeros(blocks * steps, np.uint16)
     filled[:len(ids)] = ids
-    words, sizes = _code(blocks, steps, filled.reshape(blocks, steps), None)
-    return words[np.arange(words.shape[1]) < sizes[:, None]], sizes
+    table = np.ascontiguousarray(filled.reshape(blocks, steps).T)
+    model, parts = _Model(blocks), _Parts(blocks)
+    low, span = np.zeros(blocks), np.full(blocks, LEAST * WORD - 1)
+    words, at = np.zeros((2 * steps + 8) * blocks, np.uint32), np.arange(blocks)
+    for step in range(steps):
+        new = table[step].astype(np.int64)
+        by_two, by_one, *ends = model.divide(span)
+        missed = new != by_two
+        outcome = missed.astype(np.int64) + (missed & (new != by_one))
+        _, start, span = parts.pick(model, outcome, new, span, *ends)
+        low += start
+        while span.min() < LEAST:
+            ready = span < LEAST
+            word, more = np.floor(low * (1 / LEAST)), ready * (WORD - 1) + 1
+            words[at] = word  # written over by the next one where the block is not ready
+            at += ready * blocks
+            low, span = (low - word * (ready * LEAST)) * more, span * more
+        model.learn(table, step, new, outcome)
+    for _ in range(3):
+        word = np.floor(low * (1 / LEAST))
+        words[at] = word
+        at += blocks
+        low = (low - word * LEAST) * WORD
+    sizes = at // blocks
+    most = int(sizes.max())
+    words = words[:most * blocks].reshape(most, blocks).T[np.arange(most) < sizes[:, None]]
+    while (over := np.flatnonzero(words >= IDS)).size:  # what a word has too much belongs to the one before it
+        words[over] -= IDS
+        words[over - 1] += 1
+    return words.astype(np.uint16), sizes
 
 
 def decode_ids(words: np.ndarray, sizes: np.ndarray, count: int, block: int = BLOCK) -> np.ndarray:
     """The ``count`` ids that :func:`encode_ids` was given."""
     if not count:
         return np.zeros(0, np.int64)
-    table = np.zeros((len(sizes), int(sizes.max()) + 4), np.uint16)
-    table[np.arange(table.shape[1]) < sizes[:, None]] = words
-    return _code(len(sizes), min(block, count), None, table)[0].ravel()[:count]
+    blocks, steps = len(sizes), min(block, count)
+    filled = np.zeros((blocks, max(int(sizes.max()), 3) + 1), np.uint16)
+    filled[np.arange(filled.shape[1]) < sizes[:, None]] = words
+    first, second, third = filled[:, :3].T.astype(float)
+    words, at = filled.T.ravel(), np.arange(blocks) + 3 * blocks
+    model, parts = _Model(blocks), _Parts(blocks)
+    code, span = (first * WORD + second) * WORD + third, np.full(blocks, LEAST * WORD - 1)
+    table, found = np.zeros((steps, blocks), np.uint16), np.zeros((3, blocks), np.int64)
+    for step in range(steps):
+        by_two, by_one, end_two, end_one, unit = model.divide(span)
+        outcome = (code >= end_two).astype(np.int64) + (code >= end_one)
+        other = model.id_of_unit.take(((code - end_one) / unit).astype(np.int64), mode="clip")
+        found[0], found[1], found[2] = by_two, by_one, other
+        place, start, span = parts.pick(model, outcome, found[2], span, end_two, end_one, unit)
+        code, new = code - start, found.take(place)
+        table[step] = new
+        while span.min() < LEAST:
+            ready = span < LEAST
+            more = ready * (WORD - 1) + 1
+            code, span = code * more + words.take(at, mode="clip") * ready, span * more
+            at += ready * blocks
+        model.learn(table, step, new, outcome)
+    return table.T.ravel()[:count].astype(np.int64)

@@ -2,7 +2,7 @@
 
 Documents stand in ascending doc_id order.  A segment holds whole documents:
 
-    "TOKSEG1\0"                                  8 bytes
+    "TOKSEG2\0"                                  8 bytes
     documents, ids, blocks, ids in a full block  4 unsigned 64-bit integers
     doc_id of each document                      signed 64-bit integers (the lowest one stands for null)
     ids of each document                         unsigned 64-bit integers
@@ -32,10 +32,12 @@ from gridtally.llm.range_coder import BLOCK, decode_ids, encode_ids
 from gridtally.llm.textbytes import chunks, map_texts
 from gridtally.llm.tokens import encoder, tokenizer_path
 
-MAGIC = b"TOKSEG1\0"
+MAGIC = b"TOKSEG2\0"
 END_ID = 0
 #: A segment ends with the document that brings it to so many ids.
 SEGMENT_IDS = 5_000_000
+#: Memory of a worker for remembered pieces of text; it does little else that needs any.
+KEPT_BYTES = 200_000_000
 NULL_ID = np.iinfo(np.int64).min
 
 FILES = "part int, segment int, documents long, ids long, data binary"
@@ -76,7 +78,7 @@ def read_segment(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _segments(tokenizer_file: str):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, segment = encoder(tokenizer_file).encode, TaskContext.get().partitionId(), 0
+        encode, part, segment = encoder(tokenizer_file, KEPT_BYTES).encode, TaskContext.get().partitionId(), 0
         held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
         def row() -> pa.RecordBatch:

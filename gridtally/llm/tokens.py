@@ -53,6 +53,7 @@ _CLAUSE_END = (0xE3, 0x80, 0x80)
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _HIDDEN = [b for b in range(256) if b not in _PRINTABLE]
 _BYTE_NAMES = {b: 256 + n for n, b in enumerate(_HIDDEN)}
+_SPACE_NAME = chr(_BYTE_NAMES[0x20])
 _ONE_WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
 
 
@@ -81,7 +82,8 @@ class ByteLevelTokenizer:
         ids = []
         for piece in pieces:
             if _ONE_WORD.fullmatch(piece):
-                ids.append([t.id for t in merge(byte_names(piece))])
+                name = piece.decode("ascii").replace(" ", _SPACE_NAME) if piece.isascii() else byte_names(piece)
+                ids.append([t.id for t in merge(name)])
             else:
                 ids.append(None)
                 others.append(piece.decode("utf-8"))
@@ -108,8 +110,8 @@ class PieceEncoder:
     ``tokenizer.piece_ids`` gives the ids of a list of pieces.
     """
 
-    def __init__(self, tokenizer) -> None:
-        self.tokenizer = tokenizer
+    def __init__(self, tokenizer, kept_bytes: int = KEPT_BYTES) -> None:
+        self.tokenizer, self.kept_bytes = tokenizer, kept_bytes
         self.forget()
 
     def forget(self) -> None:
@@ -142,7 +144,7 @@ class PieceEncoder:
         offsets = np.append(starts, len(data)).astype(np.int32)
         pieces = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
         distinct = pieces.dictionary_encode()
-        values = distinct.dictionary.to_pylist()
+        values = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
         if new := [p for p in values if p not in self.known]:
             self._learn(new)
         known = np.fromiter(map(self.known.__getitem__, values), np.int64, len(values))[np.asarray(distinct.indices)]
@@ -150,7 +152,7 @@ class PieceEncoder:
         sizes = self.ends[known + 1] - first
         before = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.repeat(first - before[:-1], sizes) + np.arange(before[-1])]
-        if self.held > KEPT_BYTES:
+        if self.held > self.kept_bytes:
             self.forget()
         return ids, before[np.searchsorted(starts, bounds)]
 
@@ -173,6 +175,6 @@ def piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 @cache
-def encoder(tokenizer_file: str) -> PieceEncoder:
+def encoder(tokenizer_file: str, kept_bytes: int = KEPT_BYTES) -> PieceEncoder:
     """The worker's own encoder for a tokenizer file."""
-    return PieceEncoder(ByteLevelTokenizer(tokenizer_file))
+    return PieceEncoder(ByteLevelTokenizer(tokenizer_file), kept_bytes)

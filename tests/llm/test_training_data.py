@@ -56,6 +56,12 @@ def test_range_coder_round_trip():
         assert np.array_equal(range_coder.decode_ids(*range_coder.encode_ids(ids), len(ids)), ids)
 
 
+def test_range_coder_learns_from_all_blocks():
+    ids = np.tile(RNG.permutation(20_000), 20)  # no id comes twice in a block
+    words, sizes = range_coder.encode_ids(ids)
+    assert 16 * len(words) < 8 * len(ids) and np.array_equal(range_coder.decode_ids(words, sizes, len(ids)), ids)
+
+
 def test_damaged_segments_are_noticed():
     data = bytearray(token_files.write_segment(np.array([4]), np.array([3]), np.array([9, 8, 0])))
     assert [x.tolist() for x in token_files.read_segment(bytes(data))] == [[4], [3], [9, 8, 0]]
