@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from gridtally import schemas
 from gridtally.config import new_work_dir, use_utc
+from gridtally.operators.rows import keep_rows
 from gridtally.sources import tables
 from gridtally.sources.records import decode_json_object, decode_payload
 from gridtally.streaming.deliveries import GRACE
@@ -25,6 +27,8 @@ from gridtally.streaming.shared_results import NOTICE
 RANGE = dt.timedelta(hours=72)
 #: A post and a notice about another one; no real post has a number below 0.
 TICKS = [b'{"id": -1}', b'{"delete": {"status": {"id": -2}}}']
+#: All that is read of a post.
+POST_ID = StructType([schemas.POST_FIELDS["id"]])
 MATCHED = "shard_id string, sequence_number string, id bigint, deleted_ts timestamp, posted_ts timestamp, shown_s bigint"
 
 
@@ -32,16 +36,26 @@ def _seconds(length: dt.timedelta) -> str:
     return f"{int(length.total_seconds())} seconds"
 
 
+def _may_be_notice() -> Column:
+    """False for payloads that have no key ``delete``, as JSON writes a key's letters plainly or as ``\\u00`` escapes."""
+    text = F.col("data").cast("string")
+    return text.contains("delete") | text.contains("\\u00")
+
+
 def match_notices(raw: DataFrame, within: dt.timedelta = RANGE, grace: dt.timedelta = GRACE) -> DataFrame:
     """One row for each notice record, with the earliest arrival of its post within the range, if there is any.
 
     ``raw`` is a stream (or a table) of records.  A notice is final once its range and the grace by which shards
     may lag have passed.  A record that is read repeatedly counts once.
+
+    Parsing payloads is most of the work, so each side of the join parses a payload once at most.
     """
     timed = raw.withWatermark("arrival_ts", _seconds(grace))
-    notices = timed.select("shard_id", "sequence_number", decode_json_object("data", NOTICE)["delete"]["status"]["id"].alias("id"),
-                           F.col("arrival_ts").alias("deleted_ts")).where("id is not null")
-    posts = decode_payload(timed).select(F.col("post.id").alias("post_id"), F.col("arrival_ts").alias("posted_ts")).where("post_id is not null")
+    notices = timed.where(_may_be_notice()).select(
+        "shard_id", "sequence_number", decode_json_object("data", NOTICE)["delete"]["status"]["id"].alias("id"), F.col("arrival_ts").alias("deleted_ts"))
+    notices = keep_rows(notices, lambda r: r["id"].isNotNull())
+    posts = decode_payload(timed, POST_ID).select(F.col("post.id").alias("post_id"), F.col("arrival_ts").alias("posted_ts"))
+    posts = keep_rows(posts, lambda r: r["post_id"].isNotNull())
     span = F.expr(f"INTERVAL '{int(within.total_seconds())}' SECOND")
     belongs = (F.col("id") == F.col("post_id")) & (F.col("posted_ts") >= F.col("deleted_ts") - span) & (
         F.col("posted_ts") <= F.col("deleted_ts") + span)

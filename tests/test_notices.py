@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtally.sources import tables
-from gridtally.streaming.notices import match_delete_notices
+from gridtally.streaming.notices import match_delete_notices, match_notices
 from testpaths import scale_dir
 
 
@@ -54,3 +54,18 @@ def test_notices_equal_a_plain_search(spark, tmp_path, files):
         part.coalesce(1).write.mode("append").parquet(str(tmp_path / "sharded_records.parquet"))
     found = match_delete_notices(spark, str(tmp_path), str(tmp_path / "out"), max_files_per_trigger=1).collect()
     assert len(found) == len(set(found)) and {tuple(r) for r in found} == expected(rows)
+
+
+def test_payloads_are_parsed_once_and_odd_ones_keep_their_meaning(spark):
+    day = dt.datetime(2022, 6, 1)
+    posts = [b'{"id": 1, "user": "no object"}', b'{"id": 2, "text": "how to delete this"}', b'{"id": "3"}', b'{"id": 4} {"id": 5}',
+             b'{"id": 6, "delete": {"status": {"id": 1}}}', b'{"id": 7', b"", None]
+    notices = [b'{"delete": {"status": {"id": 2}}}', b'{"\\u0064el\\u0065te": {"status": {"id": 1}}}', b'{"delete": {"status": {"id": 3}}}',
+               b'{"delete": {"status": {"id": 7}}', b'{"delete": {"status": {"id": "1"}}}', b'{"delete": {"status": null}}', b'{"removed": {"status": {"id": 1}}}']
+    rows = [(None if data is None else bytearray(data), "posts", "x", str(n), day + dt.timedelta(seconds=n), "a") for n, data in enumerate(posts + notices)]
+    raw = spark.createDataFrame(rows + rows[:9], "data binary, stream_name string, partition_key string, sequence_number string, arrival_ts timestamp, shard_id string")
+    matched = match_notices(raw)
+    found = {(r.sequence_number, r.id, r.shown_s) for r in matched.collect()}
+    assert matched.count() == len(found) and found == {("4", 1, 4), ("8", 2, 7), ("9", 1, 9), ("10", 3, None)}
+    plan = matched._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" in plan and not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
