@@ -22,7 +22,7 @@ from gridtally.operators import results as R
 from gridtally.operators import spans, versions
 from gridtally.operators import summaries as S
 from gridtally.operators.players import compare_results, sharing_rates
-from gridtally.operators.trust import judge_results, puzzle_of
+from gridtally.operators.trust import RETWEET, judge_results, puzzle_of
 from gridtally.sources import tables
 
 
@@ -246,8 +246,12 @@ def hourly_stats_history(spark: SparkSession, data_dir: str, location: str | Non
 
 
 def trusted_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trusted results with ``points``: the attempts, or seven for a loss."""
-    judged = judge_results(stored_results(spark, data_dir)).where("reason is null").withColumn("score", C.score("attempts_count", "attempts"))
+    """The trusted results with ``points``: the attempts, or seven for a loss.
+
+    Messages are cut to the mark of a retweet, which is all that matters of them here, so that texts stay out of the shuffle.
+    """
+    results = stored_results(spark, data_dir).withColumn("message", F.substring("message", 1, len(RETWEET)))
+    judged = judge_results(results).where("reason is null").withColumn("score", C.score("attempts_count", "attempts"))
     return judged.withColumn("points", F.when(F.col("score") == "X", 7).otherwise(F.col("attempts_count")))
 
 

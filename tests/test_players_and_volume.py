@@ -14,10 +14,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from gridtally import schemas
 from gridtally.operators.changes import posts_by_hour, sudden_changes
 from gridtally.operators.difficulty import adjusted_difficulty
 from gridtally.operators.players import compare_results, sharing_rates
 from gridtally.operators.sharing import account_groups, groups_of
+from gridtally.operators.trust import judge_results
 
 GAMES = "user_id string, puzzle bigint, score int"
 
@@ -144,3 +146,20 @@ def test_posts_by_hour_count_each_id_once(spark):
     hours = posts_by_hour(spark.createDataFrame(rows, "id bigint, created_at timestamp"))
     assert [r.posts for r in hours.orderBy("hour_end").collect()] == [1, 1, 0, 1]
     assert sudden_changes(hours).count() == 0 and sudden_changes(hours.where("false")).count() == 0
+
+
+def test_trusted_results_take_one_shuffle_and_odd_rows_keep_their_reasons(spark):
+    t, win, other = dt.datetime(2022, 6, 1), [[0, 0, 0, 0, 1], [2] * 5], [[1] * 5, [2] * 5]
+
+    def row(id_, user, puzzle="350", grid=win, message="Wordle", count=2, created=t):
+        return id_, created, t, user, puzzle, count, message, grid
+
+    rows = [(row(1, "a"), None), (row(1, "a"), "repeat"), (row(2, "a"), "repeat"), (row(3, "a", message="RT @b"), "retweet"),
+            (row(4, "b"), "conflict"), (row(5, "b", grid=other), "conflict"), (row(6, None), "repeat"), (row(7, "c", "x"), "inconsistent"),
+            (row(8, "c", grid=None), "inconsistent"), (row(9, "d", count=None), None), (row(10, "d"), "repeat"), (row(None, "e", message=None), None),
+            (row(11, "e", created=t + dt.timedelta(1)), "repeat"), (row(12, "e", "\u0663\u0665\u0661"), None)]
+    judged = judge_results(spark.createDataFrame([r for r, _ in rows], schemas.RESULTS))
+    found = judged.select(*schemas.RESULT_COLUMNS, "reason").collect()
+    assert sorted(map(repr, map(tuple, found))) == sorted(repr((*r, reason)) for r, reason in rows)
+    plan = judged.where("reason is null")._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan and plan.count("Aggregate(") == 2  # partial and final
