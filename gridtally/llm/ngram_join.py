op10_ngram_join compares fewer long texts and moves fewer shingle sets

Symptom: op10_ngram_join shuffled 274 MB for 0.10 GB of documents but 1904 MB for 0.51 GB, a power of 1.20 of the input.
Evidence: shuffles of whole shingle sets grew from 74 to 700 MB. The filter before them keeps parities of 1024 parts per text, which tell nothing about sets of over 2000 shingles, so pairs of long texts passed it; and sets that no pair needed were shuffled too.
Fix: the number of parts grows with the set, and only sets that are some pair's second one are shuffled for the second join.
Effect: at 0.6 GB of input CPU 564 -> 649 s, shuffle 2.01 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 3.02 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 245 -> 238 MB; at 6 GB of input CPU 3628 -> 2982 s, shuffle 39.64 -> 18.49 GB, spill 0.00 -> 0.00 GB, read 51.62 -> 37.59 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 294 -> 321 MB; with hot keys, at 0.6 GB of input CPU 478 -> 556 s, shuffle 0.68 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.08 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 343 -> 343 MB.

@@ -34,7 +34,7 @@ from gridtally.llm.textbytes import LOWER, chunks, map_texts, mix, text_bytes, w
 WORDS = 5
 #: Linked from this many hundredths.
 PERCENT = 80
-#: Parts of the hash range for which it is kept whether a set's shingles in it are odd in number.
+#: Parts of the hash range, at least, for which it is kept whether a set's shingles in it are odd in number.
 PARTS = 1024
 #: Words of 64 such bits that go along while candidates are made, several parts taken together.
 FOLDED = 4
@@ -68,6 +68,18 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
             yield mix(whole)
 
 
+def parts_for(n: int) -> int:
+    """Parts for a set of n shingles: a power of two that grows with the set, as parts with many shingles tell nothing."""
+    return max(PARTS, 1 << n.bit_length())
+
+
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each part of the hash range whether the set's shingles in it are odd in number, in words of 64 bits."""
+    parts = parts_for(len(shingles))
+    counts = np.bincount((shingles % np.uint64(parts)).astype(np.int64), minlength=parts)
+    return np.packbits(counts & 1).view(np.int64)
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each document, and at the end of a task its counts of hashed shingles."""
     counts = np.zeros(1 << hashed_counts.BUCKET_BITS, np.int64)
@@ -79,12 +91,11 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             everything = np.concatenate(sets)
             counts += np.bincount(hashed_counts.bucket(everything), minlength=len(counts))
             sums = [(int(s.sum()), int(mix(s).sum())) for s in sets]
-            odd = [np.packbits(np.bincount((s % np.uint64(PARTS)).astype(np.int64), minlength=PARTS) & 1) for s in sets]
             prints = np.array(sums, np.uint64).reshape(-1, 2).astype(np.int64)
             none = pa.nulls(len(sets))
             yield pa.RecordBatch.from_arrays([
                 chunk.column(0), pa.array([len(s) for s in sets], pa.int32()), pa.array(prints[:, 0]), pa.array(prints[:, 1]),
-                pa.array([x.view(np.int64) for x in odd], pa.list_(pa.int64())), none.cast(pa.int32()), none.cast(pa.int32()), none.cast(pa.binary())],
+                pa.array([parities(s) for s in sets], pa.list_(pa.int64())), none.cast(pa.int32()), none.cast(pa.int32()), none.cast(pa.binary())],
                 schema=schema)
     rows = hashed_counts.slices_of(counts, TaskContext.get().partitionId())
     yield pa.RecordBatch.from_pylist([{"slice": a, "part": b, "counts": c} for a, b, c in rows], schema=schema)
@@ -172,16 +183,29 @@ def _near_enough(apart: Column, n_a: Column, n_b: Column) -> Column:
 
 
 def _folded() -> list[Column]:
-    """The parities of ``odd`` for fewer, wider parts."""
-    words = range(PARTS // 64)
-    return [reduce(Column.bitwiseXOR, [F.col("odd")[i] for i in words if i % FOLDED == k]).alias(f"odd_{k}") for k in range(FOLDED)]
+    """The parities of ``odd`` for fewer, wider parts, as many for all sets."""
+    def word(k: int) -> Column:
+        return F.aggregate(F.filter("odd", lambda _, i: i % FOLDED == k), F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y))
+
+    return [word(k).alias(f"odd_{k}") for k in range(FOLDED)]
+
+
+def _parities_in(words: Column, odd: str) -> Column:
+    """The parities of ``odd`` in so many words, which are all or half of its own."""
+    halves = F.zip_with(F.slice(odd, 1, words), F.slice(odd, words + 1, words), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(odd) > words, halves).otherwise(F.col(odd))
 
 
 def _after_suffix_filter(pairs: DataFrame, described: DataFrame) -> DataFrame:
-    """Drops pairs whose sets differ in more parts of the hash range than linked sets may."""
+    """Drops pairs whose sets differ in more parts of the hash range than linked sets may.
+
+    Of linked sets, the larger is less than twice the other's size, so it has twice as many parts at most.
+    """
     known = described.select("doc_id", "n", "odd")
     both = pairs.join(known.toDF("a", "n_a", "odd_a"), "a").join(known.toDF("b", "n_b", "odd_b"), "b")
-    apart = F.aggregate(F.zip_with("odd_a", "odd_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    words = F.least(F.size("odd_a"), F.size("odd_b"))
+    differ = F.zip_with(_parities_in(words, "odd_a"), _parities_in(words, "odd_b"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(differ, F.lit(0), lambda x, y: x + y)
     return both.where(_near_enough(apart, F.col("n_a"), F.col("n_b"))).select("a", "b").distinct()
 
 
@@ -190,7 +214,9 @@ def _verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
     wanted = hashed_counts.add_up(ids.mapInArrow(_count_ids, hashed_counts.PARTIAL)) > 0
     sets = materialize(map_texts(docs, _sets_of(wanted), "doc_id long, shingles array<long>"), "join-sets")
-    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    # Sets are large, so only those that are some pair's second one are dealt out for the second join.
+    second = sets.toDF("b", "set_b").join(pairs.select("b"), "b", "left_semi")
+    both = pairs.join(sets.toDF("a", "set_a"), "a").join(second, "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return both.withColumn("shared", shared).where(
         100 * F.col("shared") >= PERCENT * (F.size("set_a") + F.size("set_b") - F.col("shared"))).select("a", "b")

@@ -141,6 +141,19 @@ def test_similar_groups_equal_brute_force(documents):
     assert sorted(r.doc_id for r in kept.collect()) == [i for i in range(len(TEXTS)) if i not in (4, 7, 8, 9, 11)]
 
 
+def test_long_sets_that_differ_are_left_out_before_they_are_compared(spark):
+    draw = np.random.default_rng(4)
+    shared, other = draw.integers(0, 1 << 63, (2, 4110), dtype=np.uint64)
+    sets = {1: shared[:4090], 2: shared, 3: other}  # the first has half as many parts as the others
+    described = spark.createDataFrame([(i, len(s), ngram_join.parities(s).tolist()) for i, s in sets.items()], "doc_id long, n int, odd array<long>")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "a long, b long")
+    assert [tuple(r) for r in ngram_join._after_suffix_filter(pairs, described).collect()] == [(1, 2)]
+
+    words = [f"w{i}" for i in draw.integers(0, 400, 4114)]
+    rows = [(1, " ".join(words[:4094])), (2, " ".join(words)), (3, " ".join(words[::-1]))]
+    assert sorted(map(tuple, ngram_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect())) == groups_by_brute_force(rows)
+
+
 def test_repeated_rows_leave_one(spark):
     rows = [(1, NEAR, "a"), (1, NEAR, "a"), (2, NEAR, "b"), (3, None, None), (3, None, None), (None, "", "x"), (None, "", "x")]
     kept = ngram_join.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, kept_id string")).collect()
